@@ -61,3 +61,31 @@ def _join(root: str, *parts: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join folder names under a local or URI root."""
     return _join(root, *parts)
+
+
+_SHIPPED_CONF = "burstscope.pyfile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Operators that run Python on executors (Arrow batches, grouped state) need the
+    package there. A zip of it is added with ``addPyFile``, which Spark copies to
+    every executor; a deployment that already installs the package on executors
+    loses nothing.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="burstscope-pyfile-"), "burstscope.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, archive)

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstscope.config import ship_package
 from burstscope.operators.sampling import sample_exact
 
 _BLOCK = 2048
@@ -52,6 +53,7 @@ def silhouettes(sample: DataFrame, id_col: str, vec: str, assignments: dict[int,
     one-row cluster. The sample is bounded by its size parameter.
     """
     spark = sample.sparkSession
+    ship_package(spark)
     cols = [id_col, vec, *assignments.values()]
     local = sample.select(*cols).toPandas()
     if local.empty:
@@ -118,6 +120,7 @@ def top_terms(long: DataFrame, clusters: DataFrame, id_col: str, n: int = 12, se
 
 def gram_matrix(df: DataFrame, vec: str, dim: int) -> np.ndarray:
     """X^T X of a column of dense vectors, summed by tasks (a dim x dim result)."""
+    ship_package(df.sparkSession)
 
     def part(it):
         g = np.zeros((dim, dim))

@@ -23,6 +23,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burstscope.config import ship_package
+
 _CHUNK_CELLS = 4_000_000  # bound on nnz x l doubles held at once by a task
 
 
@@ -97,6 +99,7 @@ def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None
             tol: float = 1e-10, seed: int = 42) -> LsaModel:
     """Truncated SVD of the matrix held in ``rows`` (cache it: it is read once per pass)."""
     spark = rows.sparkSession
+    ship_package(spark)
     n_rows = rows.count()
     width = min(n_terms, n_rows, k + (oversample if oversample is not None else max(k, 10)))
     if width <= 0:
@@ -132,6 +135,7 @@ def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None
 def project(rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None, output: str = "lsa") -> DataFrame:
     """X V for each row, as ``array<double>`` of the first k components (rows with no terms give zeros)."""
     spark = rows.sparkSession
+    ship_package(spark)
     v = model.components[:, : (k or model.k)]
     width = v.shape[1]
     bc = spark.sparkContext.broadcast(v)

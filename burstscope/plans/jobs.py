@@ -29,6 +29,8 @@ from burstscope.sources.review_csv import ingest_review_csv as parse_review_csv
 log = logging.getLogger("burstscope.jobs")
 
 CENSUS_SCHEMA = "game string, review_count bigint"
+# Headed CSV copies mark null with \N, so that an empty name stays an empty string.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N"}
 LABELED_COLUMNS = [ID, TEXT, "label", ENTITY, "day", "z", "neg_gap"]
 
 
@@ -52,7 +54,7 @@ def _require(spark: SparkSession, path: str, stage: str, fmt: str = "parquet", s
         reader = reader.schema(schema)
     try:
         if fmt == "csv":
-            df = reader.option("header", True).option("escape", '"').csv(path)
+            df = reader.options(**CSV_OPTIONS).csv(path)
         else:
             df = reader.parquet(path)
         df.schema  # resolve now, so a missing folder fails here
@@ -73,7 +75,7 @@ def run_game_census(spark: SparkSession, root: str, out: str, expect_min: int =
     table_path = join_path(out, "game_census")
     csv_path = join_path(out, "game_census_csv")
     stored = layouts.save_table(s.census, "game_census", table_path)
-    stored.write.mode("overwrite").option("header", True).option("escape", '"').csv(csv_path)
+    stored.write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
     matches = cohort.search_entities(stored, s.keywords, ENTITY, "keyword", "review_count")
     rows = stored.orderBy(F.desc("review_count"), F.asc_nulls_last(ENTITY))
     return StageOutput("game_census", table_path, rows,

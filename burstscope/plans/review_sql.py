@@ -332,3 +332,54 @@ k AS (
 )
 SELECT label::INTEGER AS label, n::BIGINT AS n, n::DOUBLE / sum(n) OVER () AS share FROM k
 """
+
+# Each stage of the staged run and the rows it stores.
+STAGED_BATCH_RUN_SQL = "WITH " + LABEL_REVIEWS_CTE + """,
+c AS (SELECT count(*) FILTER (WHERE label = 1) AS c1, count(*) FILTER (WHERE label = 0) AS c0 FROM labeled_reviews)
+SELECT 'game_census' AS stage, (SELECT count(*) FROM census)::BIGINT AS rows_written
+UNION ALL SELECT 'cohort_export', (SELECT count(*) FROM cohort_rows)::BIGINT
+UNION ALL SELECT 'review_store_layouts', (SELECT count(*) FROM cohort_rows)::BIGINT
+UNION ALL SELECT 'clean_reviews', (SELECT count(*) FROM clean_base)::BIGINT
+UNION ALL SELECT 'build_training_labels', (SELECT CASE WHEN c1 > 0 THEN c1 + least(5 * c1, c0) ELSE 0 END FROM c)::BIGINT
+"""
+
+STREAM_CLEAN_REVIEWS_SQL = "WITH " + CLEAN_BASE_CTE + """
+SELECT * EXCLUDE (_day) FROM clean_base
+"""
+
+# Tokens: runs of 2+ letters, digits or underscores of the lower-cased text, stop words removed.
+_STOP_LIST = "[" + ", ".join("'" + w + "'" for w in sorted(set(__import__(
+    "burstscope.functions.text", fromlist=["ENGLISH_STOP_WORDS"]).ENGLISH_STOP_WORDS))) + "]"
+
+TOKENS_CTE = CLEAN_BASE_CTE + r""",
+tokens AS (
+  SELECT recommendationid,
+         list_filter(regexp_extract_all(lower(review), '[\p{L}\p{N}_]{2,}'), lambda t: NOT list_contains(""" + _STOP_LIST + """, t)) AS tokens
+  FROM clean_base
+),
+counts AS (
+  SELECT recommendationid, term, count(*)::BIGINT AS tf FROM (SELECT recommendationid, unnest(tokens) AS term FROM tokens)
+  GROUP BY recommendationid, term
+),
+vocab AS (
+  SELECT term, row_number() OVER (ORDER BY total_count DESC, term ASC)::INTEGER AS rank, total_count, doc_freq FROM (
+    SELECT term, sum(tf)::BIGINT AS total_count, count(*)::BIGINT AS doc_freq FROM counts GROUP BY term
+    ORDER BY total_count DESC, term ASC LIMIT 20000)
+)"""
+
+REVIEW_TOKENS_SQL = "WITH " + TOKENS_CTE + """
+SELECT recommendationid, tokens FROM tokens
+"""
+
+TEXT_VOCABULARY_SQL = "WITH " + TOKENS_CTE + """
+SELECT term, rank, total_count, doc_freq FROM vocab
+"""
+
+TFIDF_WEIGHTS_SQL = "WITH " + TOKENS_CTE + """,
+raw AS (
+  SELECT c.recommendationid, c.term,
+         c.tf * (ln((1 + (SELECT count(*) FROM tokens)) / (1.0 + v.doc_freq)) + 1) AS w
+  FROM counts c JOIN vocab v ON c.term = v.term
+)
+SELECT recommendationid, term, w / sqrt(sum(w * w) OVER (PARTITION BY recommendationid)) AS weight FROM raw
+"""
