@@ -1,9 +1,7 @@
 """Text classifiers, their scores and explanations, and their evaluation.
 
-* Logistic regression minimizes ``1/2 |beta|^2 + C sum_i w_i log(1 + exp(-y_i (beta.x_i + b)))``
-  with an unpenalized intercept. Spark ML's objective is ``(1 / sum w) sum w_i loss_i +
-  regParam / 2 |beta|^2``, so ``regParam = 1 / (C sum w)`` with no standardization
-  and no elastic net gives the same minimizer.
+* Logistic regression (fitted in ``operators.logistic``) scores a text as
+  ``sigmoid(intercept + sum_t x_t beta_t)``; a term's contribution is ``x_t beta_t``.
 * Complement naive Bayes is closed-form: for class c and term t, S_c(t) is the sum of
   t's weights over rows not of class c, and weight(c, t) = -ln((1 + S_c(t)) /
   sum_t' (1 + S_c(t'))). A row goes to the class with the larger sum of x_t
@@ -12,29 +10,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def fit_logistic(train: DataFrame, features: str = "features", label: str = "label", weight: str = "weight",
-                 C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
-    """Weighted L2 logistic regression with an unpenalized intercept (see module notes)."""
-    total_w = train.select(F.sum(weight)).first()[0] or 1.0
-    lr = LogisticRegression(
-        featuresCol=features,
-        labelCol=label,
-        weightCol=weight,
-        regParam=1.0 / (C * total_w),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    return lr.fit(train)
+from burstscope.operators.logistic import LogisticFit
 
 
 def with_weights(df: DataFrame, weights: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
@@ -42,20 +21,38 @@ def with_weights(df: DataFrame, weights: DataFrame, label: str = "label", weight
     return df.join(F.broadcast(weights.select(label, weight)), label)
 
 
-def logistic_scores(model: LogisticRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``probability`` (class 1) and ``prediction`` (1 when probability > 0.5)."""
-    out = model.transform(df)
-    p1 = vector_to_array(F.col("probability"))[1]
-    return out.withColumn("_p1", p1).drop("probability", "rawPrediction", "prediction").withColumn(
-        "probability", F.col("_p1")
-    ).withColumn("prediction", F.when(F.col("_p1") > 0.5, 1).otherwise(0).cast("int")).drop("_p1")
+def coefficient_table(spark, fit: LogisticFit, names: list, name_col: str = "term", name_type: str = "string") -> DataFrame:
+    """One row per feature with its coefficient, and one row with a null name for the intercept."""
+    rows = [(n, float(c)) for n, c in zip(names, fit.coefficients.tolist())] + [(None, float(fit.intercept))]
+    return spark.createDataFrame(rows, f"{name_col} {name_type}, coefficient double")
+
 
+def _scored(logit: Column) -> list[Column]:
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+    return [prob.alias("probability"), F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("prediction")]
 
-def coefficient_table(spark, model: LogisticRegressionModel, terms: list[str]) -> DataFrame:
-    """One row per vocabulary term with its coefficient, and one row with term null for the intercept."""
-    coefs = model.coefficients.toArray().tolist()
-    rows = [(t, float(c)) for t, c in zip(terms, coefs)] + [(None, float(model.intercept))]
-    return spark.createDataFrame(rows, "term string, coefficient double")
+
+def linear_scores(long: DataFrame, coefficients: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Probability and class of each id from long-form features and a coefficient table.
+
+    logit = intercept + sum of weight x coefficient over the id's known terms; an id
+    without known terms scores the intercept alone. The coefficient table is bounded
+    by the vocabulary size and broadcast.
+    """
+    coefs = coefficients.where(F.col("term").isNotNull())
+    icpt = coefficients.where(F.col("term").isNull()).select(F.first("coefficient")).scalar()
+    sums = long.join(F.broadcast(coefs), "term").groupBy(id_col).agg(
+        F.sum(F.col("weight") * F.col("coefficient")).alias("_s"))
+    out = ids.join(sums, id_col, "left")
+    logit = icpt + F.coalesce(F.col("_s"), F.lit(0.0))
+    return out.select(*ids.columns, *_scored(logit))
+
+
+def dense_scores(df: DataFrame, vec: str, fit: LogisticFit) -> DataFrame:
+    """Probability and class from a dense array column and fitted coefficients."""
+    basis = F.array(*[F.lit(float(c)) for c in fit.coefficients])
+    dot = F.aggregate(F.zip_with(F.col(vec), basis, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
+    return df.select("*", *_scored(dot + F.lit(fit.intercept)))
 
 
 def complement_nb_weights(train_long: DataFrame, labels: DataFrame, id_col: str, vocab: DataFrame,

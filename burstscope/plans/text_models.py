@@ -18,14 +18,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.config import ensure_checkpoint_dir, join_path, new_run_dir
 from burstscope.functions.text import is_blank_or_whitespace
-from burstscope.operators import classify, clustering, lsa, sampling, textfeatures
+from burstscope.operators import classify, clustering, logistic, lsa, sampling, textfeatures
+from burstscope.operators.logistic import LogisticFit
 from burstscope.plans.jobs import build_training_labels
 from burstscope.plans.study import ENTITY, ID, TEXT, ReviewStudy
 
@@ -127,8 +126,12 @@ class TextStudy:
     # -- models ---------------------------------------------------------------------
 
     @cached_property
-    def logistic(self):
-        return classify.fit_logistic(self.train_vectors, C=self.C)
+    def logistic(self) -> LogisticFit:
+        return logistic.fit(self.train_vectors, "features", len(self.tfidf_model.terms), C=self.C)
+
+    @cached_property
+    def coefficients(self) -> DataFrame:
+        return classify.coefficient_table(self.spark, self.logistic, self.tfidf_model.terms)
 
     @cached_property
     def nb_weights(self) -> DataFrame:
@@ -153,24 +156,26 @@ class TextStudy:
             KEY, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
             F.coalesce("val", F.array().cast("array<double>")).alias("val"))
         proj = lsa.project(rows, model, KEY)
-        return df.join(proj, KEY).withColumn("features", array_to_vector("lsa"))
+        return df.join(proj, KEY)
 
     @cached_property
-    def lsa_logistic(self):
+    def lsa_logistic(self) -> LogisticFit:
         feats = classify.with_weights(self.lsa_features(self.train), self.weights).persist()
-        return classify.fit_logistic(feats, C=self.C)
+        model, _ = self.train_lsa
+        return logistic.fit(feats, "lsa", model.k, C=self.C)
 
     # -- evaluation --------------------------------------------------------------------
 
     @cached_property
     def test_predictions(self) -> DataFrame:
         """(model, row_key, label, prediction) for every test row and model."""
-        lr = classify.logistic_scores(self.logistic, self.vectorizer.transform(self.test)).select(
+        lr = classify.linear_scores(self.long_features(self.test), self.coefficients,
+                                    self.test.select(KEY, "label"), KEY).select(
             F.lit(MODELS[0]).alias("model"), KEY, "label", "prediction")
         nb = classify.complement_nb_predict(self.long_features(self.test), self.nb_weights,
                                             self.test.select(KEY, "label"), KEY).select(
             F.lit(MODELS[1]).alias("model"), KEY, "label", "prediction")
-        ll = classify.logistic_scores(self.lsa_logistic, self.lsa_features(self.test)).select(
+        ll = classify.dense_scores(self.lsa_features(self.test), "lsa", self.lsa_logistic).select(
             F.lit(MODELS[2]).alias("model"), KEY, "label", "prediction")
         return lr.unionByName(nb).unionByName(ll).persist()
 
@@ -203,42 +208,41 @@ class TextStudy:
 
     @cached_property
     def saved_models(self) -> tuple[str, str]:
-        """Save the vectorizer and logistic model; return their paths."""
+        """Save the vectorizer (a Spark ML pipeline) and the logistic coefficients; return their paths."""
         out = new_run_dir(self.spark, "models")
-        vec_path, lr_path = join_path(out, "vectorizer"), join_path(out, "logistic")
+        vec_path, coef_path = join_path(out, "vectorizer"), join_path(out, "logistic_coefficients")
         self.vectorizer.write().overwrite().save(vec_path)
-        self.logistic.write().overwrite().save(lr_path)
-        return vec_path, lr_path
+        self.coefficients.write.mode("overwrite").parquet(coef_path)
+        return vec_path, coef_path
 
-    def load_models(self) -> tuple[PipelineModel, LogisticRegressionModel]:
-        vec_path, lr_path = self.saved_models
-        return PipelineModel.load(vec_path), LogisticRegressionModel.load(lr_path)
+    def load_models(self) -> tuple[PipelineModel, DataFrame]:
+        vec_path, coef_path = self.saved_models
+        return PipelineModel.load(vec_path), self.spark.read.parquet(coef_path)
 
     def texts(self) -> DataFrame:
         return self.study.table("texts_to_score", ["text_id", "text"])
 
+    def _text_features(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Non-blank submitted texts, their long-form TF-IDF under the saved vectorizer, and the coefficients."""
+        vectorizer, coefs = self.load_models()
+        terms = vectorizer.stages[1].vocabulary
+        idf = vectorizer.stages[2].getScalingVec().toArray().tolist()
+        vocab = textfeatures.vocab_from_model(self.spark, terms, idf)
+        ok = self.texts().where(~is_blank_or_whitespace("text"))
+        counts = textfeatures.term_counts(textfeatures.tokenize(ok, "text_id", "text"), "text_id")
+        return ok, textfeatures.tfidf_long(counts, vocab, "text_id"), coefs
+
     def scored_texts(self) -> DataFrame:
-        """Class-1 probability and class of each submitted text, from the reloaded models."""
-        vectorizer, model = self.load_models()
-        texts = self.texts()
-        ok = texts.where(~is_blank_or_whitespace("text"))
-        blank = texts.where(is_blank_or_whitespace("text")).select(
+        """Class-1 probability and class of each submitted text, from the reloaded model; blank texts get null."""
+        ok, long, coefs = self._text_features()
+        scored = classify.linear_scores(long, coefs, ok.select("text_id"), "text_id")
+        blank = self.texts().where(is_blank_or_whitespace("text")).select(
             "text_id", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
-        # The vectorizer reads the column it was fitted on.
-        scored = classify.logistic_scores(model, vectorizer.transform(ok.withColumnRenamed("text", TEXT))).select(
-            "text_id", "probability", "prediction")
         return scored.unionByName(blank)
 
     def text_contributions(self) -> DataFrame:
         """Per non-blank text and known term: contribution to the logit, ranked both ways."""
-        vectorizer, model = self.load_models()
-        terms = vectorizer.stages[1].vocabulary
-        idf = vectorizer.stages[2].getScalingVec().toArray().tolist()
-        vocab = textfeatures.vocab_from_model(self.spark, terms, idf)
-        ok = self.texts().where(~is_blank_or_whitespace("text"))
-        counts = textfeatures.term_counts(textfeatures.tokenize(ok, "text_id", "text"), "text_id")
-        long = textfeatures.tfidf_long(counts, vocab, "text_id")
-        coefs = classify.coefficient_table(self.spark, model, terms)
+        _, long, coefs = self._text_features()
         return classify.term_contributions(long, coefs, "text_id")
 
     def explained_texts(self, top: int = 10) -> DataFrame:

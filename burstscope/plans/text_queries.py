@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.operators import clustering
+from burstscope.operators.classify import coefficient_table
 from burstscope.plans.study import ID
 from burstscope.plans.text_models import KEY, TextStudy
 
@@ -28,10 +29,7 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_text_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the class-weighted L2 logistic regression on training TF-IDF (intercept: null term)."""
-    t = TextStudy(spark, root)
-    from burstscope.operators.classify import coefficient_table
-
-    return coefficient_table(spark, t.logistic, t.tfidf_model.terms)
+    return TextStudy(spark, root).coefficients
 
 
 def fit_complement_nb(spark: SparkSession, root: str) -> DataFrame:
@@ -41,11 +39,8 @@ def fit_complement_nb(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_lsa_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the weighted logistic regression on 100 LSA components (intercept: null component)."""
-    t = TextStudy(spark, root)
-    m = t.lsa_logistic
-    coefs = m.coefficients.toArray().tolist()
-    rows = [(i + 1, float(c)) for i, c in enumerate(coefs)] + [(None, float(m.intercept))]
-    return spark.createDataFrame(rows, "component int, coefficient double")
+    fit = TextStudy(spark, root).lsa_logistic
+    return coefficient_table(spark, fit, list(range(1, len(fit.coefficients) + 1)), "component", "int")
 
 
 def train_text_classifiers(spark: SparkSession, root: str) -> DataFrame:

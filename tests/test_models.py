@@ -5,10 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from burstscope.operators import classify, clustering, lsa, textfeatures
+from burstscope.operators import classify, clustering, logistic, lsa, textfeatures
 
 
 def _train(spark):
@@ -19,29 +18,33 @@ def _train(spark):
     return spark.createDataFrame(rows, "id long, review string, label int")
 
 
-def test_logistic_gradient_is_near_zero(spark):
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_logistic_gradient_is_near_zero(spark, solver):
     df = _train(spark)
     tokens = textfeatures.tokenize(df, "id", "review")
-    model, _ = textfeatures.fit_tfidf(tokens, "id", 100)
+    model, counts = textfeatures.fit_tfidf(tokens, "id", 100)
     vec = model.vectorizer(text="review").transform(df)
-    w = {0: 10 / (2 * 5), 1: 10 / (2 * 5)}
-    train = vec.withColumn("weight", F.when(F.col("label") == 1, w[1]).otherwise(w[0]))
-    fitted = classify.fit_logistic(train)
-    rows = train.select("features", "label", "weight").collect()
+    train = vec.withColumn("weight", F.lit(10 / (2 * 5)))
+    if solver == "newton":
+        fitted = logistic.fit_newton(train, "features", len(model.terms))
+    else:
+        fitted = logistic.fit_lbfgs(train, "features")
+    rows = train.select("id", "features", "label", "weight").collect()
     x = np.array([r["features"].toArray() for r in rows])
     y = np.array([1.0 if r["label"] == 1 else -1.0 for r in rows])
     wt = np.array([r["weight"] for r in rows])
-    beta, b = fitted.coefficients.toArray(), fitted.intercept
+    beta, b = fitted.coefficients, fitted.intercept
     s = -y * wt / (1.0 + np.exp(y * (x @ beta + b)))
     grad = np.concatenate([beta + x.T @ s, [s.sum()]])
     assert np.abs(grad).max() <= 1e-6 * (1 + wt.sum())
-    from pyspark.ml.linalg import VectorUDT
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("features", VectorUDT())])
-    zero = spark.createDataFrame([(Vectors.sparse(len(model.terms), [], []),)], schema)
-    p = classify.logistic_scores(fitted, zero).first()["probability"]
-    assert p == pytest.approx(1.0 / (1.0 + np.exp(-b)))
+    # A text without known terms scores the intercept alone.
+    coefs = classify.coefficient_table(spark, fitted, model.terms)
+    long = textfeatures.tfidf_long(counts, model.vocab, "id")
+    ids = spark.createDataFrame([(1,), (999,)], "id long")
+    got = {r["id"]: r["probability"] for r in classify.linear_scores(long, coefs, ids, "id").collect()}
+    assert got[999] == pytest.approx(1.0 / (1.0 + np.exp(-b)))
+    one = next(i for i, r in enumerate(rows) if r["id"] == 1)
+    assert got[1] == pytest.approx(1.0 / (1.0 + np.exp(-(x[one] @ beta + b))))
 
 
 def test_complement_nb_matches_closed_form(spark):
