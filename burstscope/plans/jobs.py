@@ -127,9 +127,13 @@ def run_review_store_layouts(spark: SparkSession, out: str, game: str | None = N
 # -- stage 4 ------------------------------------------------------------------
 
 
-def run_clean_reviews(spark: SparkSession, out: str) -> StageOutput:
-    """Deduplicate, drop blank texts, convert times and standardize; store the clean table and a Parquet copy."""
-    raw = _require(spark, join_path(out, "store_table"), "clean_reviews").select(*REVIEW_COLUMNS)
+def run_clean_reviews(spark: SparkSession, out: str, upstream: str = "store_table") -> StageOutput:
+    """Deduplicate, drop blank texts, convert times and standardize; store the clean table and a Parquet copy.
+
+    ``upstream`` names the stored cohort rows to read: the layouts stage's table, or
+    the cohort export itself.
+    """
+    raw = _require(spark, join_path(out, upstream), "clean_reviews").select(*REVIEW_COLUMNS)
     kept = cleaning.drop_blank_text(cleaning.dedup_earliest(raw, ID, DEDUP_ORDER), TEXT)
     clean = cleaning.standardize(
         cleaning.convert_epochs(kept, EPOCH_RENAMES, drop=("steam_china_location",)), STANDARDIZED
@@ -153,6 +157,7 @@ def run_build_training_labels(spark: SparkSession, out: str, z_min: float = 3.0,
     log.info("day labels: %s; rows per class before balancing: %s", summary, per_class)
     balanced = sampling.balance_classes(labeled_rows, ID, "label", ratio, seed)
     path = layouts.write_parquet(balanced.select(*LABELED_COLUMNS), join_path(out, "training_set"))
+    labeled_rows.unpersist()
     return StageOutput("build_training_labels", path, spark.read.parquet(path),
                        {"day_summary": summary, "class_counts": per_class})
 
@@ -163,6 +168,8 @@ def label_clean_reviews(clean: DataFrame, z_min: float = 3.0, gap_min: float = 0
     labeled = episodes.label_days(episodes.score_days(daily, ENTITY), z_min, gap_min)
     summary = episodes.label_summary(labeled, z_min).first().asDict()
     rows = episodes.label_rows(clean.select(ID, TEXT, ENTITY, CREATED), labeled, ENTITY, CREATED).select(*LABELED_COLUMNS)
+    # Read three times (class counts, draw buckets, the draw): computed once.
+    rows = rows.persist()
     per_class = sampling.class_counts(rows, "label")
     return rows, summary, per_class
 
@@ -222,16 +229,17 @@ def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "clean")
     run_game_census(spark, root, out)
     run_cohort_export(spark, root, out)
-    run_review_store_layouts(spark, out)
-    return run_clean_reviews(spark, out).rows
+    return run_clean_reviews(spark, out, upstream="cohort").rows
 
 
 def build_training_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label reviews by their game-day and store the 1:5 balanced training set; return it."""
     s = ReviewStudy(spark, root)
     out = new_run_dir(spark, "labels")
-    balanced = sampling.balance_classes(s.labeled_reviews, ID, "label", s.ratio, s.seed)
+    labeled = s.labeled_reviews.persist()
+    balanced = sampling.balance_classes(labeled, ID, "label", s.ratio, s.seed)
     path = layouts.write_parquet(balanced.select(*LABELED_COLUMNS), join_path(out, "training_set"))
+    labeled.unpersist()
     return spark.read.parquet(path)
 
 
