@@ -1,8 +1,9 @@
 """K-means on dense row vectors, silhouettes, cluster profiles and a 2-D projection.
 
-* K-means runs Spark ML's full-batch algorithm from several seeded starts and keeps
-  the start with the lowest within-cluster sum of squares. Clusters are numbered
-  0.. by descending size (ties by the fitted index).
+* K-means runs Lloyd's algorithm from several seeded k-means++ starts side by side,
+  one pass over the rows per iteration for all starts, and keeps the start with the
+  lowest within-cluster sum of squares. Clusters are numbered 0.. by descending
+  size (ties by the fitted index).
 * The silhouette is exact on a bounded random sample: the sample's vectors and
   assignments (a few MB) are broadcast, and each task computes, for its share of the
   sampled rows, the mean Euclidean distance to every cluster.
@@ -14,8 +15,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,24 +26,106 @@ from burstscope.operators.sampling import sample_exact
 _BLOCK = 2048
 
 
-def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300,
-           tol: float = 0.0) -> tuple[DataFrame, float]:
-    """Cluster rows; return ``(id, cluster)`` numbered by descending size, and the kept cost.
+def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a local sample."""
+    centers = [x[rng.integers(len(x))]]
+    d2 = np.sum((x - centers[0]) ** 2, axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        pick = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=d2 / total)
+        centers.append(x[pick])
+        d2 = np.minimum(d2, np.sum((x - x[pick]) ** 2, axis=1))
+    return np.stack(centers)
+
+
+def _stack(col: pd.Series) -> np.ndarray:
+    return np.stack(col.map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+
+
+def _nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    d2 = np.sum(x * x, axis=1)[:, None] - 2.0 * x @ c.T + np.sum(c * c, axis=1)[None, :]
+    lab = np.argmin(d2, axis=1)
+    return lab, np.clip(d2[np.arange(len(x)), lab], 0.0, None)
 
-    ``df`` should be cached: every start reads it once per iteration.
+
+def _lloyd_pass(df: DataFrame, vec: str, centers: np.ndarray):
+    """For every start at once: per-cluster sums and counts of the nearest rows, and the cost."""
+    spark = df.sparkSession
+    starts, k, dim = centers.shape
+    bc = spark.sparkContext.broadcast(centers)
+
+    def part(it):
+        cs = bc.value
+        sums = np.zeros((starts, k, dim))
+        counts = np.zeros((starts, k))
+        cost = np.zeros(starts)
+        for pdf in it:
+            if not len(pdf):
+                continue
+            x = _stack(pdf[vec])
+            for st in range(starts):
+                lab, d2 = _nearest(x, cs[st])
+                np.add.at(sums[st], lab, x)
+                counts[st] += np.bincount(lab, minlength=k)
+                cost[st] += d2.sum()
+        keys = np.arange(starts * k, dtype=np.int32)
+        packed = np.concatenate([sums.reshape(starts * k, dim), counts.reshape(-1, 1),
+                                 np.repeat(cost, k).reshape(-1, 1) / k], axis=1)
+        yield pd.DataFrame({"sk": keys, "v": list(packed)})
+
+    pieces = df.select(vec).mapInPandas(part, "sk int, v array<double>")
+    rows = pieces.groupBy("sk").agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v")).collect()
+    bc.unpersist()
+    packed = np.zeros((starts * k, dim + 2))
+    for r in rows:
+        packed[r["sk"]] = r["v"]
+    packed = packed.reshape(starts, k, dim + 2)
+    return packed[:, :, :dim], packed[:, :, dim], packed[:, :, dim + 1].sum(axis=1)
+
+
+def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300,
+           init_sample: int = 10_000) -> tuple[DataFrame, float]:
+    """Lloyd's k-means from ``n_init`` seeded k-means++ starts, run side by side.
+
+    Every iteration is one pass over the rows that assigns each row for all starts
+    and sums the rows per (start, cluster); a start stops changing once its centres
+    are the means of the rows nearest to them. The kept start has the lowest
+    within-cluster sum of squares among those without an empty cluster. Returns
+    ``(id, cluster)`` with clusters numbered by descending size, and the kept cost.
+    ``df`` should be cached: it is read once per iteration.
     """
-    feats = df.select(id_col, array_to_vector(vec).alias("_f"))
-    best, best_cost = None, None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="_f", predictionCol="_c").fit(feats)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    assigned = best.transform(feats).select(id_col, F.col("_c").cast("int").alias("_c"))
-    sizes = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
-    order = sizes.select("_c", (F.row_number().over(Window.orderBy(F.desc("_n"), F.asc("_c"))) - 1).cast("int").alias("cluster"))
-    # At most k rows: broadcast.
-    return assigned.join(F.broadcast(order), "_c").select(id_col, "cluster"), float(best_cost)
+    ship_package(df.sparkSession)
+    seeds = sample_exact(df.select(id_col, vec), id_col, init_sample, seed, "kmeans-init").toPandas()
+    x0 = _stack(seeds[vec])
+    rng = np.random.default_rng(seed)
+    centers = np.stack([_kmeans_pp(x0, k, rng) for _ in range(n_init)])
+    sums, counts, cost = _lloyd_pass(df, vec, centers)
+    for _ in range(max_iter):
+        new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], centers)
+        moved = np.max(np.abs(new - centers)) > 1e-12 * (1.0 + np.max(np.abs(centers)))
+        centers = new
+        sums, counts, cost = _lloyd_pass(df, vec, centers)
+        if not moved:
+            break
+    full = np.all(counts > 0, axis=1)
+    best = int(np.argmin(np.where(full, cost, np.inf))) if full.any() else int(np.argmin(cost))
+    chosen = centers[best]
+    sizes = counts[best]
+    # Number clusters by descending size, ties by fitted index.
+    order = sorted(range(k), key=lambda c: (-sizes[c], c))
+    relabel = np.empty(k, dtype=np.int32)
+    relabel[order] = np.arange(k, dtype=np.int32)
+    bc = df.sparkSession.sparkContext.broadcast((chosen, relabel))
+
+    def assign(it):
+        c, rl = bc.value
+        for pdf in it:
+            if len(pdf):
+                lab, _ = _nearest(_stack(pdf[vec]), c)
+                yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "cluster": rl[lab]})
+
+    schema = f"{id_col} {df.schema[id_col].dataType.simpleString()}, cluster int"
+    return df.select(id_col, vec).mapInPandas(assign, schema), float(cost[best])
 
 
 def silhouettes(sample: DataFrame, id_col: str, vec: str, assignments: dict[int, str], parts: int | None = None) -> DataFrame:

@@ -54,7 +54,8 @@ class TextStudy:
 
     @cached_property
     def corpus_tokens(self) -> DataFrame:
-        return textfeatures.tokenize(self.study.clean_base([ID, TEXT]), ID, TEXT)
+        # Read for the document count, the term counts and the weights: computed once.
+        return textfeatures.tokenize(self.study.clean_base([ID, TEXT]), ID, TEXT).persist()
 
     @cached_property
     def corpus_counts(self) -> DataFrame:

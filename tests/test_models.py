@@ -65,7 +65,9 @@ def test_complement_nb_matches_closed_form(spark):
             assert got[(c, t)] == pytest.approx(-np.log((1 + s[t]) / denom))
 
 
-def test_lsa_singular_values_match_numpy(spark):
+@pytest.mark.parametrize("exact_max", [0, 2048])
+def test_lsa_singular_values_match_numpy(spark, monkeypatch, exact_max):
+    monkeypatch.setattr(lsa, "EXACT_MAX_TERMS", exact_max)
     rng = np.random.default_rng(3)
     dense = np.abs(rng.standard_normal((40, 12))) * (rng.random((40, 12)) < 0.4)
     dense[:, 0] += 1.0  # non-zero column means: the matrix is not centred
