@@ -190,3 +190,25 @@ def project(rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None,
 
     schema = f"{id_col} {rows.schema[id_col].dataType.simpleString()}, {output} array<double>"
     return rows.select(id_col, "idx", "val").mapInPandas(proj, schema)
+
+
+def explained_share(long: DataFrame, rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None) -> float | None:
+    """Sum of the variances of the first k projected columns over the sum of the variances of X's columns.
+
+    Both use the same divisor; the variance of X's columns comes from per-term sums
+    of the long form, that of the projections from per-component sums.
+    """
+    n = rows.count()
+    if n < 2:
+        return None
+    stats = long.groupBy("term").agg(F.sum("weight").alias("s"), F.sum(F.col("weight") ** 2).alias("q"))
+    tot = stats.agg(F.sum("q").alias("q"), F.sum(F.col("s") ** 2).alias("s2")).first()
+    total_var = (tot["q"] or 0.0) - (tot["s2"] or 0.0) / n
+    width = min(k or model.k, model.k)
+    if total_var <= 0 or width == 0:
+        return None
+    proj = project(rows, model, id_col, width)
+    agg = proj.agg(*[F.sum(F.col("lsa")[j]).alias(f"s{j}") for j in range(width)],
+                   *[F.sum(F.col("lsa")[j] * F.col("lsa")[j]).alias(f"q{j}") for j in range(width)]).first()
+    kept = sum(agg[f"q{j}"] - agg[f"s{j}"] ** 2 / n for j in range(width))
+    return float(kept / total_var)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,35 @@ def game_dashboard(spark: SparkSession, root: str, game: str | None = None, min_
     return dashboard_series(s, game, min_days)
 
 
+@dataclass
+class Dashboard:
+    """Everything the per-game dashboard shows."""
+
+    series: DataFrame        # day, n, n_neg, z, is_spike
+    totals: DataFrame        # total_reviews, pooled_neg_rate (0 when the game has no rows)
+    examples: DataFrame      # three random balanced-set reviews of each class
+    games: DataFrame         # every game to choose from
+
+
+def dashboard(spark: SparkSession, root: str, game: str | None = None, min_days: int = 6) -> Dashboard:
+    """The series, totals, example reviews and game list of the dashboard."""
+    from burstscope.operators import cohort, sampling
+    from burstscope.plans.jobs import build_training_labels
+    from burstscope.plans.study import ID, TEXT
+
+    s = ReviewStudy(spark, root)
+    series = dashboard_series(s, game, min_days)
+    totals = series.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_reviews"),
+                        F.coalesce(F.sum("n_neg"), F.lit(0)).alias("_neg")).select(
+        "total_reviews",
+        F.coalesce(F.try_divide(F.col("_neg").cast("double"), F.col("total_reviews").cast("double")),
+                   F.lit(0.0)).alias("pooled_neg_rate"))
+    examples = sampling.examples_per_class(build_training_labels(spark, root), ID, "label", 3, s.seed).select(
+        ID, TEXT, "label", ENTITY, "day")
+    games = cohort.distinct_entities(s.clean_base([ENTITY]), ENTITY)
+    return Dashboard(series, totals, examples, games)
+
+
 def dashboard_series(s: ReviewStudy, game: str | None, min_days: int = 6, z_min: float = 3.0) -> DataFrame:
     rows = s.clean_base([ENTITY, CREATED, VOTE])
     if game is None:

@@ -87,7 +87,8 @@ class TextStudy:
 
     @cached_property
     def split(self) -> DataFrame:
-        parts = sampling.stratified_split(self.balanced, KEY, "label", self.test_fraction, self.seed)
+        # Drawn on the review id, so the same seed picks the same rows on any partitioning.
+        parts = sampling.stratified_split(self.balanced, ID, "label", self.test_fraction, self.seed)
         return parts.persist()
 
     @cached_property
@@ -192,6 +193,16 @@ class TextStudy:
     def report(self) -> DataFrame:
         return classify.classification_report(self.confusion, "model")
 
+    def lsa_explained(self) -> float | None:
+        """Share of the training TF-IDF column variance kept by the LSA features."""
+        model, rows = self.train_lsa
+        long = self.long_features(self.train)
+        return lsa.explained_share(long, rows, model, KEY)
+
+    def training_report(self) -> dict:
+        """Confusion matrix and class report of each model, and the LSA features' explained variance."""
+        return {"confusion": self.confusion, "report": self.report, "lsa_explained_variance": self.lsa_explained()}
+
     def comparison(self) -> DataFrame:
         cls1 = self.report.where(F.col("row") == "1").select("model", "precision", "recall", "f1").collect()
         by = {r["model"]: r for r in cls1}

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstscope.operators import clustering
+from burstscope.operators import clustering, lsa
 from burstscope.operators.classify import coefficient_table
 from burstscope.plans.study import ID
 from burstscope.plans.text_models import KEY, TextStudy
 
+log = logging.getLogger("burstscope.text")
+
 
 def review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Lower-case word tokens of each clean review, stop words removed."""
@@ -47,6 +50,9 @@ def train_text_classifiers(spark: SparkSession, root: str) -> DataFrame:
     """Fit the three models, save the vectorizer and logistic model, and compare class-1 F1 on held-out rows."""
     t = TextStudy(spark, root)
     t.saved_models
+    report = t.training_report()
+    log.info("LSA features keep %s of the training TF-IDF variance", report["lsa_explained_variance"])
+    log.info("confusion matrix:\n%s", report["confusion"].orderBy("model", "label", "prediction").collect())
     return t.comparison()
 
 
@@ -71,20 +77,7 @@ def lsa_explained_variance(spark: SparkSession, root: str, ks=(100, 50)) -> Data
     """Share of the TF-IDF column variance kept by the leading 100 and 50 components."""
     t = TextStudy(spark, root, lsa_k=max(ks))
     model, rows = t.corpus_lsa
-    from burstscope.operators import lsa
-
-    n = rows.count()
-    # Total variance of X's columns: sum of squared entries minus n times the squared mean vector.
-    stats = t.corpus_tfidf.groupBy("term").agg(F.sum("weight").alias("s"), F.sum(F.col("weight") ** 2).alias("q"))
-    tot = stats.agg(F.sum("q").alias("q"), F.sum(F.col("s") ** 2).alias("s2")).first()
-    total_var = (tot["q"] - tot["s2"] / n) / max(n - 1, 1)
-    proj = lsa.project(rows, model, ID)
-    width = model.k
-    cols = [F.col("lsa")[j] for j in range(width)]
-    agg = proj.agg(*[F.sum(c).alias(f"s{j}") for j, c in enumerate(cols)],
-                   *[F.sum(c * c).alias(f"q{j}") for j, c in enumerate(cols)]).first()
-    var = np.array([(agg[f"q{j}"] - agg[f"s{j}"] ** 2 / n) / max(n - 1, 1) for j in range(width)])
-    out = [(int(k), float(var[: min(k, width)].sum() / total_var) if total_var > 0 else None) for k in ks]
+    out = [(int(k), lsa.explained_share(t.corpus_tfidf, rows, model, ID, k)) for k in ks]
     return spark.createDataFrame(out, "k int, explained double")
 
 

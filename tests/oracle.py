@@ -22,9 +22,32 @@ def duckdb_result(root: str, sql: str) -> tuple[list[str], list[tuple]]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     table = con.sql(sql).to_arrow_table()
     names = table.column_names
+    duckdb_result.types = [_spark_type(f.type) for f in table.schema]
     return names, [tuple(r[c] for c in names) for r in table.to_pylist()]
 
 
+def _spark_type(t) -> str:
+    import pyarrow as pa
+
+    if pa.types.is_int64(t):
+        return "bigint"
+    if pa.types.is_int32(t):
+        return "int"
+    if pa.types.is_floating(t):
+        return "double"
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return "string"
+    if pa.types.is_boolean(t):
+        return "boolean"
+    if pa.types.is_date(t):
+        return "date"
+    if pa.types.is_timestamp(t):
+        return "timestamp"
+    if pa.types.is_list(t) or pa.types.is_large_list(t):
+        return f"array<{_spark_type(t.value_type)}>"
+    return str(t)
+
+
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
@@ -68,6 +91,8 @@ def spark_rows(sdf) -> list[tuple]:
 def assert_same(sdf, root: str, sql: str) -> None:
     names, expected = duckdb_result(root, sql)
     assert list(sdf.columns) == names, (sdf.columns, names)
+    got_types = [f.dataType.simpleString() for f in sdf.schema.fields]
+    assert got_types == duckdb_result.types, (got_types, duckdb_result.types)
     got = spark_rows(sdf)
     want = rows_of(expected)
     assert len(got) == len(want), (len(got), len(want))
