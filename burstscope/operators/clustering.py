@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -48,84 +49,118 @@ def _nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lab, np.clip(d2[np.arange(len(x)), lab], 0.0, None)
 
 
-def _lloyd_pass(df: DataFrame, vec: str, centers: np.ndarray):
-    """For every start at once: per-cluster sums and counts of the nearest rows, and the cost."""
+def _lloyd_pass(df: DataFrame, vec: str, configs: list[np.ndarray]):
+    """For every configuration at once: per-cluster sums and counts of the nearest rows, and the cost."""
     spark = df.sparkSession
-    starts, k, dim = centers.shape
-    bc = spark.sparkContext.broadcast(centers)
+    dim = configs[0].shape[1]
+    offsets = np.cumsum([0] + [len(c) for c in configs])
+    bc = spark.sparkContext.broadcast(configs)
 
     def part(it):
         cs = bc.value
-        sums = np.zeros((starts, k, dim))
-        counts = np.zeros((starts, k))
-        cost = np.zeros(starts)
+        total = int(offsets[-1])
+        sums = np.zeros((total, dim))
+        counts = np.zeros(total)
+        cost = np.zeros(total)
         for pdf in it:
             if not len(pdf):
                 continue
             x = _stack(pdf[vec])
-            for st in range(starts):
-                lab, d2 = _nearest(x, cs[st])
-                np.add.at(sums[st], lab, x)
-                counts[st] += np.bincount(lab, minlength=k)
-                cost[st] += d2.sum()
-        keys = np.arange(starts * k, dtype=np.int32)
-        packed = np.concatenate([sums.reshape(starts * k, dim), counts.reshape(-1, 1),
-                                 np.repeat(cost, k).reshape(-1, 1) / k], axis=1)
-        yield pd.DataFrame({"sk": keys, "v": list(packed)})
+            for i, c in enumerate(cs):
+                lab, d2 = _nearest(x, c)
+                base = offsets[i]
+                np.add.at(sums, base + lab, x)
+                counts[base:base + len(c)] += np.bincount(lab, minlength=len(c))
+                np.add.at(cost, base + lab, d2)
+        packed = np.concatenate([sums, counts[:, None], cost[:, None]], axis=1)
+        yield pd.DataFrame({"sk": np.arange(total, dtype=np.int32), "v": list(packed)})
 
     pieces = df.select(vec).mapInPandas(part, "sk int, v array<double>")
     rows = pieces.groupBy("sk").agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v")).collect()
     bc.unpersist()
-    packed = np.zeros((starts * k, dim + 2))
+    packed = np.zeros((int(offsets[-1]), dim + 2))
     for r in rows:
         packed[r["sk"]] = r["v"]
-    packed = packed.reshape(starts, k, dim + 2)
-    return packed[:, :, :dim], packed[:, :, dim], packed[:, :, dim + 1].sum(axis=1)
+    out = []
+    for i in range(len(configs)):
+        block = packed[offsets[i]:offsets[i + 1]]
+        out.append((block[:, :dim], block[:, dim], float(block[:, dim + 1].sum())))
+    return out
 
 
-def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300,
-           init_sample: int = 10_000) -> tuple[DataFrame, float]:
-    """Lloyd's k-means from ``n_init`` seeded k-means++ starts, run side by side.
-
-    Every iteration is one pass over the rows that assigns each row for all starts
-    and sums the rows per (start, cluster); a start stops changing once its centres
-    are the means of the rows nearest to them. The kept start has the lowest
-    within-cluster sum of squares among those without an empty cluster. Returns
-    ``(id, cluster)`` with clusters numbered by descending size, and the kept cost.
-    ``df`` should be cached: it is read once per iteration.
+@dataclass
+class KMeansFit:
+    """Centres numbered by descending cluster size, the sizes and the within-cluster sum of squares."""
+
+    centers: np.ndarray
+    sizes: np.ndarray
+    cost: float
+
+
+def fit_kmeans(df: DataFrame, id_col: str, vec: str, ks: Sequence[int], seed: int = 42, n_init: int = 10,
+               max_iter: int = 300, init_sample: int = 10_000) -> dict[int, KMeansFit]:
+    """Lloyd's k-means for every k in ``ks`` from ``n_init`` k-means++ starts each, all side by side.
+
+    Every iteration is one pass over the rows that assigns each row under every
+    (k, start) and sums the rows per cluster; a start stops once its centres are the
+    means of the rows nearest to them. Each start is seeded from (seed, k, start), so
+    a k gives the same result whatever other ks are fitted with it. Per k, the kept
+    start has the lowest cost among those without an empty cluster. ``df`` should be
+    cached: it is read once per iteration.
     """
     ship_package(df.sparkSession)
     seeds = sample_exact(df.select(id_col, vec), id_col, init_sample, seed, "kmeans-init").toPandas()
     x0 = _stack(seeds[vec])
-    rng = np.random.default_rng(seed)
-    centers = np.stack([_kmeans_pp(x0, k, rng) for _ in range(n_init)])
-    sums, counts, cost = _lloyd_pass(df, vec, centers)
+    plan = [(k, st) for k in ks for st in range(n_init)]
+    centers = [_kmeans_pp(x0, k, np.random.default_rng([seed, k, st])) for k, st in plan]
+    stats = _lloyd_pass(df, vec, centers)
+    live = [True] * len(plan)
     for _ in range(max_iter):
-        new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], centers)
-        moved = np.max(np.abs(new - centers)) > 1e-12 * (1.0 + np.max(np.abs(centers)))
-        centers = new
-        sums, counts, cost = _lloyd_pass(df, vec, centers)
-        if not moved:
+        for i, (sums, counts, _) in enumerate(stats):
+            if not live[i]:
+                continue
+            new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centers[i])
+            live[i] = bool(np.max(np.abs(new - centers[i])) > 1e-12 * (1.0 + np.max(np.abs(centers[i]))))
+            centers[i] = new
+        stats = _lloyd_pass(df, vec, centers)
+        if not any(live):
             break
-    full = np.all(counts > 0, axis=1)
-    best = int(np.argmin(np.where(full, cost, np.inf))) if full.any() else int(np.argmin(cost))
-    chosen = centers[best]
-    sizes = counts[best]
-    # Number clusters by descending size, ties by fitted index.
-    order = sorted(range(k), key=lambda c: (-sizes[c], c))
-    relabel = np.empty(k, dtype=np.int32)
-    relabel[order] = np.arange(k, dtype=np.int32)
-    bc = df.sparkSession.sparkContext.broadcast((chosen, relabel))
+    fits: dict[int, KMeansFit] = {}
+    for k in ks:
+        idx = [i for i, (kk, _) in enumerate(plan) if kk == k]
+        full = [i for i in idx if np.all(stats[i][1] > 0)]
+        best = min(full or idx, key=lambda i: stats[i][2])
+        sizes = stats[best][1]
+        order = sorted(range(k), key=lambda c: (-sizes[c], c))
+        fits[k] = KMeansFit(centers[best][order], sizes[order], stats[best][2])
+    return fits
+
+
+def assign_clusters(df: DataFrame, id_col: str, vec: str, fit: KMeansFit) -> DataFrame:
+    """``(id, cluster)``: the nearest centre of each row."""
+    bc = df.sparkSession.sparkContext.broadcast(fit.centers)
 
     def assign(it):
-        c, rl = bc.value
+        c = bc.value
         for pdf in it:
             if len(pdf):
                 lab, _ = _nearest(_stack(pdf[vec]), c)
-                yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "cluster": rl[lab]})
+                yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "cluster": lab.astype(np.int32)})
 
     schema = f"{id_col} {df.schema[id_col].dataType.simpleString()}, cluster int"
-    return df.select(id_col, vec).mapInPandas(assign, schema), float(cost[best])
+    return df.select(id_col, vec).mapInPandas(assign, schema)
+
+
+def nearest_labels(x: np.ndarray, fit: KMeansFit) -> np.ndarray:
+    """Cluster numbers of local rows (for a bounded sample)."""
+    return _nearest(x, fit.centers)[0]
+
+
+def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300,
+           init_sample: int = 10_000) -> tuple[DataFrame, float]:
+    """Cluster rows: ``(id, cluster)`` numbered by descending size, and the kept cost."""
+    fit = fit_kmeans(df, id_col, vec, [k], seed, n_init, max_iter, init_sample)[k]
+    return assign_clusters(df, id_col, vec, fit), fit.cost
 
 
 def silhouettes(sample: DataFrame, id_col: str, vec: str, assignments: dict[int, str], parts: int | None = None) -> DataFrame:
@@ -136,17 +171,24 @@ def silhouettes(sample: DataFrame, id_col: str, vec: str, assignments: dict[int,
     one-row cluster. The sample is bounded by its size parameter.
     """
     spark = sample.sparkSession
-    ship_package(spark)
-    cols = [id_col, vec, *assignments.values()]
-    local = sample.select(*cols).toPandas()
+    local = sample.select(id_col, vec, *assignments.values()).toPandas()
     if local.empty:
         return spark.createDataFrame([], "k int, silhouette double")
-    x = np.stack(local[vec].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+    x = _stack(local[vec])
     labels = {k: local[c].to_numpy().astype(np.int64) for k, c in assignments.items()}
+    return silhouette_scores(spark, x, labels, parts)
+
+
+def silhouette_scores(spark, x: np.ndarray, labels: dict[int, np.ndarray], parts: int | None = None) -> DataFrame:
+    """Mean silhouette per k of local rows ``x`` (a bounded sample) under each labelling.
+
+    The rows and labels are broadcast; each task scores a share of the rows against
+    all of them in blocks.
+    """
+    ship_package(spark)
     bc = spark.sparkContext.broadcast((x, labels))
-    n = len(local)
+    n = len(x)
     pos = spark.range(n).repartition(parts or spark.sparkContext.defaultParallelism)
-
     def score(it):
         xs, labs = bc.value
         sq = np.einsum("ij,ij->i", xs, xs)

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -303,20 +305,32 @@ class TextStudy:
         return self.clusters_for(self.n_clusters).persist()
 
     def silhouette_table(self, ks=range(2, 7), sample: int = 25_000) -> DataFrame:
+        """Mean silhouette per k on one shared sample, and the first k with the highest value."""
         vectors, _ = self.cluster_features
-        picked = clustering.sample_rows(vectors, KEY, sample, self.seed, "silhouette")
-        cols = {}
-        for k in ks:
-            picked = picked.join(self.clusters_for(k).withColumnRenamed("cluster", f"c{k}"), KEY)
-            cols[k] = f"c{k}"
-        scores = clustering.silhouettes(picked, KEY, "lsa", cols).collect()
+        ks = list(ks)
+        fits = clustering.fit_kmeans(vectors, KEY, "lsa", ks, self.seed, self.n_init)
+        picked = clustering.sample_rows(vectors, KEY, sample, self.seed, "silhouette").toPandas()
+        if picked.empty:
+            return self.spark.createDataFrame([(int(k), None, False) for k in ks], "k int, silhouette double, chosen boolean")
+        x = np.stack(picked["lsa"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
+        labels = {k: clustering.nearest_labels(x, fits[k]) for k in ks}
+        scores = clustering.silhouette_scores(self.spark, x, labels).collect()
         by = {r["k"]: float(r["silhouette"]) for r in scores}
         best = None
         for k in ks:
             if k in by and (best is None or by[k] > by[best]):
                 best = k
+        self._fits = fits
         return self.spark.createDataFrame([(int(k), by.get(k), k == best) for k in ks],
                                           "k int, silhouette double, chosen boolean")
 
+    def chosen_clusters(self) -> DataFrame:
+        """Clusters of the k with the highest silhouette (fits reused from ``silhouette_table``)."""
+        table = self.silhouette_table()
+        chosen = table.where("chosen").first()
+        k = chosen["k"] if chosen else self.n_clusters
+        vectors, _ = self.cluster_features
+        return clustering.assign_clusters(vectors, KEY, "lsa", self._fits[k])
+
     def with_ids(self, df: DataFrame) -> DataFrame:
         return df.join(self.balanced.select(KEY, ID, "label"), KEY)

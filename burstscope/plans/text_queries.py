@@ -110,9 +110,7 @@ def silhouette_by_k(spark: SparkSession, root: str) -> DataFrame:
 def cluster_composition(spark: SparkSession, root: str) -> DataFrame:
     """Size and class-1 share of each cluster of the chosen k, beside the overall share."""
     t = TextStudy(spark, root)
-    chosen = t.silhouette_table().where("chosen").first()
-    k = chosen["k"] if chosen else t.n_clusters
-    return clustering.composition(t.clusters_for(k), t.balanced.select(KEY, "label"), KEY)
+    return clustering.composition(t.chosen_clusters(), t.balanced.select(KEY, "label"), KEY)
 
 
 def cluster_top_terms(spark: SparkSession, root: str) -> DataFrame:
