@@ -1,0 +1,48 @@
+"""Plain relational helpers used across the jobs: exact filters, null-last sorts and unions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows whose columns equal all the given values exactly (case-sensitive); null never matches."""
+    cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()], F.lit(True))
+    return df.where(cond)
+
+
+def filter_in(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose column is one of a short list of values."""
+    return df.where(F.col(column).isin(list(values)))
+
+
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every listed column."""
+    return df.dropna(subset=list(columns))
+
+
+def sort_keys(*keys: str | Column, descending: Sequence[str] = ()) -> list[Column]:
+    """Sort expressions with nulls last, descending for the named keys."""
+    out = []
+    for k in keys:
+        if isinstance(k, Column):
+            out.append(k)
+        elif k in descending:
+            out.append(F.desc_nulls_last(k))
+        else:
+            out.append(F.asc_nulls_last(k))
+    return out
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Append tables by column name."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Distinct rows of the appended tables."""
+    return union_all(*dfs).distinct()

@@ -29,8 +29,6 @@ from burstscope.sources.review_csv import ingest_review_csv as parse_review_csv
 log = logging.getLogger("burstscope.jobs")
 
 CENSUS_SCHEMA = "game string, review_count bigint"
-# Headed CSV copies mark null with \N, so that an empty name stays an empty string.
-CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N"}
 LABELED_COLUMNS = [ID, TEXT, "label", ENTITY, "day", "z", "neg_gap"]
 
 
@@ -48,15 +46,9 @@ class StageOutput:
     reports: dict = field(default_factory=dict)
 
 
-def _require(spark: SparkSession, path: str, stage: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
+def _require(spark: SparkSession, path: str, stage: str) -> DataFrame:
     try:
-        if fmt == "csv":
-            df = reader.options(**CSV_OPTIONS).csv(path)
-        else:
-            df = reader.parquet(path)
+        df = spark.read.parquet(path)
         df.schema  # resolve now, so a missing folder fails here
         return df
     except AnalysisException as exc:
@@ -75,7 +67,7 @@ def run_game_census(spark: SparkSession, root: str, out: str, expect_min: int =
     table_path = join_path(out, "game_census")
     csv_path = join_path(out, "game_census_csv")
     stored = layouts.save_table(s.census, "game_census", table_path)
-    stored.write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path)
+    layouts.write_csv(stored, csv_path)
     matches = cohort.search_entities(stored, s.keywords, ENTITY, "keyword", "review_count")
     rows = stored.orderBy(F.desc("review_count"), F.asc_nulls_last(ENTITY))
     return StageOutput("game_census", table_path, rows,
@@ -88,7 +80,8 @@ def run_game_census(spark: SparkSession, root: str, out: str, expect_min: int =
 
 def run_cohort_export(spark: SparkSession, root: str, out: str, top_n: int = 500) -> StageOutput:
     """Choose the cohort from the stored census CSV and export its English reviews to Parquet."""
-    census = _require(spark, join_path(out, "game_census_csv"), "cohort_export", "csv", CENSUS_SCHEMA)
+    _require(spark, join_path(out, "game_census"), "cohort_export")
+    census = layouts.read_csv_copy(spark, join_path(out, "game_census_csv"), CENSUS_SCHEMA)
     s = ReviewStudy(spark, root, top_n=top_n)
     chosen = cohort.select_cohort(census, s.watchlist, ENTITY, "review_count", top_n)
     missing = cohort.missing_entities(s.watchlist, census, ENTITY)

@@ -1,9 +1,12 @@
 """Readers and writers: Parquet tables, stored layouts and raw CSV exports."""
 
 from burstscope.sources.layouts import (
+    read_csv_copy,
     read_partitioned,
+    register,
     save_table,
     write_clustered,
+    write_csv,
     write_parquet,
     write_partitioned,
 )
@@ -11,11 +14,14 @@ from burstscope.sources.tables import preview, read_table, values_table
 
 __all__ = [
     "preview",
+    "read_csv_copy",
     "read_partitioned",
+    "register",
     "read_table",
     "save_table",
     "values_table",
     "write_clustered",
+    "write_csv",
     "write_parquet",
     "write_partitioned",
 ]

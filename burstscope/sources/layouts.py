@@ -70,3 +70,24 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, by: s
     """
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*[f.name for f in schema.fields])
+
+
+def write_csv(df: DataFrame, path: str, null_marker: str = "\\N") -> str:
+    """Write (replacing) a headed CSV copy; null is written as ``null_marker`` so that "" stays "".
+
+    Read it back with ``read_csv_copy`` and the same marker.
+    """
+    df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", null_marker).csv(path)
+    return path
+
+
+def read_csv_copy(spark: SparkSession, path: str, schema: str, null_marker: str = "\\N") -> DataFrame:
+    """Read a copy written by ``write_csv`` with its declared schema."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", null_marker).csv(path)
+
+
+def register(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
+    """Name a result as a temporary view, persisting it first when it is read again."""
+    out = df.persist() if persist else df
+    out.createOrReplaceTempView(name)
+    return out

@@ -35,10 +35,11 @@ class IngestResult:
     quarantine_path: str
 
 
-def _positional_schema(width: int) -> T.StructType:
+def _positional_schema(width: int, with_file_id: bool) -> T.StructType:
     fields = [T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)]
     fields.append(T.StructField(_CORRUPT, T.StringType(), True))
-    fields.append(T.StructField("file_id", T.LongType(), True))
+    if with_file_id:
+        fields.append(T.StructField("file_id", T.LongType(), True))
     return T.StructType(fields)
 
 
@@ -61,37 +62,23 @@ def _csv_quote(c: Column) -> Column:
     )
 
 
-def ingest_review_csv(files: DataFrame, work_dir: str, *, id_col: str = "file_id", body_col: str = "body") -> IngestResult:
-    """Parse CSV bodies into review rows; land valid rows and quarantined records.
+def parse_csv_files(spark, path: str, fields=REVIEW_FIELDS, headers: DataFrame | None = None) -> DataFrame:
+    """Parse headed CSV files under ``path`` into typed columns with a validity flag.
 
-    ``files`` has one row per CSV file: an id and the whole text. ``work_dir`` is a
-    fresh folder on shared storage; the job writes ``raw/``, ``rows/`` and
-    ``quarantine/`` under it.
-    """
-    spark = files.sparkSession
-    width = len(REVIEW_FIELDS)
-    raw_dir = join_path(work_dir, "raw")
-    rows_dir = join_path(work_dir, "rows")
-    quarantine_dir = join_path(work_dir, "quarantine")
-
-    # One folder per file, holding exactly that file's text.
-    (
-        files.select(F.col(id_col).alias("file_id"), F.col(body_col).alias("value"))
-        .repartition("file_id")
-        .write.mode("overwrite")
-        .partitionBy("file_id")
-        .text(raw_dir)
-    )
-
-    # Per file, the position of each review column in its header (0 when absent).
-    header = F.split(F.regexp_replace(F.substring_index(F.col(body_col), "\n", 1), "\r$", ""), ",")
-    positions = files.select(
-        F.col(id_col).alias("file_id"),
-        *[F.array_position(header, F.lit(name)).cast("int").alias(f"_p{i}") for i, (name, _) in enumerate(REVIEW_FIELDS)],
-    )
+    Every field is read as a string by position (the multi-line reader handles quoted
+    commas, line breaks and doubled quotes), mapped to its column through the file's
+    own header line, and checked against the column's type. Output: ``file_id`` (the
+    given expression, or the file path), ``_valid``, ``_record`` (the raw text) and
+    one typed column per field.
 
+    ``headers`` gives each file's header line as ``(file_id, header)`` for files
+    landed one folder per ``file_id``; without it, each file's header is the line
+    whose comma-separated names are exactly the column names, in any order.
+    """
+    width = len(fields)
+    names = [n for n, _ in fields]
     parsed = (
-        spark.read.schema(_positional_schema(width))
+        spark.read.schema(_positional_schema(width, with_file_id=headers is not None))
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -101,28 +88,36 @@ def ingest_review_csv(files: DataFrame, work_dir: str, *, id_col: str = "file_id
         .option("enforceSchema", True)
         # Never treat a field as null by its text: empty fields are handled below.
         .option("nullValue", "\u0000\u0001null")
-        .csv(raw_dir)
+        .csv(path)
+        .withColumn("_file", F.input_file_name())
+    )
+    if headers is not None:
+        key, found = "file_id", headers.select("file_id", F.col("header").alias("_h"))
+    else:
+        key = "_file"
+        lines = spark.read.text(path).withColumn("_file", F.input_file_name())
+        tokens = F.split(F.regexp_replace(F.col("value"), "\r$", ""), ",")
+        wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
+        found = lines.where(F.array_sort(tokens) == wanted).groupBy("_file").agg(F.min("value").alias("_h"))
+    # Per file, the position of each column in its header line (0 when absent).
+    header = F.split(F.regexp_replace(F.col("_h"), "\r$", ""), ",")
+    positions = found.select(
+        key, *[F.array_position(header, F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(names)]
     )
     positional = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    # Raw text of each named column, taken from its position in the file's header.
-    by_name = parsed.join(positions, "file_id", "left").select(
-        "file_id",
+    by_name = parsed.join(positions, key, "left").select(
+        F.col(key).alias("file_id"),
         _CORRUPT,
         *[F.col(f"_c{i}") for i in range(width)],
-        *[
-            F.when(F.col(f"_p{i}") > 0, F.element_at(positional, F.col(f"_p{i}"))).alias(f"_r{i}")
-            for i in range(width)
-        ],
+        *[F.when(F.col(f"_p{i}") > 0, F.element_at(positional, F.col(f"_p{i}"))).alias(f"_r{i}") for i in range(width)],
         *[(F.col(f"_p{i}") > 0).alias(f"_h{i}") for i in range(width)],
     )
-
     typed_cols, valid = [], F.col(_CORRUPT).isNull()
-    for i, (name, dtype) in enumerate(REVIEW_FIELDS):
+    for i, (name, dtype) in enumerate(fields):
         value, ok = _parsed_value(F.col(f"_r{i}"), dtype)
         typed_cols.append(value.cast(dtype).alias(name))
         valid = valid & ok & F.col(f"_h{i}")
-
-    staged = by_name.select(
+    return by_name.select(
         "file_id",
         valid.alias("_valid"),
         F.coalesce(F.col(_CORRUPT), F.concat_ws(",", *[_csv_quote(F.col(f"_c{i}")) for i in range(width)])).alias(
@@ -130,8 +125,43 @@ def ingest_review_csv(files: DataFrame, work_dir: str, *, id_col: str = "file_id
         ),
         *typed_cols,
     )
+
+
+def read_csv(spark, path: str, fields=REVIEW_FIELDS, columns: list[str] | None = None) -> DataFrame:
+    """Valid records of headed CSV files as typed rows, optionally projected.
+
+    Malformed records (wrong field count, a value that does not parse as its type)
+    are skipped. For the same rows whatever the projection, land the result first
+    (``ingest_review_csv`` does).
+    """
+    rows = parse_csv_files(spark, path, fields).where("_valid").drop("_valid", "_record", "file_id")
+    return rows.select(*columns) if columns else rows
+
+
+def ingest_review_csv(files: DataFrame, work_dir: str, *, id_col: str = "file_id", body_col: str = "body") -> IngestResult:
+    """Parse CSV bodies into review rows; land valid rows and quarantined records.
+
+    ``files`` has one row per CSV file: an id and the whole text. ``work_dir`` is a
+    fresh folder on shared storage; the job writes ``raw/``, ``rows/`` and
+    ``quarantine/`` under it.
+    """
+    spark = files.sparkSession
+    raw_dir = join_path(work_dir, "raw")
+    rows_dir = join_path(work_dir, "rows")
+    quarantine_dir = join_path(work_dir, "quarantine")
+
+    # One folder per file, holding exactly that file's text.
+    (
+        files.select(F.col(id_col).alias("file_id"), F.col(body_col).alias("value"))
+        .repartition("file_id")
+        .write.mode("overwrite")
+        .partitionBy("file_id")
+        .text(raw_dir)
+    )
+    headers = files.select(F.col(id_col).alias("file_id"),
+                           F.substring_index(F.col(body_col), "\n", 1).alias("header"))
     # Parse once; both outputs come from the same parsed rows.
-    staged = staged.persist()
+    staged = parse_csv_files(spark, raw_dir, REVIEW_FIELDS, headers).persist()
     staged.where("_valid").drop("_valid", "_record").write.mode("overwrite").parquet(rows_dir)
     staged.where("NOT _valid").select("file_id", F.col("_record").alias("record")).write.mode("overwrite").parquet(
         quarantine_dir

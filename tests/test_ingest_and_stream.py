@@ -122,3 +122,20 @@ def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path):
     daily = {(r["day"], r["n"], r["n_neg"]) for r in rs.daily_rows(spark, paths).collect()}
     # Epochs 90,000 and 100,000 share 1970-01-02; the replaced copy's day (1970-01-03) is gone.
     assert daily == {(dt.date(1970, 1, 2), 2, 1), (dt.date(1970, 1, 1), 1, 1)}
+
+
+def test_read_csv_files_on_disk(spark, tmp_path):
+    # Made-up records for the test, in two files with the columns in different orders.
+    a = _body([_record({"recommendationid": "1", "review": "ok, fine", "game": "G"}),
+               _record({"recommendationid": "zz", "review": "bad id"})])
+    other = list(reversed(HEADER))
+    buf = io.StringIO()
+    w = csv.writer(buf, lineterminator="\n")
+    w.writerow(other)
+    w.writerow([{"recommendationid": "2", "review": "second\nline", "game": "H"}.get(c, "") for c in other])
+    (tmp_path / "a.csv").write_text(a)
+    (tmp_path / "b.csv").write_text(buf.getvalue())
+    from burstscope.sources.review_csv import read_csv
+
+    got = {r["recommendationid"]: (r["review"], r["game"]) for r in read_csv(spark, str(tmp_path)).collect()}
+    assert got == {1: ("ok, fine", "G"), 2: ("second\nline", "H")}

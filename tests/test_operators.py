@@ -167,3 +167,14 @@ def test_partition_keys_round_trip(spark, tmp_path):
     plan = one._sc._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(game" in plan and "(game" in plan
     assert one.count() == 1
+
+
+def test_relational_helpers(spark):
+    from burstscope.operators import relational as r
+
+    df = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "A", 7)], "id long, g string, v long")
+    assert [x["id"] for x in r.filter_equals(df, g="a").collect()] == [1]
+    assert sorted(x["id"] for x in r.filter_in(df, "g", ["a", "A"]).collect()) == [1, 3]
+    assert r.drop_missing(df, ["v"]).count() == 2
+    assert [x["id"] for x in df.orderBy(*r.sort_keys("v", descending=["v"])).collect()] == [3, 2, 1]
+    assert r.union_distinct(df, df).count() == 3 and r.union_all(df, df).count() == 6
