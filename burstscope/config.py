@@ -80,7 +80,12 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="burstscope-pyfile-"), "burstscope.zip")
+    root = shared_root(spark)
+    # The archive is built by the Python process, so it needs a plain path; Spark
+    # then serves it to the executors.
+    folder = _join(root, "burstscope", "pyfiles", uuid.uuid4().hex) if "://" not in root else tempfile.mkdtemp()
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "burstscope.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
