@@ -351,7 +351,7 @@ SELECT * EXCLUDE (_day) FROM clean_base
 _STOP_LIST = "[" + ", ".join("'" + w + "'" for w in sorted(set(__import__(
     "burstscope.functions.text", fromlist=["ENGLISH_STOP_WORDS"]).ENGLISH_STOP_WORDS))) + "]"
 
-TOKENS_CTE = CLEAN_BASE_CTE + r""",
+TOKENS_PART = r""",
 tokens AS (
   SELECT recommendationid,
          list_filter(regexp_extract_all(lower(review), '[\p{L}\p{N}_]{2,}'), lambda t: NOT list_contains(""" + _STOP_LIST + """, t)) AS tokens
@@ -367,6 +367,8 @@ vocab AS (
     ORDER BY total_count DESC, term ASC LIMIT 20000)
 )"""
 
+TOKENS_CTE = CLEAN_BASE_CTE + TOKENS_PART
+
 REVIEW_TOKENS_SQL = "WITH " + TOKENS_CTE + """
 SELECT recommendationid, tokens FROM tokens
 """
@@ -383,3 +385,32 @@ raw AS (
 )
 SELECT recommendationid, term, w / sqrt(sum(w * w) OVER (PARTITION BY recommendationid)) AS weight FROM raw
 """
+
+# Mean TF-IDF weight of each vocabulary term over episode-day reviews and over the other labeled reviews.
+EPISODE_TERMS_SQL = "WITH " + LABEL_REVIEWS_CTE + TOKENS_PART + """,
+weights AS (
+  SELECT c.recommendationid, c.term,
+         c.tf * (ln((1 + (SELECT count(*) FROM tokens)) / (1.0 + v.doc_freq)) + 1) AS w
+  FROM counts c JOIN vocab v ON c.term = v.term
+),
+normed AS (
+  SELECT recommendationid, term, w / sqrt(sum(w * w) OVER (PARTITION BY recommendationid)) AS weight FROM weights
+),
+sizes AS (
+  SELECT count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 0) AS n0 FROM labeled_reviews
+),
+sums AS (
+  SELECT n.term, sum(n.weight) FILTER (WHERE l.label = 1) AS s1, sum(n.weight) FILTER (WHERE l.label = 0) AS s0
+  FROM normed n JOIN labeled_reviews l ON n.recommendationid IS NOT DISTINCT FROM l.recommendationid
+  GROUP BY n.term
+),
+means AS (
+  SELECT v.term,
+         CASE WHEN n1 > 0 THEN coalesce(s1, 0) / n1 END AS mean_episode,
+         CASE WHEN n0 > 0 THEN coalesce(s0, 0) / n0 END AS mean_other
+  FROM vocab v LEFT JOIN sums ON v.term = sums.term, sizes
+)
+SELECT term, mean_episode, mean_other, mean_episode - mean_other AS difference,
+       row_number() OVER (ORDER BY mean_episode - mean_other DESC NULLS LAST, term ASC)::INTEGER AS rank
+FROM means
+"""

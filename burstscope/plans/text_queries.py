@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burstscope.operators import clustering, lsa
+from burstscope.operators import clustering, lsa, textfeatures
 from burstscope.operators.classify import coefficient_table
 from burstscope.plans.study import ID
 from burstscope.plans.text_models import KEY, TextStudy
@@ -128,3 +128,30 @@ def cluster_projection_2d(spark: SparkSession, root: str, sample: int = 30_000)
     picked = picked.join(t.clusters, KEY).join(t.balanced.select(KEY, ID, "label"), KEY)
     proj = clustering.project_2d(picked, KEY, "lsa", t.cluster_k)
     return proj.select(ID, "x", "y", "cluster", "label")
+
+
+def episode_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Which words mark episode reviews: each vocabulary term's mean TF-IDF weight over the reviews
+    of episode days and over the other labeled reviews (rows without the term count as 0), the
+    difference, and the terms ranked by it.
+
+    Uses every labeled review and the vocabulary of the clean reviews.
+    """
+    t = TextStudy(spark, root)
+    labeled = t.study.labeled_reviews.select(ID, "review", "label")
+    counts = textfeatures.term_counts(textfeatures.tokenize(labeled, ID, "review"), ID)
+    long = textfeatures.tfidf_long(counts, t.corpus_vocab, ID)
+    sizes = labeled.select(F.struct(F.count_if(F.col("label") == 1).alias("n1"),
+                                    F.count_if(F.col("label") == 0).alias("n0")).alias("s")).scalar()
+    lab = labeled.select(F.col(ID).alias("_id"), "label")
+    sums = long.join(lab, long[ID].eqNullSafe(lab["_id"])).groupBy("term").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("weight"))).alias("s1"),
+        F.sum(F.when(F.col("label") == 0, F.col("weight"))).alias("s0"))
+    means = t.corpus_vocab.select("term").join(sums, "term", "left").select(
+        "term",
+        F.when(sizes["n1"] > 0, F.coalesce("s1", F.lit(0.0)) / sizes["n1"]).alias("mean_episode"),
+        F.when(sizes["n0"] > 0, F.coalesce("s0", F.lit(0.0)) / sizes["n0"]).alias("mean_other"),
+    ).withColumn("difference", F.col("mean_episode") - F.col("mean_other"))
+    # The vocabulary is bounded by its size, so one ranking window over it is small.
+    w = Window.orderBy(F.desc_nulls_last("difference"), F.asc("term"))
+    return means.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -23,6 +23,7 @@ CASES = [
     (stream_queries.stream_daily_series, q.DAILY_GAME_SERIES_SQL),
     (stream_queries.stream_labeled_days, q.LABELED_DAYS_SQL),
     (stream_queries.stream_clean_reviews, q.STREAM_CLEAN_REVIEWS_SQL),
+    (text_queries.episode_terms, q.EPISODE_TERMS_SQL),
 ]
 
 
