@@ -122,6 +122,14 @@ class TextStudy:
         counts = textfeatures.term_counts(textfeatures.tokenize(df, KEY, TEXT), KEY)
         return textfeatures.tfidf_long(counts, m.vocab, KEY)
 
+    @cached_property
+    def train_long(self) -> DataFrame:
+        return self.long_features(self.train).persist()
+
+    @cached_property
+    def test_long(self) -> DataFrame:
+        return self.long_features(self.test).persist()
+
     @cached_property
     def train_vectors(self) -> DataFrame:
         vec = self.vectorizer.transform(self.train)
@@ -140,12 +148,12 @@ class TextStudy:
     @cached_property
     def nb_weights(self) -> DataFrame:
         return classify.complement_nb_weights(
-            self.long_features(self.train), self.train.select(KEY, "label"), KEY, self.tfidf_model.vocab
+            self.train_long, self.train.select(KEY, "label"), KEY, self.tfidf_model.vocab
         ).persist()
 
     @cached_property
     def train_lsa(self) -> tuple[lsa.LsaModel, DataFrame]:
-        rows = lsa.sparse_rows(self.long_features(self.train), KEY).persist()
+        rows = lsa.sparse_rows(self.train_long, KEY)
         ids = self.train.select(KEY, ID, "label")
         rows = ids.join(rows, KEY, "left").select(
             KEY, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
@@ -153,9 +161,9 @@ class TextStudy:
         model = lsa.fit_lsa(rows, len(self.tfidf_model.terms), self.lsa_k, seed=self.seed)
         return model, rows
 
-    def lsa_features(self, df: DataFrame) -> DataFrame:
+    def lsa_features(self, df: DataFrame, long: DataFrame | None = None) -> DataFrame:
         model, _ = self.train_lsa
-        rows = lsa.sparse_rows(self.long_features(df), KEY)
+        rows = lsa.sparse_rows(long if long is not None else self.long_features(df), KEY)
         rows = df.select(KEY).join(rows, KEY, "left").select(
             KEY, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
             F.coalesce("val", F.array().cast("array<double>")).alias("val"))
@@ -164,7 +172,7 @@ class TextStudy:
 
     @cached_property
     def lsa_logistic(self) -> LogisticFit:
-        feats = classify.with_weights(self.lsa_features(self.train), self.weights).persist()
+        feats = classify.with_weights(self.lsa_features(self.train, self.train_long), self.weights).persist()
         model, _ = self.train_lsa
         return logistic.fit(feats, "lsa", model.k, C=self.C)
 
@@ -173,13 +181,13 @@ class TextStudy:
     @cached_property
     def test_predictions(self) -> DataFrame:
         """(model, row_key, label, prediction) for every test row and model."""
-        lr = classify.linear_scores(self.long_features(self.test), self.coefficients,
+        lr = classify.linear_scores(self.test_long, self.coefficients,
                                     self.test.select(KEY, "label"), KEY).select(
             F.lit(MODELS[0]).alias("model"), KEY, "label", "prediction")
-        nb = classify.complement_nb_predict(self.long_features(self.test), self.nb_weights,
+        nb = classify.complement_nb_predict(self.test_long, self.nb_weights,
                                             self.test.select(KEY, "label"), KEY).select(
             F.lit(MODELS[1]).alias("model"), KEY, "label", "prediction")
-        ll = classify.dense_scores(self.lsa_features(self.test), "lsa", self.lsa_logistic).select(
+        ll = classify.dense_scores(self.lsa_features(self.test, self.test_long), "lsa", self.lsa_logistic).select(
             F.lit(MODELS[2]).alias("model"), KEY, "label", "prediction")
         return lr.unionByName(nb).unionByName(ll).persist()
 
@@ -198,8 +206,7 @@ class TextStudy:
     def lsa_explained(self) -> float | None:
         """Share of the training TF-IDF column variance kept by the LSA features."""
         model, rows = self.train_lsa
-        long = self.long_features(self.train)
-        return lsa.explained_share(long, rows, model, KEY)
+        return lsa.explained_share(self.train_long, rows, model, KEY)
 
     def training_report(self) -> dict:
         """Confusion matrix and class report of each model, and the LSA features' explained variance."""
