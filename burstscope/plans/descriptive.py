@@ -42,10 +42,12 @@ def negative_count_for_game(spark: SparkSession, root: str, game: str | None = N
 def negative_count(reviews: DataFrame, game: str | None = None) -> DataFrame:
     """Rows with vote 0 of one game, as (game, n_neg); the default game is the one with most rows."""
     if game is None:
-        target = cohort.top_entities(cohort.entity_counts(reviews, ENTITY, "_n"), ENTITY, "_n", 1).select(ENTITY)
-        rows = reviews.join(target, ENTITY, "left_semi")
-    else:
-        rows = reviews.where(F.col(ENTITY) == F.lit(game))
+        # One scan: rows and negatives per game, then the game with most rows.
+        per_game = reviews.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"))
+        top = per_game.orderBy(F.desc("_n"), F.asc(ENTITY)).limit(1)
+        return top.where(F.col("n_neg") > 0).select(ENTITY, "n_neg")
+    rows = reviews.where(F.col(ENTITY) == F.lit(game))
     return rows.where(F.col(VOTE) == 0).groupBy(ENTITY).agg(F.count(F.lit(1)).alias("n_neg"))
 
 
