@@ -10,8 +10,9 @@
   changes to daily volume and negative counts per game and day, and alert rows for
   game-days that have just become episodes.
 
-Outputs written per batch id are overwritten when a batch is replayed after a
-restart, and the checkpoint records which input files and state were committed, so
+Every ``compact_every`` batches the summed daily table is also written as a
+snapshot, so reads add up a bounded number of deltas. Outputs written per batch id
+are overwritten when a batch is replayed after a restart, and the checkpoint records which input files and state were committed, so
 a restart neither loses nor repeats rows. No watermark is used: a late record,
 however old, still updates its day.
 """
@@ -148,6 +149,10 @@ class StreamPaths:
     def alerts(self) -> str:
         return join_path(self.root, "episode_alerts")
 
+    @property
+    def snapshots(self) -> str:
+        return join_path(self.root, "daily_snapshots")
+
 
 def _daily_deltas(changes: DataFrame) -> DataFrame:
     new = changes.where(~F.col("blank")).select(
@@ -165,6 +170,21 @@ def daily_from_deltas(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("game", "day").agg(F.sum("dn").alias("n"), F.sum("dneg").alias("n_neg")).where(F.col("n") > 0)
 
 
+def current_deltas(spark: SparkSession, paths: "StreamPaths", upto: int | None = None) -> DataFrame:
+    """The latest daily snapshot (as deltas) plus the deltas written after it, up to batch ``upto``.
+
+    Snapshots bound how many deltas a read has to add up, however long the stream runs.
+    """
+    snaps = _read_parquet(spark, paths.snapshots, _DELTA_SCHEMA)
+    deltas = _read_parquet(spark, paths.deltas, _DELTA_SCHEMA)
+    if upto is not None:
+        snaps, deltas = snaps.where(F.col("batch") <= upto), deltas.where(F.col("batch") <= upto)
+    last = snaps.agg(F.max("batch")).first()[0]
+    if last is None:
+        return deltas
+    return snaps.where(F.col("batch") == last).unionByName(deltas.where(F.col("batch") > last))
+
+
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -177,7 +197,7 @@ _ALERT_SCHEMA = "game string, day date, n bigint, z double, neg_gap double, batc
 
 
 def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths, z_min: float = 3.0,
-                  gap_min: float = 0.20):
+                  gap_min: float = 0.20, compact_every: int = 10):
     """Start the per-id stream; see the module notes for what each micro-batch writes."""
     spark = stream.sparkSession
     ship_package(spark)
@@ -194,9 +214,13 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
         batch.select(*REVIEW_COLUMNS, "blank").write.mode("overwrite").parquet(join_path(paths.upserts, tag))
         deltas = _daily_deltas(batch)
         deltas.write.mode("overwrite").parquet(join_path(paths.deltas, tag))
+        if (batch_id + 1) % compact_every == 0:
+            summed = daily_from_deltas(current_deltas(spark, paths, batch_id)).select(
+                "game", "day", F.col("n").alias("dn"), F.col("n_neg").alias("dneg"))
+            summed.write.mode("overwrite").parquet(join_path(paths.snapshots, tag))
         touched = [r["game"] for r in deltas.select("game").distinct().collect()]
         if touched:
-            all_deltas = _read_parquet(spark, paths.deltas, _DELTA_SCHEMA).where(F.col("batch") <= batch_id)
+            all_deltas = current_deltas(spark, paths, batch_id)
             games = spark.createDataFrame([(g,) for g in touched], "game string")
             daily = daily_from_deltas(all_deltas.join(F.broadcast(games), "game", "left_semi"))
             labeled = episodes.label_days(episodes.score_days(daily, "game"), z_min, gap_min)
@@ -224,7 +248,7 @@ def clean_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def daily_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return daily_from_deltas(_read_parquet(spark, paths.deltas, _DELTA_SCHEMA))
+    return daily_from_deltas(current_deltas(spark, paths))
 
 
 def alert_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:

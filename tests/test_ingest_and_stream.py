@@ -97,7 +97,8 @@ def _review(rid, created, text, game="G", vote=1):
     return tuple(row[c] for c in REVIEW_COLUMNS)
 
 
-def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [10, 1])
+def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, compact_every):
     src = tmp_path / "src"
     first = [_review(1, 200_000, "later copy"), _review(2, 100_000, "plain", vote=0), _review(3, 100_000, " ")]
     second = [_review(1, 90_000, "earlier copy arriving late"), _review(4, 10, "very old row", vote=0)]
@@ -108,7 +109,7 @@ def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path):
     def run():
         stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", True).parquet(str(src)))
-        rs.review_stream(stream, cohort, paths).awaitTermination()
+        rs.review_stream(stream, cohort, paths, compact_every=compact_every).awaitTermination()
 
     run()
     spark.createDataFrame(second, REVIEW_SCHEMA).coalesce(1).write.parquet(str(src / "part2"))
