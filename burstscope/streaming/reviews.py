@@ -153,6 +153,10 @@ class StreamPaths:
     def snapshots(self) -> str:
         return join_path(self.root, "daily_snapshots")
 
+    @property
+    def clean_snapshots(self) -> str:
+        return join_path(self.root, "clean_snapshots")
+
 
 def _daily_deltas(changes: DataFrame) -> DataFrame:
     new = changes.where(~F.col("blank")).select(
@@ -218,6 +222,7 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
             summed = daily_from_deltas(current_deltas(spark, paths, batch_id)).select(
                 "game", "day", F.col("n").alias("dn"), F.col("n_neg").alias("dneg"))
             summed.write.mode("overwrite").parquet(join_path(paths.snapshots, tag))
+            _merged_upserts(spark, paths, batch_id).write.mode("overwrite").parquet(join_path(paths.clean_snapshots, tag))
         touched = [r["game"] for r in deltas.select("game").distinct().collect()]
         if touched:
             all_deltas = current_deltas(spark, paths, batch_id)
@@ -239,11 +244,25 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
     )
 
 
+_UPSERT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields) + ", blank boolean"
+
+
+def _merged_upserts(spark: SparkSession, paths: "StreamPaths", upto: int | None = None) -> DataFrame:
+    """The latest row per id: the latest clean snapshot merged with the upserts written after it."""
+    schema = _UPSERT_SCHEMA + ", batch long"
+    snaps = _read_parquet(spark, paths.clean_snapshots, schema)
+    ups = _read_parquet(spark, paths.upserts, schema)
+    if upto is not None:
+        snaps, ups = snaps.where(F.col("batch") <= upto), ups.where(F.col("batch") <= upto)
+    last = snaps.agg(F.max("batch")).first()[0]
+    rows = ups if last is None else snaps.where(F.col("batch") == last).unionByName(ups.where(F.col("batch") > last))
+    latest = rows.groupBy("recommendationid").agg(F.max_by(F.struct(*REVIEW_COLUMNS, "blank"), F.col("batch")).alias("r"))
+    return latest.select("r.*")
+
+
 def clean_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The streamed clean table: the latest upsert per id, blank texts dropped, times converted."""
-    ups = spark.read.parquet(paths.upserts)
-    latest = ups.groupBy("recommendationid").agg(F.max_by(F.struct(*REVIEW_COLUMNS, "blank"), F.col("batch")).alias("r"))
-    rows = latest.select("r.*").where(~F.col("blank")).drop("blank")
+    """The streamed clean table: the latest row per id, blank texts dropped, times converted."""
+    rows = _merged_upserts(spark, paths).where(~F.col("blank")).drop("blank")
     return cleaning.convert_epochs(rows.select(*REVIEW_COLUMNS), EPOCH_RENAMES, drop=("steam_china_location",))
 
 
