@@ -28,7 +28,7 @@ from burstscope.functions.text import is_blank_or_whitespace
 from burstscope.operators import classify, clustering, logistic, lsa, sampling, textfeatures
 from burstscope.operators.logistic import LogisticFit
 from burstscope.plans.jobs import build_training_labels
-from burstscope.plans.study import ENTITY, ID, TEXT, ReviewStudy
+from burstscope.plans.study import ID, TEXT, ReviewStudy
 
 MODELS = ("logistic_regression", "complement_nb", "lsa_logistic")
 KEY = "row_key"
