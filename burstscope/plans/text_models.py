@@ -23,12 +23,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstscope.config import ensure_checkpoint_dir, join_path, new_run_dir
+from burstscope.config import ensure_checkpoint_dir, new_run_dir
 from burstscope.functions.text import is_blank_or_whitespace
 from burstscope.operators import classify, clustering, logistic, lsa, sampling, textfeatures
 from burstscope.operators.logistic import LogisticFit
 from burstscope.plans.jobs import build_training_labels
 from burstscope.plans.study import ID, TEXT, ReviewStudy
+from burstscope.sources.models import load_text_model, save_text_model
 
 MODELS = ("logistic_regression", "complement_nb", "lsa_logistic")
 KEY = "row_key"
@@ -228,17 +229,12 @@ class TextStudy:
     # -- saving and scoring -----------------------------------------------------------
 
     @cached_property
-    def saved_models(self) -> tuple[str, str]:
-        """Save the vectorizer (a Spark ML pipeline) and the logistic coefficients; return their paths."""
-        out = new_run_dir(self.spark, "models")
-        vec_path, coef_path = join_path(out, "vectorizer"), join_path(out, "logistic_coefficients")
-        self.vectorizer.write().overwrite().save(vec_path)
-        self.coefficients.write.mode("overwrite").parquet(coef_path)
-        return vec_path, coef_path
+    def saved_models(self) -> str:
+        """Save the vectorizer (a Spark ML pipeline) and the logistic coefficients; return the folder."""
+        return save_text_model(new_run_dir(self.spark, "models"), self.vectorizer, self.coefficients)
 
     def load_models(self) -> tuple[PipelineModel, DataFrame]:
-        vec_path, coef_path = self.saved_models
-        return PipelineModel.load(vec_path), self.spark.read.parquet(coef_path)
+        return load_text_model(self.spark, self.saved_models)
 
     def texts(self) -> DataFrame:
         return self.study.table("texts_to_score", ["text_id", "text"])

@@ -141,3 +141,24 @@ def test_projection_2d_matches_numpy(spark):
         v = vt[j] * np.sign(vt[j][np.argmax(np.abs(vt[j]))])
         assert np.allclose([got[i][j] for i in range(25)], x @ v, atol=1e-8)
     assert array_to_vector is not None
+
+
+def test_saved_text_model_scores_the_same(spark, tmp_path):
+    from burstscope.sources.models import load_text_model, save_text_model
+
+    df = _train(spark)
+    tokens = textfeatures.tokenize(df, "id", "review")
+    model, counts = textfeatures.fit_tfidf(tokens, "id", 100)
+    vec = model.vectorizer(text="review")
+    train = vec.transform(df).withColumn("weight", F.lit(1.0))
+    fitted = logistic.fit_newton(train, "features", len(model.terms))
+    coefs = classify.coefficient_table(spark, fitted, model.terms)
+    path = save_text_model(str(tmp_path / "model"), vec, coefs)
+    vec2, coefs2 = load_text_model(spark, path)
+    assert vec2.stages[1].vocabulary == model.terms
+    assert np.allclose(vec2.stages[2].getScalingVec().toArray(), model.idf)
+    long = textfeatures.tfidf_long(counts, model.vocab, "id")
+    ids = df.select("id")
+    a = {r["id"]: r["probability"] for r in classify.linear_scores(long, coefs, ids, "id").collect()}
+    b = {r["id"]: r["probability"] for r in classify.linear_scores(long, coefs2, ids, "id").collect()}
+    assert a == pytest.approx(b)
