@@ -414,3 +414,8 @@ SELECT term, mean_episode, mean_other, mean_episode - mean_other AS difference,
        row_number() OVER (ORDER BY mean_episode - mean_other DESC NULLS LAST, term ASC)::INTEGER AS rank
 FROM means
 """
+
+# Alerts of a stream whose reviews arrive as one file: every episode day, raised by batch 0.
+STREAM_EPISODE_ALERTS_SQL = "WITH " + LABELED_DAYS_CTE + """
+SELECT game, day, n, z, neg_gap, 0::BIGINT AS batch FROM labeled WHERE label = 1
+"""

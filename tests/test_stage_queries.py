@@ -24,6 +24,7 @@ CASES = [
     (stream_queries.stream_labeled_days, q.LABELED_DAYS_SQL),
     (stream_queries.stream_clean_reviews, q.STREAM_CLEAN_REVIEWS_SQL),
     (text_queries.episode_terms, q.EPISODE_TERMS_SQL),
+    (stream_queries.stream_episode_alerts, q.STREAM_EPISODE_ALERTS_SQL),
 ]
 
 
