@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Parameter lists (watchlists, keywords) above this many rows are joined without a
@@ -20,7 +20,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = PARAMETER_BROADCAST_ROWS)
     return F.broadcast(df) if n <= max_rows else df
 
 
-def global_stats(df: DataFrame, *aggs) -> "F.Column":
+def global_stats(df: DataFrame, *aggs) -> Column:
     """One row of aggregates over ``df`` as a struct-valued scalar subquery.
 
     The subquery runs once and its fields can be used in any expression of another
