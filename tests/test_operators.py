@@ -177,3 +177,12 @@ def test_relational_helpers(spark):
     assert r.drop_missing(df, ["v"]).count() == 2
     assert [x["id"] for x in df.orderBy(*r.sort_keys("v", descending=["v"])).collect()] == [3, 2, 1]
     assert r.union_distinct(df, df).count() == 3 and r.union_all(df, df).count() == 6
+
+
+def test_csv_copy_keeps_empty_names_apart_from_null(spark, tmp_path):
+    from burstscope.sources import layouts
+
+    df = spark.createDataFrame([("", 3), (None, 2), ('a "quoted", name', 1)], "game string, review_count long")
+    path = layouts.write_csv(df, str(tmp_path / "copy"))
+    back = {r["review_count"]: r["game"] for r in layouts.read_csv_copy(spark, path, "game string, review_count long").collect()}
+    assert back == {3: "", 2: None, 1: 'a "quoted", name'}
