@@ -12,7 +12,12 @@ from burstscope.llm.leaks import find_leaks
 from burstscope.llm.near_copies import near_copies
 from burstscope.llm.packing import pack_documents
 from burstscope.llm.personal_data import KINDS, PATTERNS, find_personal_data
+from burstscope.llm.quality import fit_quality
+from burstscope.llm.repeats import remove_repeats
 from burstscope.llm.rules import BASE_RULES, RULES, breaks, measures
+from burstscope.llm.secrets import KINDS as SECRET_KINDS
+from burstscope.llm.secrets import find_secrets
+from burstscope.llm.toxicity import fit_toxicity
 from burstscope.sources.tables import read_table
 
 
@@ -87,3 +92,34 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         failed.alias("base_failed"), (~failed & ~breaks(F.col("m"), RULES)).alias("kept"),
     )
+
+
+def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that also start elsewhere."""
+    left = remove_repeats(read_table(spark, root, "documents"), length=200)
+    removed = F.col("n_bytes") - F.length("kept")
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    seen = docs.where(~held_out())
+    model = fit_toxicity(seen, read_table(spark, root, "labels").where(~held_out()))
+    return model.score(docs).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document from its content and its metadata, learned without the held-out ones."""
+    docs = read_table(spark, root, "documents")
+    model = fit_quality(docs.where(~held_out()), read_table(spark, root, "labels").where(~held_out()))
+    found = model.column(F.col("text"), F.col("source"), F.col("lang"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", "found.*", (F.col("found.score") >= 0.5).alias("kept"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: known forms by kind, and announced strings that do not compress."""
+    return span_report(find_secrets(read_table(spark, root, "documents")), SECRET_KINDS, 3)
