@@ -107,7 +107,7 @@ class ToxicityModel:
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_docs: int = 20_000, mined_words: int = 40,
+    sample_docs: int = 40_000, mined_words: int = 200,
 ) -> ToxicityModel:
     """Learn from about ``sample_docs`` documents, of which ``labels`` may know some.
 
@@ -130,13 +130,13 @@ def _mine(sample: DataFrame, size: int) -> list[str]:
         sample.where("label is not null").select("label", F.explode("words").alias("word"))
         .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     )
-    lift = F.col("toxic") / (F.col("all") + 5.0)
-    return [r["word"] for r in counts.where("toxic >= 5").orderBy(lift.desc(), "word").limit(size).collect() if r["toxic"] > 0.5 * r["all"]]
+    lift = F.col("toxic") / (F.col("all") + 2.0)
+    return [r["word"] for r in counts.where("toxic >= 4").orderBy(lift.desc(), "word").limit(size).collect() if r["toxic"] > 0.5 * r["all"]]
 
 
 def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
     mined = _mine(sample, mined_words)
-    lists = [v.split() for v in LEXICONS.values()] + [mined[i::4] for i in range(4) if mined[i::4]]
+    lists = [v.split() for v in LEXICONS.values()] + [mined[i::8] for i in range(8) if mined[i::8]]
     voters = [F.arrays_overlap("words", F.array(*[F.lit(w) for w in v])) for v in lists]
     voters += [F.col("text").rlike(p) if p[-1] != "s" else F.lower("text").rlike(p) for p in PATTERNS.values()]
     voted = sample.withColumn("votes", F.array(*[v.cast("int") for v in voters]))
@@ -164,7 +164,7 @@ def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
     training = counted.transform(soft).select("_counts", each.alias("e")).select("_counts", "e.*").where("weight > 0.001").persist()
     regression = LogisticRegression(
         featuresCol="_counts", labelCol="target", weightCol="weight", probabilityCol="_chance", rawPredictionCol="_raw",
-        predictionCol="_class", regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=60,
+        predictionCol="_class", regParam=0.0002, elasticNetParam=1.0, standardization=False, maxIter=60,
     )
     model = regression.fit(training)
     training.unpersist()
