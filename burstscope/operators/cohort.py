@@ -85,8 +85,7 @@ def select_cohort(counts: DataFrame, watchlist: DataFrame, entity: str = "game",
         F.coalesce("in_top", F.lit(False)).alias("in_top"),
         F.coalesce("on_watchlist", F.lit(False)).alias("on_watchlist"),
     )
-    # names is bounded by top_n + |watchlist|, so it is safe to broadcast.
-    return F.broadcast(names).join(
+    return names.join(
         counts.where(F.col(entity).isNotNull()).select(entity, count_col), entity, "left"
     ).select(entity, "in_top", "on_watchlist", count_col)
 
@@ -95,12 +94,12 @@ def extract_cohort(reviews: DataFrame, cohort: DataFrame, entity: str = "game",
                    language: str = "english") -> DataFrame:
     """All columns of the rows of one language whose entity is in the cohort.
 
-    A semi join against the cohort names, which are bounded by the cohort size and
-    broadcast, so the large side is filtered where it is scanned. Null never matches.
+    A semi join against the cohort names: Spark broadcasts them if their size allows, so the
+    large side is filtered where it is scanned. Null never matches.
     """
     names = cohort.select(entity).distinct()
     rows = reviews.where(F.col(language_col) == language)
-    return rows.join(F.broadcast(names), entity, "left_semi").select(*rows.columns)
+    return rows.join(names, entity, "left_semi").select(*rows.columns)
 
 
 def missing_entities(watchlist: DataFrame, counts: DataFrame, entity: str = "game") -> DataFrame:

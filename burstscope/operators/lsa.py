@@ -119,8 +119,10 @@ def _gram(rows: DataFrame, n_terms: int) -> np.ndarray:
 
 def _finish(vals: np.ndarray, vecs: np.ndarray, k: int) -> LsaModel:
     top = min(k, len(vals))
+    # Eigenvalues below the rounding error of the largest belong to no component.
+    noise = len(vecs) * np.finfo(float).eps * max(vals[0], 0.0) if len(vals) else 0.0
+    keep = vals[:top] > noise
     sv = np.sqrt(np.clip(vals[:top], 0.0, None))
-    keep = sv > (sv[0] * 1e-9 if len(sv) and sv[0] > 0 else 0.0)
     sv, v = sv[keep], vecs[:, :top][:, keep].copy()
     for j in range(v.shape[1]):
         if v[np.argmax(np.abs(v[:, j])), j] < 0:
@@ -171,6 +173,14 @@ def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None
     return _finish(vals, vecs, min(k, width))
 
 
+def with_empty_rows(ids: DataFrame, rows: DataFrame, id_col: str) -> DataFrame:
+    """``ids`` with their sparse rows; an id without terms gets an empty row, which counts in means and variances."""
+    right = rows.select(F.col(id_col).alias("_id"), "idx", "val")
+    return ids.join(right, F.col(id_col).eqNullSafe(F.col("_id")), "left").select(
+        id_col, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
+        F.coalesce("val", F.array().cast("array<double>")).alias("val"))
+
+
 def project(rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None, output: str = "lsa") -> DataFrame:
     """X V for each row, as ``array<double>`` of the first k components (rows with no terms give zeros)."""
     spark = rows.sparkSession

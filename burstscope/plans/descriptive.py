@@ -142,7 +142,7 @@ def approx_duplicate_audit(spark: SparkSession, root: str, rsd: float = 0.008) -
 def monthly_focus_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly volume and negative count of each focus game."""
     s = ReviewStudy(spark, root)
-    rows = s.clean_base([ENTITY, "created_at", VOTE]).join(F.broadcast(s.focus_games), ENTITY, "left_semi")
+    rows = s.clean_base([ENTITY, "created_at", VOTE]).join(s.focus_games, ENTITY, "left_semi")
     return profile.period_series(rows, [F.col(ENTITY), utc_month("created_at").alias("month")], F.col(VOTE) == 0).orderBy(
         ENTITY, F.asc_nulls_last("month")
     )

@@ -75,7 +75,7 @@ class TextStudy:
 
     @cached_property
     def corpus_lsa(self) -> tuple[lsa.LsaModel, DataFrame]:
-        rows = lsa.sparse_rows(self.corpus_tfidf, ID).persist()
+        rows = lsa.with_empty_rows(self.corpus_tokens.select(ID), lsa.sparse_rows(self.corpus_tfidf, ID), ID).persist()
         n_terms = self.corpus_vocab.count()
         return lsa.fit_lsa(rows, n_terms, self.lsa_k, seed=self.seed), rows
 
@@ -154,20 +154,14 @@ class TextStudy:
 
     @cached_property
     def train_lsa(self) -> tuple[lsa.LsaModel, DataFrame]:
-        rows = lsa.sparse_rows(self.train_long, KEY)
-        ids = self.train.select(KEY, ID, "label")
-        rows = ids.join(rows, KEY, "left").select(
-            KEY, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-            F.coalesce("val", F.array().cast("array<double>")).alias("val")).persist()
+        rows = lsa.with_empty_rows(self.train.select(KEY), lsa.sparse_rows(self.train_long, KEY), KEY).persist()
         model = lsa.fit_lsa(rows, len(self.tfidf_model.terms), self.lsa_k, seed=self.seed)
         return model, rows
 
     def lsa_features(self, df: DataFrame, long: DataFrame | None = None) -> DataFrame:
         model, _ = self.train_lsa
         rows = lsa.sparse_rows(long if long is not None else self.long_features(df), KEY)
-        rows = df.select(KEY).join(rows, KEY, "left").select(
-            KEY, F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-            F.coalesce("val", F.array().cast("array<double>")).alias("val"))
+        rows = lsa.with_empty_rows(df.select(KEY), rows, KEY)
         proj = lsa.project(rows, model, KEY)
         return df.join(proj, KEY)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -48,11 +49,11 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int |
 def write_partitioned(df: DataFrame, path: str, by: str) -> str:
     """Write one folder per value of ``by``; rewriting replaces only the folders written.
 
-    Rows are first shuffled by the key so each folder is written by few tasks. A
-    null or empty key goes to Hive's default partition folder.
+    Rows are first dealt out by the key, so each folder is written by few tasks; a key with
+    very many rows is split among several. A null or empty key goes to Hive's default partition folder.
     """
     (
-        df.repartition(by)
+        df.hint("rebalance", F.col(by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

@@ -25,6 +25,7 @@ import unicodedata
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,12 +53,11 @@ _CHANGE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _CHANGE_FIE
 
 
 def source_stream(spark: SparkSession, root: str, name: str = "reviews", files_per_batch: int = 1) -> DataFrame:
-    """Review records arriving as Parquet files named ``<name>*.parquet`` in ``root``."""
+    """Review records arriving in ``root`` as Parquet files or folders of them, named ``<name>*.parquet``."""
     return (
         spark.readStream.schema(REVIEW_SCHEMA)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
+        .parquet(join_path(root, f"{name}*.parquet"))
     )
 
 
@@ -192,7 +192,9 @@ def current_deltas(spark: SparkSession, paths: "StreamPaths", upto: int | None =
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -205,7 +207,7 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
     """Start the per-id stream; see the module notes for what each micro-batch writes."""
     spark = stream.sparkSession
     ship_package(spark)
-    rows = stream.where(F.col("language") == "english").join(F.broadcast(cohort_names.select("game")), "game", "left_semi")
+    rows = stream.where(F.col("language") == "english").join(cohort_names.select("game"), "game", "left_semi")
     packed = rows.select("recommendationid", F.to_json(F.struct(*REVIEW_COLUMNS)).alias("row"))
     changes = packed.groupBy("recommendationid").applyInPandasWithState(
         _keep_earliest, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -225,13 +227,17 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
             _merged_upserts(spark, paths, batch_id).write.mode("overwrite").parquet(join_path(paths.clean_snapshots, tag))
         touched = [r["game"] for r in deltas.select("game").distinct().collect()]
         if touched:
-            all_deltas = current_deltas(spark, paths, batch_id)
             games = spark.createDataFrame([(g,) for g in touched], "game string")
-            daily = daily_from_deltas(all_deltas.join(F.broadcast(games), "game", "left_semi"))
-            labeled = episodes.label_days(episodes.score_days(daily, "game"), z_min, gap_min)
-            now = labeled.where(F.col("label") == 1).select("game", "day", "n", "z", "neg_gap")
-            before = _read_parquet(spark, paths.alerts, _ALERT_SCHEMA).where(F.col("batch") < batch_id)
-            fresh = now.join(before.select("game", "day"), ["game", "day"], "left_anti")
+
+            def episode_days(upto: int) -> DataFrame:
+                changes = current_deltas(spark, paths, upto).join(games, "game", "left_semi")
+                labeled = episodes.label_days(episodes.score_days(daily_from_deltas(changes), "game"), z_min, gap_min)
+                return labeled.where(F.col("label") == 1).select("game", "day", "n", "z", "neg_gap")
+
+            # A day raises an alert whenever its label was not 1 before this batch and is now.
+            before = episode_days(batch_id - 1).select(F.col("game").alias("old_game"), F.col("day").alias("old_day"))
+            same = F.col("game").eqNullSafe(F.col("old_game")) & F.col("day").eqNullSafe(F.col("old_day"))
+            fresh = episode_days(batch_id).join(before, same, "left_anti")
             fresh.write.mode("overwrite").parquet(join_path(paths.alerts, tag))
         batch.unpersist()
 
