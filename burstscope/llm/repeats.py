@@ -98,7 +98,7 @@ def _spans_of(repeated: np.ndarray, length: int) -> list[dict[str, int]]:
 def _sort_shard(frame: pd.DataFrame, length: int) -> list[list[dict[str, int]]]:
     text = _SEPARATOR.join(frame.piece)
     order = suffix_array(text, 256)
-    shared = common_prefixes(text, order) >= length
+    shared = common_prefixes(text, order, length) >= length
     # A string repeats if it shares its bytes with the one sorted before or after it.
     repeated = shared.copy()
     order = np.array(order)

@@ -87,30 +87,26 @@ def suffix_array(text: Sequence[int], symbols: int) -> list[int]:
     return induce(ranked)
 
 
-def common_prefixes(text: bytes, order: list[int]) -> np.ndarray:
-    """For each position, the length its suffix shares with the one sorted before it.
+def common_prefixes(text: bytes, order: list[int], length: int) -> np.ndarray:
+    """For each position, how much its suffix shares with the one sorted before it, up to ``length`` at least.
 
-    In text order the length falls by at most one from a position to the next, so all
-    comparisons together are linear.
+    The lengths stand in text order. They are built from the largest power of two down:
+    each step adds a block if both suffixes go on with the same one, judged by a 64-bit hash.
     """
     n = len(text)
-    before = np.full(n, -1)
+    before = np.full(n, n)
     before[order[1:]] = order[:-1]
-    lengths = [0] * n
-    shared = 0
-    for at, other in enumerate(before.tolist()):
-        if other < 0:
-            shared = 0
-            continue
-        while True:
-            a, b = text[at + shared : at + shared + 32], text[other + shared : other + shared + 32]
-            if a != b or len(a) < 32:
-                break
-            shared += 32
-        size = min(len(a), len(b))
-        differ = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
-        shared += size - (differ.bit_length() + 7) // 8
-        lengths[at] = shared
-        if shared:
-            shared -= 1
-    return np.array(lengths)
+    at = np.arange(n)
+    blocks = [np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)]
+    power = 0x9E3779B97F4A7C15
+    for step in range(length.bit_length() - 1):
+        last = blocks[-1]
+        blocks.append(last[: -(1 << step)] * np.uint64(power) + last[1 << step :] if len(last) > 1 << step else last[:0])
+        power = power * power % 2**64
+    shared = np.zeros(n, np.int64)
+    for step in reversed(range(len(blocks))):
+        block = blocks[step]
+        fits = np.flatnonzero(np.maximum(at, before) + shared < len(block))
+        same = fits[block[at[fits] + shared[fits]] == block[before[fits] + shared[fits]]]
+        shared[same] += 1 << step
+    return shared
