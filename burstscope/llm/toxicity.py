@@ -32,8 +32,8 @@ LEXICONS = {
     "threat": "kill die hurt destroy punish umbringen crever matar",
 }
 PATTERNS = {
-    "told to leave": r"\b(?:shut up|get lost|go away|drop dead)\b",
-    "called a name": r"\byou(?:'re| are)? (?:an? |all |such )*(?:idiot|moron|loser|clown|scum|trash|stupid|pathetic|worthless)",
+    "told to leave": r"(?i)\b(?:shut up|get lost|go away|drop dead)\b",
+    "called a name": r"(?i)\byou(?:'re| are)? (?:an? |all |such )*(?:idiot|moron|loser|clown|scum|trash|stupid|pathetic|worthless)",
     "shouting": r"(?:[A-Z]{4,}[ !]+){4}",
     "exclaiming": r"!{3,}",
 }
@@ -138,7 +138,7 @@ def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
     mined = _mine(sample, mined_words)
     lists = [v.split() for v in LEXICONS.values()] + [mined[i::8] for i in range(8) if mined[i::8]]
     voters = [F.arrays_overlap("words", F.array(*[F.lit(w) for w in v])) for v in lists]
-    voters += [F.col("text").rlike(p) if p[-1] != "s" else F.lower("text").rlike(p) for p in PATTERNS.values()]
+    voters += [F.col("text").rlike(p) for p in PATTERNS.values()]
     voted = sample.withColumn("votes", F.array(*[v.cast("int") for v in voters]))
     groups = voted.groupBy("votes", "label").count().collect()  # no more than the sample
     if not groups:

@@ -48,7 +48,7 @@ def _left(texts: list[bytes], length: int) -> list[bytes]:
 def test_repeated_strings_are_removed(spark, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON_BYTES", common)
     rng = random.Random(3)
-    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     p = noise(260)
     texts = ["a" * 5000, None, "", p, "x" * 30 + p[:230], p[40:] + "yy" + p, p, "ab" * 101, "ba" * 150, "q" * 199, "q" * 199, (noise(70) + "\n") * 1]
     line = noise(60)
