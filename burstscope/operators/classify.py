@@ -50,7 +50,7 @@ def linear_scores(long: DataFrame, coefficients: DataFrame, ids: DataFrame, id_c
 
 def dense_scores(df: DataFrame, vec: str, fit: LogisticFit) -> DataFrame:
     """Probability and class from a dense array column and fitted coefficients."""
-    basis = F.array(*[F.lit(float(c)) for c in fit.coefficients])
+    basis = F.array(*[F.lit(float(c)) for c in fit.coefficients]).cast("array<double>")
     dot = F.aggregate(F.zip_with(F.col(vec), basis, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
     return df.select("*", *_scored(dot + F.lit(fit.intercept)))
 

@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from burstscope.functions.stats import zscore
 from burstscope.functions.text import is_blank
 from burstscope.functions.time import epoch_to_timestamp
-from burstscope.operators.common import global_stats, nulls_last_key
+from burstscope.operators.common import global_stats
 
 
-def dedup_earliest(df: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
+def dedup_earliest(df: DataFrame, id_col: str, order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per id (null ids form one group): the first row by ``order``, nulls last.
 
     Written as a grouped minimum over a struct whose leading fields are the sort
     keys, so partial aggregation collapses repeats inside each input partition
     before the shuffle. A hot id, or all null ids, never lands whole in one task.
-    Rows tied on every key are identical in them; the smallest whole row is kept.
+    Only ``columns`` (default: all) and the keys are shuffled, each once. Rows tied on
+    every key are identical in them; the one with the smallest other columns is kept.
     """
-    cols = df.columns
-    packed = F.struct(*nulls_last_key(*order), *[F.col(c) for c in cols])
-    return df.groupBy(id_col).agg(F.min(packed).alias("_r")).select(*[F.col("_r")[c].alias(c) for c in cols])
+    cols = df.columns if columns is None else columns
+    keys = [part for c in order for part in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c))]
+    packed = F.struct(*keys, *[F.col(c) for c in cols if c not in (id_col, *order)])
+    first = df.groupBy(id_col).agg(F.min(packed).alias("_r"))
+    return first.select(*[F.col(c) if c == id_col else F.col("_r")[c].alias(c) for c in cols])
 
 
 def drop_blank_text(df: DataFrame, text: str) -> DataFrame:

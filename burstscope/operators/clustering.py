@@ -1,6 +1,6 @@
 """K-means on dense row vectors, silhouettes, cluster profiles and a 2-D projection.
 
-* K-means runs Lloyd's algorithm from several seeded k-means++ starts side by side,
+* K-means runs Lloyd's algorithm from several seeded k-means|| starts side by side,
   one pass over the rows per iteration for all starts, and keeps the start with the
   lowest within-cluster sum of squares. Clusters are numbered 0.. by descending
   size (ties by the fitted index).
@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 from burstscope.config import ship_package
 from burstscope.operators.sampling import sample_exact
 
-_BLOCK = 2048
+_BLOCK = 256  # rows whose distances to the whole sample a task holds at once
 
 
-def _kmeans_pp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a local sample."""
-    centers = [x[rng.integers(len(x))]]
+def _kmeans_pp(x: np.ndarray, weight: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a few weighted candidates."""
+    centers = [x[rng.choice(len(x), p=weight / weight.sum())]]
     d2 = np.sum((x - centers[0]) ** 2, axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        pick = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=d2 / total)
+        chance = d2 * weight
+        total = chance.sum()
+        pick = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=chance / total)
         centers.append(x[pick])
         d2 = np.minimum(d2, np.sum((x - x[pick]) ** 2, axis=1))
     return np.stack(centers)
@@ -88,6 +89,47 @@ def _lloyd_pass(df: DataFrame, vec: str, configs: list[np.ndarray]):
     return out
 
 
+def _draw(df: DataFrame, id_col: str, vec: str, configs: list[np.ndarray], chances: list[float], salts: np.ndarray):
+    """For every configuration, rows drawn with a chance in proportion to their squared distance from its centres."""
+    bc = df.sparkSession.sparkContext.broadcast((configs, chances, salts))
+
+    def part(it):
+        for pdf in it:
+            if not len(pdf):
+                continue
+            x, key = _stack(pdf[vec]), pdf["key"].to_numpy(np.int64).view(np.uint64)
+            for i, (c, chance, salt) in enumerate(zip(*bc.value)):
+                mixed = (key ^ salt) * np.uint64(0x9E3779B97F4A7C15)
+                mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+                uniform = (mixed ^ (mixed >> np.uint64(32))) / 2.0**64
+                drawn = x[uniform < chance * _nearest(x, c)[1]]
+                if len(drawn):
+                    yield pd.DataFrame({"i": np.full(len(drawn), i, np.int32), "v": list(drawn)})
+
+    rows = df.select(vec, F.xxhash64(id_col).alias("key")).mapInPandas(part, "i int, v array<double>").toPandas()
+    bc.unpersist()
+    return {i: _stack(group) for i, group in rows.groupby("i")["v"]}
+
+
+def _starts(df: DataFrame, id_col: str, vec: str, dim: int, plan: list[tuple[int, int]], seed: int, rounds: int = 4) -> list[np.ndarray]:
+    """First centres for each (k, start) by k-means|| (Bahmani et al., 2012), drawn from all rows.
+
+    Candidates begin with the mean of all rows. Each round adds about 2k rows, the likelier the
+    farther they lie from the candidates so far. Weighted by the rows nearest to them, the
+    candidates are then reduced to k by k-means++.
+    """
+    sums, counts, _ = _lloyd_pass(df, vec, [np.zeros((1, dim))])[0]
+    candidates = [sums / counts[0]] * len(plan)
+    for turn in range(rounds):
+        costs = [cost for _, _, cost in _lloyd_pass(df, vec, candidates)]
+        chances = [2 * k / cost if cost > 0 else 0.0 for (k, _), cost in zip(plan, costs)]
+        salts = np.array([np.random.SeedSequence([seed, k, st, turn]).generate_state(1, np.uint64)[0] for k, st in plan])
+        drawn = _draw(df, id_col, vec, candidates, chances, salts)
+        candidates = [np.unique(np.vstack([c, drawn[i]]), axis=0) if i in drawn else c for i, c in enumerate(candidates)]
+    nearest = [counts for _, counts, _ in _lloyd_pass(df, vec, candidates)]
+    return [_kmeans_pp(c, n, k, np.random.default_rng([seed, k, st])) for c, n, (k, st) in zip(candidates, nearest, plan)]
+
+
 @dataclass
 class KMeansFit:
     """Centres numbered by descending cluster size, the sizes and the within-cluster sum of squares."""
@@ -98,21 +140,23 @@ class KMeansFit:
 
 
 def fit_kmeans(df: DataFrame, id_col: str, vec: str, ks: Sequence[int], seed: int = 42, n_init: int = 10,
-               max_iter: int = 300, init_sample: int = 10_000) -> dict[int, KMeansFit]:
-    """Lloyd's k-means for every k in ``ks`` from ``n_init`` k-means++ starts each, all side by side.
+               max_iter: int = 1000) -> dict[int, KMeansFit]:
+    """Lloyd's k-means for every k in ``ks`` from ``n_init`` seeded starts each, all side by side.
 
     Every iteration is one pass over the rows that assigns each row under every
     (k, start) and sums the rows per cluster; a start stops once its centres are the
     means of the rows nearest to them. Each start is seeded from (seed, k, start), so
     a k gives the same result whatever other ks are fitted with it. Per k, the kept
-    start has the lowest cost among those without an empty cluster. ``df`` should be
-    cached: it is read once per iteration.
+    start has the lowest cost among those that converged without an empty cluster; an
+    error is raised if none converged in ``max_iter`` iterations. A table without rows has
+    k empty clusters. ``df`` should be cached: it is read once per iteration.
     """
     ship_package(df.sparkSession)
-    seeds = sample_exact(df.select(id_col, vec), id_col, init_sample, seed, "kmeans-init").toPandas()
-    x0 = _stack(seeds[vec])
+    row = df.select(F.size(vec)).first()
+    if row is None:
+        return {k: KMeansFit(np.zeros((k, 0)), np.zeros(k), 0.0) for k in ks}
     plan = [(k, st) for k in ks for st in range(n_init)]
-    centers = [_kmeans_pp(x0, k, np.random.default_rng([seed, k, st])) for k, st in plan]
+    centers = _starts(df, id_col, vec, row[0], plan, seed)
     stats = _lloyd_pass(df, vec, centers)
     live = [True] * len(plan)
     for _ in range(max_iter):
@@ -127,7 +171,9 @@ def fit_kmeans(df: DataFrame, id_col: str, vec: str, ks: Sequence[int], seed: in
             break
     fits: dict[int, KMeansFit] = {}
     for k in ks:
-        idx = [i for i, (kk, _) in enumerate(plan) if kk == k]
+        idx = [i for i, (kk, _) in enumerate(plan) if kk == k and not live[i]]
+        if not idx:
+            raise RuntimeError(f"no start of k-means with k = {k} has converged after {max_iter} iterations")
         full = [i for i in idx if np.all(stats[i][1] > 0)]
         best = min(full or idx, key=lambda i: stats[i][2])
         sizes = stats[best][1]
@@ -157,10 +203,10 @@ def nearest_labels(x: np.ndarray, fit: KMeansFit) -> np.ndarray:
     return _nearest(x, fit.centers)[0]
 
 
-def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300,
-           init_sample: int = 10_000) -> tuple[DataFrame, float]:
+def kmeans(df: DataFrame, id_col: str, vec: str, k: int, seed: int = 42, n_init: int = 10,
+           max_iter: int = 1000) -> tuple[DataFrame, float]:
     """Cluster rows: ``(id, cluster)`` numbered by descending size, and the kept cost."""
-    fit = fit_kmeans(df, id_col, vec, [k], seed, n_init, max_iter, init_sample)[k]
+    fit = fit_kmeans(df, id_col, vec, [k], seed, n_init, max_iter)[k]
     return assign_clusters(df, id_col, vec, fit), fit.cost
 
 
@@ -245,7 +291,9 @@ def top_terms(long: DataFrame, clusters: DataFrame, id_col: str, n: int = 12, se
 
 
 def gram_matrix(df: DataFrame, vec: str, dim: int) -> np.ndarray:
-    """X^T X of a column of dense vectors, summed by tasks (a dim x dim result)."""
+    """X^T X of a column of dense vectors, summed by tasks (one dim x dim result)."""
+    if dim == 0:
+        return np.zeros((0, 0))
     ship_package(df.sparkSession)
 
     def part(it):
@@ -256,11 +304,9 @@ def gram_matrix(df: DataFrame, vec: str, dim: int) -> np.ndarray:
                 g += x.T @ x
         yield pd.DataFrame({"g": [g.ravel()]})
 
-    rows = df.select(vec).mapInPandas(part, "g array<double>").collect()
-    total = np.zeros(dim * dim)
-    for r in rows:
-        total += np.asarray(r["g"])
-    return total.reshape(dim, dim)
+    parts = df.select(vec).mapInPandas(part, "g array<double>")
+    total = parts.groupBy().agg(Summarizer.sum(array_to_vector("g")).alias("g")).where("g is not null").first()
+    return total["g"].toArray().reshape(dim, dim) if total else np.zeros((dim, dim))
 
 
 def project_2d(df: DataFrame, id_col: str, vec: str, dim: int) -> DataFrame:

@@ -27,12 +27,3 @@ def global_stats(df: DataFrame, *aggs) -> Column:
     DataFrame, without joining the statistics to every row.
     """
     return df.select(F.struct(*aggs).alias("s")).scalar()
-
-
-def nulls_last_key(*cols: str) -> list:
-    """Sort-key fields that order each column ascending with nulls last."""
-    out = []
-    for c in cols:
-        out.append(F.col(c).isNull().alias(f"_null_{c}"))
-        out.append(F.col(c).alias(f"_key_{c}"))
-    return out

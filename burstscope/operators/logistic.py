@@ -1,16 +1,8 @@
 """Class-weighted L2 logistic regression with an unpenalized intercept.
 
-The objective is ``1/2 |beta|^2 + C sum_i w_i log(1 + exp(-y_i (beta . x_i + b)))``.
-
-* Up to ``NEWTON_MAX_FEATURES`` features: Newton's method. Each pass is one Spark job
-  in which every task forms its rows' gradient and Hessian (features + intercept)
-  with numpy; a grouped vector sum adds the pieces row by row, so the driver only
-  receives the (p + 1) x (p + 2) result. A step that does not lower the objective
-  is halved. Convergence is quadratic: about ten passes reach machine precision.
-* Wider problems: Spark ML's L-BFGS with ``regParam = 1 / (C sum w)``, no elastic
-  net and no standardization, whose minimizer is the same.
-
-Both return a ``LogisticFit`` (coefficients and intercept).
+The objective is ``1/2 |beta|^2 + C sum_i w_i log(1 + exp(-y_i (beta . x_i + b)))``. Spark ML's
+L-BFGS minimizes it for any number of features: ``regParam = 1 / (C sum w)``, no elastic net and
+no standardization.
 """
 
 from __future__ import annotations
@@ -18,17 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burstscope.config import ship_package
-
-NEWTON_MAX_FEATURES = 1024
-
 
 @dataclass
 class LogisticFit:
@@ -39,102 +26,22 @@ class LogisticFit:
         return x @ self.coefficients + self.intercept
 
 
-def _softplus(z: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0.0, z)
-
-
-def _newton_pass(df: DataFrame, features: str, label: str, weight: str, beta: np.ndarray, b: float):
-    """Sum over rows of the weighted loss, its gradient and its Hessian at (beta, b)."""
-    spark = df.sparkSession
-    p = len(beta)
-    bc = spark.sparkContext.broadcast((beta, b))
-
-    def part(it):
-        coef, icpt = bc.value
-        h = np.zeros((p + 1, p + 2))
-        loss, total_w = 0.0, 0.0
-        for pdf in it:
-            if not len(pdf):
-                continue
-            x = np.stack(pdf["x"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
-            y = np.where(pdf["y"].to_numpy() == 1, 1.0, -1.0)
-            w = pdf["w"].to_numpy(dtype=np.float64)
-            m = x @ coef + icpt
-            loss += float(np.sum(w * _softplus(-y * m)))
-            total_w += float(np.sum(w))
-            prob = 1.0 / (1.0 + np.exp(-m))
-            resid = w * (prob - (y > 0))
-            curv = w * prob * (1.0 - prob)
-            xt = np.hstack([x, np.ones((len(x), 1))])
-            h[:, : p + 1] += (xt * curv[:, None]).T @ xt
-            h[:, p + 1] += xt.T @ resid
-        extra = np.zeros(p + 2)
-        extra[0], extra[1] = loss, total_w
-        yield pd.DataFrame({"j": np.arange(-1, p + 1, dtype=np.int32), "h": [extra, *h]})
-
-    data = df.select(dense_array(df, features).alias("x"), F.col(label).alias("y"), F.col(weight).alias("w"))
-    pieces = data.mapInPandas(part, "j int, h array<double>")
-    summed = pieces.groupBy("j").agg(vector_to_array(Summarizer.sum(array_to_vector("h"))).alias("h")).collect()
-    bc.unpersist()
-    mat = np.zeros((p + 1, p + 2))
-    loss = total_w = 0.0
-    for r in summed:
-        if r["j"] < 0:
-            loss, total_w = r["h"][0], r["h"][1]
-        else:
-            mat[r["j"]] = r["h"]
-    return loss, total_w, mat[:, p + 1], mat[:, : p + 1]
+def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: str = "weight", C: float = 1.0,
+        max_iter: int = 2000, tol: float = 1e-10) -> LogisticFit:
+    """Fit a table with a vector (or dense array) feature column of width ``dim``.
 
-
-def dense_array(df: DataFrame, features: str) -> Column:
-    """A dense ``array<double>`` of a vector or array column."""
+    Without rows every coefficient is 0. A fit that has not converged after ``max_iter``
+    iterations raises an error.
+    """
+    total = df.select(F.sum(weight)).first()[0]
+    if not total:
+        return LogisticFit(np.zeros(dim), 0.0)
     if isinstance(df.schema[features].dataType, T.ArrayType):
-        return F.col(features).cast("array<double>")
-    return vector_to_array(F.col(features))
-
-
-def fit_newton(df: DataFrame, features: str, dim: int, label: str = "label", weight: str = "weight", C: float = 1.0,
-               max_passes: int = 50, gtol: float = 1e-10) -> LogisticFit:
-    """Newton's method on a table with a vector (or dense array) feature column of width ``dim``."""
-    ship_package(df.sparkSession)
-    beta, b = np.zeros(dim), 0.0
-    reg = np.ones(dim + 1)
-    reg[-1] = 0.0
-    loss, total_w, grad, hess = _newton_pass(df, features, label, weight, beta, b)
-    current = C * loss
-    for _ in range(max_passes):
-        g = C * grad + reg * np.concatenate([beta, [0.0]])
-        if np.max(np.abs(g)) <= gtol * (1.0 + total_w):
-            break
-        hmat = C * hess + np.diag(reg)
-        step = np.linalg.solve(hmat + 1e-12 * np.eye(dim + 1), g)
-        t = 1.0
-        while True:
-            nb, ni = beta - t * step[:dim], b - t * step[dim]
-            loss_n, _, grad_n, hess_n = _newton_pass(df, features, label, weight, nb, ni)
-            value = 0.5 * float(nb @ nb) + C * loss_n
-            if value <= current + 1e-12 * abs(current) or t < 1e-6:
-                break
-            t /= 2.0
-        beta, b, loss, grad, hess, current = nb, ni, loss_n, grad_n, hess_n, value
-    return LogisticFit(beta, float(b))
-
-
-def fit_lbfgs(df: DataFrame, features: str, label: str = "label", weight: str = "weight", C: float = 1.0,
-              max_iter: int = 1000, tol: float = 1e-10) -> LogisticFit:
-    """Spark ML's L-BFGS on a vector feature column (see module notes)."""
-    from pyspark.ml.classification import LogisticRegression
-
-    total_w = df.select(F.sum(weight)).first()[0] or 1.0
+        df = df.withColumn(features, array_to_vector(features))
     model = LogisticRegression(
-        featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total_w), elasticNetParam=0.0,
+        featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
     ).fit(df)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic regression has not converged after {max_iter} iterations")
     return LogisticFit(model.coefficients.toArray(), float(model.intercept))
-
-
-def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: str = "weight", C: float = 1.0) -> LogisticFit:
-    """Newton's method for narrow feature spaces, L-BFGS for wide ones."""
-    if dim <= NEWTON_MAX_FEATURES:
-        return fit_newton(df, features, dim, label, weight, C)
-    return fit_lbfgs(df, features, label, weight, C)

@@ -1,8 +1,7 @@
 """Latent semantic analysis: truncated SVD of a sparse TF-IDF matrix, uncentred.
 
-For a narrow vocabulary, one pass forms X^T X exactly and its eigenvectors are the
-right singular vectors. Otherwise they come from randomized subspace iteration
-(Halko, Martinsson and Tropp, 2011). Each pass multiplies the current basis Q (terms x l)
+The right singular vectors come from randomized subspace iteration (Halko,
+Martinsson and Tropp, 2011). Each pass multiplies the current basis Q (terms x l)
 by X^T X: every task forms X_p^T (X_p Q) for its rows with numpy, emits one row per
 term it touched, and a grouped vector sum adds the pieces. Only the basis (terms x l)
 and an l x l matrix reach the driver. Passes repeat until the leading Ritz values
@@ -96,27 +95,6 @@ class LsaModel:
         return len(self.singular_values)
 
 
-def _gram(rows: DataFrame, n_terms: int) -> np.ndarray:
-    """X^T X in one pass: each task sums its rows' outer products; rows of the result are summed per term."""
-
-    def block(it):
-        g = np.zeros((n_terms, n_terms))
-        for pdf in it:
-            for part, idx, val, row, _ in _chunks(pdf, n_terms):
-                if len(idx) == 0:
-                    continue
-                dense = np.zeros((len(part), n_terms))
-                np.add.at(dense, (row, idx), val)
-                g += dense.T @ dense
-        touched = np.nonzero(np.any(g != 0.0, axis=1))[0]
-        if len(touched):
-            yield pd.DataFrame({"t": touched.astype(np.int32), "z": list(g[touched])})
-
-    part = rows.select("idx", "val").mapInPandas(block, "t int, z array<double>")
-    summed = part.groupBy("t").agg(vector_to_array(Summarizer.sum(array_to_vector("z"))).alias("z"))
-    return _collect_matrix(summed, n_terms, n_terms)
-
-
 def _finish(vals: np.ndarray, vecs: np.ndarray, k: int) -> LsaModel:
     top = min(k, len(vals))
     # Eigenvalues below the rounding error of the largest belong to no component.
@@ -130,24 +108,15 @@ def _finish(vals: np.ndarray, vecs: np.ndarray, k: int) -> LsaModel:
     return LsaModel(sv, v)
 
 
-# Up to this many terms, X^T X is formed exactly in one pass instead of iterating.
-EXACT_MAX_TERMS = 2048
-
-
-def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None = None, max_passes: int = 60,
+def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None = None, max_passes: int = 300,
             tol: float = 1e-10, seed: int = 42) -> LsaModel:
     """Truncated SVD of the matrix held in ``rows`` (cache it: it is read once per pass).
 
-    A narrow vocabulary (at most ``EXACT_MAX_TERMS`` terms) takes one pass that forms
-    X^T X exactly; a wider one uses randomized subspace iteration.
+    Passes end when the leading Ritz values change by at most ``tol`` of the largest;
+    an error is raised if they still do after ``max_passes``.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    if n_terms <= EXACT_MAX_TERMS:
-        g = _gram(rows, n_terms)
-        evals, evecs = np.linalg.eigh((g + g.T) / 2.0)
-        order = np.argsort(evals)[::-1]
-        return _finish(evals[order], evecs[:, order], k)
     n_rows = rows.count()
     width = min(n_terms, n_rows, k + (oversample if oversample is not None else max(k, 10)))
     if width <= 0:
@@ -170,6 +139,8 @@ def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None
             break
         prev = lead
         q, _ = np.linalg.qr(z)
+    else:
+        raise RuntimeError(f"the singular values have not converged after {max_passes} passes")
     return _finish(vals, vecs, min(k, width))
 
 

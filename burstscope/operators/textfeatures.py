@@ -75,7 +75,11 @@ class TfidfModel:
     n_docs: int
 
     def vectorizer(self, text: str = "text", output: str = "features") -> PipelineModel:
-        """A saveable Spark ML pipeline: text -> tokens -> counts -> tf-idf -> L2 normalized."""
+        """A saveable Spark ML pipeline: text -> tokens -> counts -> tf-idf -> L2 normalized.
+
+        Spark ML needs one term at least, so an empty vocabulary holds the empty string, which is no token.
+        """
+        terms, idf = (self.terms, self.idf) if self.terms else ([""], [1.0])
         stop = ", ".join("'" + w + "'" for w in sorted(set(ENGLISH_STOP_WORDS)))
         pattern = TOKEN_PATTERN.replace("\\", "\\\\")
         tokens_sql = (
@@ -84,8 +88,8 @@ class TfidfModel:
         )
         stages = [
             SQLTransformer(statement=tokens_sql),
-            CountVectorizerModel.from_vocabulary(self.terms, inputCol="_tokens", outputCol="_tf"),
-            ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol="_tfidf"),
+            CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf"),
+            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf"),
             Normalizer(p=2.0, inputCol="_tfidf", outputCol=output),
         ]
         return PipelineModel(stages=stages)

@@ -82,14 +82,14 @@ def dedup_earliest_reviews(spark: SparkSession, root: str) -> DataFrame:
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, repeated ids, blank and null texts before cleaning; rows kept and removed."""
     s = ReviewStudy(spark, root)
-    return cleaning.quality_audit(s.cohort_rows, s.kept_rows, ID, TEXT)
+    return cleaning.quality_audit(s.cohort_rows, s.kept_rows([ID]), ID, TEXT)
 
 
 def clean_column_moments(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample standard deviation of the five metrics that cleaning standardizes."""
     s = ReviewStudy(spark, root)
     cols = list(STANDARDIZED)
-    return cleaning.column_moments(s.kept_rows, cols)
+    return cleaning.column_moments(s.kept_rows(cols), cols)
 
 
 def clean_reviews_table(spark: SparkSession, root: str) -> DataFrame:

@@ -101,19 +101,24 @@ class ReviewStudy:
     def deduped(self) -> DataFrame:
         return cleaning.dedup_earliest(self.cohort_rows, ID, DEDUP_ORDER)
 
-    @cached_property
-    def kept_rows(self) -> DataFrame:
-        """Deduplicated, non-blank cohort rows with their raw columns.
+    def kept_rows(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Deduplicated, non-blank cohort rows with their raw columns, or the given ones of them.
 
-        Deduplication always carries whole rows, so that ties on the ordering keys
-        are broken the same way (by the remaining columns) for every later projection.
+        Deduplication carries no column that is not asked for, except the game and the vote:
+        they settle ties alike in all queries that count reviews by game and vote.
         """
-        return cleaning.drop_blank_text(self.deduped, TEXT)
+        if columns is None:
+            return cleaning.drop_blank_text(self.deduped, TEXT)
+        carried = [c for c in REVIEW_COLUMNS if c in (*columns, TEXT, ENTITY, VOTE)]
+        rows = cleaning.dedup_earliest(self.cohort_rows, ID, DEDUP_ORDER, carried)
+        return cleaning.drop_blank_text(rows, TEXT).select(*columns)
 
     def clean_base(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Clean reviews without the z-scores: timestamps converted, location dropped."""
-        base = cleaning.convert_epochs(self.kept_rows, EPOCH_RENAMES, drop=("steam_china_location",))
-        return base.select(*columns) if columns is not None else base
+        if columns is None:
+            return cleaning.convert_epochs(self.kept_rows(), EPOCH_RENAMES, drop=("steam_china_location",))
+        raw_names = {new: raw for raw, new in EPOCH_RENAMES.items()}
+        return cleaning.convert_epochs(self.kept_rows([raw_names.get(c, c) for c in columns]), EPOCH_RENAMES)
 
     @cached_property
     def clean(self) -> DataFrame:

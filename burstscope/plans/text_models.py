@@ -40,7 +40,7 @@ class TextStudy:
 
     def __init__(self, spark: SparkSession, root: str, *, vocab_size: int = 20_000, seed: int = 42,
                  test_fraction: float = 0.2, C: float = 1.0, lsa_k: int = 100, cluster_k: int = 50,
-                 n_clusters: int = 2, n_init: int = 10) -> None:
+                 n_clusters: int = 2, n_init: int = 10, model_path: str | None = None) -> None:
         self.spark = spark
         self.root = root
         self.study = ReviewStudy(spark, root)
@@ -52,6 +52,7 @@ class TextStudy:
         self.cluster_k = cluster_k
         self.n_clusters = n_clusters
         self.n_init = n_init
+        self.model_path = model_path
 
     # -- the clean-review corpus --------------------------------------------------
 
@@ -140,7 +141,7 @@ class TextStudy:
 
     @cached_property
     def logistic(self) -> LogisticFit:
-        return logistic.fit(self.train_vectors, "features", len(self.tfidf_model.terms), C=self.C)
+        return logistic.fit(self.train_vectors, "features", max(1, len(self.tfidf_model.terms)), C=self.C)
 
     @cached_property
     def coefficients(self) -> DataFrame:
@@ -224,7 +225,12 @@ class TextStudy:
 
     @cached_property
     def saved_models(self) -> str:
-        """Save the vectorizer (a Spark ML pipeline) and the logistic coefficients; return the folder."""
+        """The folder of the vectorizer (a Spark ML pipeline) and the logistic coefficients.
+
+        With ``model_path`` it is that folder, saved by an earlier run; otherwise the model is trained and saved now.
+        """
+        if self.model_path:
+            return self.model_path
         return save_text_model(new_run_dir(self.spark, "models"), self.vectorizer, self.coefficients)
 
     def load_models(self) -> tuple[PipelineModel, DataFrame]:
@@ -279,8 +285,8 @@ class TextStudy:
     # -- clustering of the balanced set -------------------------------------------------
 
     @cached_property
-    def cluster_features(self) -> tuple[DataFrame, DataFrame]:
-        """50 LSA components of every balanced row (TF-IDF fitted on the balanced rows) and the long form."""
+    def cluster_features(self) -> tuple[DataFrame, DataFrame, int]:
+        """Up to 50 LSA components of every balanced row (TF-IDF fitted on these rows), the long form and their number."""
         tokens = textfeatures.tokenize(self.balanced, KEY, TEXT)
         model, counts = textfeatures.fit_tfidf(tokens, KEY, self.vocab_size)
         long = textfeatures.tfidf_long(counts, model.vocab, KEY).persist()
@@ -290,10 +296,10 @@ class TextStudy:
             F.coalesce("val", F.array().cast("array<double>")).alias("val")).persist()
         fitted = lsa.fit_lsa(rows, len(model.terms), self.cluster_k, seed=self.seed)
         vectors = lsa.project(rows, fitted, KEY).persist()
-        return vectors, long
+        return vectors, long, fitted.k
 
     def clusters_for(self, k: int) -> DataFrame:
-        vectors, _ = self.cluster_features
+        vectors, _, _ = self.cluster_features
         assigned, _ = clustering.kmeans(vectors, KEY, "lsa", k, self.seed, self.n_init)
         return assigned
 
@@ -303,9 +309,9 @@ class TextStudy:
 
     def silhouette_table(self, ks=range(2, 7), sample: int = 25_000) -> DataFrame:
         """Mean silhouette per k on one shared sample, and the first k with the highest value."""
-        vectors, _ = self.cluster_features
+        vectors, _, _ = self.cluster_features
         ks = list(ks)
-        fits = clustering.fit_kmeans(vectors, KEY, "lsa", ks, self.seed, self.n_init)
+        fits = self._fits = clustering.fit_kmeans(vectors, KEY, "lsa", ks, self.seed, self.n_init)
         picked = clustering.sample_rows(vectors, KEY, sample, self.seed, "silhouette").toPandas()
         if picked.empty:
             return self.spark.createDataFrame([(int(k), None, False) for k in ks], "k int, silhouette double, chosen boolean")
@@ -317,7 +323,6 @@ class TextStudy:
         for k in ks:
             if k in by and (best is None or by[k] > by[best]):
                 best = k
-        self._fits = fits
         return self.spark.createDataFrame([(int(k), by.get(k), k == best) for k in ks],
                                           "k int, silhouette double, chosen boolean")
 
@@ -326,7 +331,7 @@ class TextStudy:
         table = self.silhouette_table()
         chosen = table.where("chosen").first()
         k = chosen["k"] if chosen else self.n_clusters
-        vectors, _ = self.cluster_features
+        vectors, _, _ = self.cluster_features
         return clustering.assign_clusters(vectors, KEY, "lsa", self._fits[k])
 
     def with_ids(self, df: DataFrame) -> DataFrame:

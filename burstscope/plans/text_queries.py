@@ -81,19 +81,22 @@ def lsa_explained_variance(spark: SparkSession, root: str, ks=(100, 50)) -> Data
     return spark.createDataFrame(out, "k int, explained double")
 
 
-def score_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Class-1 probability and predicted class of each submitted text (blank texts: null)."""
-    return TextStudy(spark, root).scored_texts()
+def score_texts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Class-1 probability and predicted class of each submitted text (blank texts: null).
+
+    This and the two queries below use the model saved in ``model_path``, and train one only without it.
+    """
+    return TextStudy(spark, root, model_path=model_path).scored_texts()
 
 
-def text_term_contributions(spark: SparkSession, root: str) -> DataFrame:
+def text_term_contributions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Every known term's contribution to each text's logistic score, ranked both ways."""
-    return TextStudy(spark, root).text_contributions()
+    return TextStudy(spark, root, model_path=model_path).text_contributions()
 
 
-def score_and_explain_texts(spark: SparkSession, root: str) -> DataFrame:
+def score_and_explain_texts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Score each text and list the ten terms pushing it most toward and away from class 1."""
-    return TextStudy(spark, root).explained_texts()
+    return TextStudy(spark, root, model_path=model_path).explained_texts()
 
 
 def lsa_kmeans_clusters(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -116,17 +119,17 @@ def cluster_composition(spark: SparkSession, root: str) -> DataFrame:
 def cluster_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The twelve terms of highest mean TF-IDF weight in each cluster."""
     t = TextStudy(spark, root)
-    _, long = t.cluster_features
+    _, long, _ = t.cluster_features
     return clustering.top_terms(long, t.clusters, KEY, 12)
 
 
 def cluster_projection_2d(spark: SparkSession, root: str, sample: int = 30_000) -> DataFrame:
     """2-D coordinates of a random sample of clustered reviews, with cluster and label."""
     t = TextStudy(spark, root)
-    vectors, _ = t.cluster_features
+    vectors, _, width = t.cluster_features
     picked = clustering.sample_rows(vectors, KEY, sample, t.seed, "projection")
     picked = picked.join(t.clusters, KEY).join(t.balanced.select(KEY, ID, "label"), KEY)
-    proj = clustering.project_2d(picked, KEY, "lsa", t.cluster_k)
+    proj = clustering.project_2d(picked, KEY, "lsa", width)
     return proj.select(ID, "x", "y", "cluster", "label")
 
 

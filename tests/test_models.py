@@ -18,17 +18,13 @@ def _train(spark):
     return spark.createDataFrame(rows, "id long, review string, label int")
 
 
-@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
-def test_logistic_gradient_is_near_zero(spark, solver):
+def test_logistic_gradient_is_near_zero(spark):
     df = _train(spark)
     tokens = textfeatures.tokenize(df, "id", "review")
     model, counts = textfeatures.fit_tfidf(tokens, "id", 100)
     vec = model.vectorizer(text="review").transform(df)
     train = vec.withColumn("weight", F.lit(10 / (2 * 5)))
-    if solver == "newton":
-        fitted = logistic.fit_newton(train, "features", len(model.terms))
-    else:
-        fitted = logistic.fit_lbfgs(train, "features")
+    fitted = logistic.fit(train, "features", len(model.terms))
     rows = train.select("id", "features", "label", "weight").collect()
     x = np.array([r["features"].toArray() for r in rows])
     y = np.array([1.0 if r["label"] == 1 else -1.0 for r in rows])
@@ -65,9 +61,7 @@ def test_complement_nb_matches_closed_form(spark):
             assert got[(c, t)] == pytest.approx(-np.log((1 + s[t]) / denom))
 
 
-@pytest.mark.parametrize("exact_max", [0, 2048])
-def test_lsa_singular_values_match_numpy(spark, monkeypatch, exact_max):
-    monkeypatch.setattr(lsa, "EXACT_MAX_TERMS", exact_max)
+def test_lsa_singular_values_match_numpy(spark):
     rng = np.random.default_rng(3)
     dense = np.abs(rng.standard_normal((40, 12))) * (rng.random((40, 12)) < 0.4)
     dense[:, 0] += 1.0  # non-zero column means: the matrix is not centred
@@ -111,6 +105,14 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert cost > 0
 
 
+def test_kmeans_finds_a_rare_far_cluster(spark):
+    rng = np.random.default_rng(1)
+    pts = np.vstack([rng.normal(0, 0.1, (20_000, 2)), rng.normal(50, 0.1, (3, 2))])
+    df = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(pts)], "id long, v array<double>")
+    fit = clustering.fit_kmeans(df, "id", "v", [2], seed=42, n_init=1)[2]
+    assert fit.sizes.tolist() == [20_000, 3]
+
+
 def test_explanation_lists_overlap_for_short_texts(spark):
     long = spark.createDataFrame([(1, "a", 0.5), (1, "b", 0.5), (1, "c", 0.7071)], "id long, term string, weight double")
     coefs = spark.createDataFrame([("a", 1.0), ("b", -2.0), ("c", 0.5), (None, 0.3)], "term string, coefficient double")
@@ -151,7 +153,7 @@ def test_saved_text_model_scores_the_same(spark, tmp_path):
     model, counts = textfeatures.fit_tfidf(tokens, "id", 100)
     vec = model.vectorizer(text="review")
     train = vec.transform(df).withColumn("weight", F.lit(1.0))
-    fitted = logistic.fit_newton(train, "features", len(model.terms))
+    fitted = logistic.fit(train, "features", len(model.terms))
     coefs = classify.coefficient_table(spark, fitted, model.terms)
     path = save_text_model(str(tmp_path / "model"), vec, coefs)
     vec2, coefs2 = load_text_model(spark, path)
