@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_PARTITION_ROWS = 20_000
+
 
 @dataclass
 class LogisticFit:
@@ -33,11 +35,13 @@ def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: st
     Without rows every coefficient is 0. A fit that has not converged after ``max_iter``
     iterations raises an error.
     """
-    total = df.select(F.sum(weight)).first()[0]
+    total, rows = df.agg(F.sum(weight), F.count("*")).first()
     if not total:
         return LogisticFit(np.zeros(dim), 0.0)
     if isinstance(df.schema[features].dataType, T.ArrayType):
         df = df.withColumn(features, array_to_vector(features))
+    # Every iteration is a job over all partitions, so small ones are merged first.
+    df = df.coalesce(-(-rows // _PARTITION_ROWS))
     model = LogisticRegression(
         featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
