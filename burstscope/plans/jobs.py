@@ -11,6 +11,7 @@ Stages: ``game_census`` -> ``cohort_export`` -> ``review_store_layouts`` ->
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -46,6 +47,11 @@ class StageOutput:
     reports: dict = field(default_factory=dict)
 
 
+def _table_name(name: str, out: str) -> str:
+    """Catalog name of a stage's table: its own for every output folder, so that no run replaces another's."""
+    return f"{name}_{hashlib.sha256(out.encode()).hexdigest()[:16]}"
+
+
 def _require(spark: SparkSession, path: str, stage: str) -> DataFrame:
     try:
         df = spark.read.parquet(path)
@@ -66,9 +72,12 @@ def run_game_census(spark: SparkSession, root: str, out: str, expect_min: int =
         log.warning("reviews has %d rows, below the expected %d: the input may be truncated", check["n_rows"], expect_min)
     table_path = join_path(out, "game_census")
     csv_path = join_path(out, "game_census_csv")
-    stored = layouts.save_table(s.census, "game_census", table_path)
+    stored = layouts.save_table(s.census, _table_name("game_census", out), table_path)
     layouts.write_csv(stored, csv_path)
-    matches = cohort.search_entities(stored, s.keywords, ENTITY, "keyword", "review_count")
+    matches_path = layouts.write_parquet(
+        cohort.search_entities(stored, s.keywords, ENTITY, "keyword", "review_count"), join_path(out, "keyword_matches"))
+    matches = spark.read.parquet(matches_path)
+    log.info("%d rows in reviews; games found by keyword are stored at %s", check["n_rows"], matches_path)
     rows = stored.orderBy(F.desc("review_count"), F.asc_nulls_last(ENTITY))
     return StageOutput("game_census", table_path, rows,
                        {"n_rows": check["n_rows"], "below_expected": check["below_expected"],
@@ -91,8 +100,10 @@ def run_cohort_export(spark: SparkSession, root: str, out: str, top_n: int = 500
     path = join_path(out, "cohort")
     layouts.write_parquet(cohort.extract_cohort(s.reviews, chosen, ENTITY, "language", s.language), path)
     rows = spark.read.parquet(path)
+    counts_path = layouts.write_parquet(cohort.watchlist_counts(rows, s.watchlist), join_path(out, "watchlist_counts"))
+    log.info("exported reviews of each watchlist game are counted at %s", counts_path)
     return StageOutput("cohort_export", path, rows,
-                       {"missing_watchlist": names, "watchlist_counts": cohort.watchlist_counts(rows, s.watchlist)})
+                       {"missing_watchlist": names, "watchlist_counts": spark.read.parquet(counts_path)})
 
 
 # -- stage 3 ------------------------------------------------------------------
@@ -101,7 +112,7 @@ def run_cohort_export(spark: SparkSession, root: str, out: str, top_n: int = 500
 def run_review_store_layouts(spark: SparkSession, out: str, game: str | None = None) -> StageOutput:
     """Store the cohort as a named table, a clustered copy and a per-game copy; count one game's negatives on each."""
     rows = _require(spark, join_path(out, "cohort"), "review_store_layouts")
-    table = layouts.save_table(rows, "cohort_reviews", join_path(out, "store_table"))
+    table = layouts.save_table(rows, _table_name("cohort_reviews", out), join_path(out, "store_table"))
     clustered_path = layouts.write_clustered(rows, join_path(out, "store_clustered"), [ENTITY, "timestamp_created", VOTE])
     part_path = layouts.write_partitioned(rows, join_path(out, "store_partitioned"), ENTITY)
     clustered = spark.read.parquet(clustered_path)
@@ -132,7 +143,7 @@ def run_clean_reviews(spark: SparkSession, out: str, upstream: str = "store_tabl
         cleaning.convert_epochs(kept, EPOCH_RENAMES, drop=("steam_china_location",)), STANDARDIZED
     ).select(*CLEAN_COLUMNS)
     table_path = join_path(out, "clean_table")
-    stored = layouts.save_table(clean, "reviews_clean", table_path)
+    stored = layouts.save_table(clean, _table_name("reviews_clean", out), table_path)
     copy_path = layouts.write_parquet(stored, join_path(out, "clean_parquet"))
     audit = cleaning.quality_audit(raw, stored, ID, TEXT).first().asDict()
     log.info("cleaning audit: %s", audit)
@@ -227,13 +238,10 @@ def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def build_training_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label reviews by their game-day and store the 1:5 balanced training set; return it."""
-    s = ReviewStudy(spark, root)
     out = new_run_dir(spark, "labels")
-    labeled = s.labeled_reviews.persist()
-    balanced = sampling.balance_classes(labeled, ID, "label", s.ratio, s.seed)
-    path = layouts.write_parquet(balanced.select(*LABELED_COLUMNS), join_path(out, "training_set"))
-    labeled.unpersist()
-    return spark.read.parquet(path)
+    columns = [ID, TEXT, ENTITY, CREATED, VOTE]
+    layouts.write_parquet(ReviewStudy(spark, root).clean_base(columns), join_path(out, "clean_table"))
+    return run_build_training_labels(spark, out).rows
 
 
 def staged_batch_run(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,12 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int |
     """Lay rows out by range of ``keys`` and sorted within files; return the path.
 
     A range partitioning gives each file a narrow band of the first key, and the
-    sort gives each row group tight min/max statistics on all keys.
+    sort gives each row group tight min/max statistics on all keys. Unless ``files`` is
+    given, adaptive execution sets the number of files by the size of the data.
     """
-    n = files or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
     (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("compression", "snappy")
         .parquet(path)

@@ -21,8 +21,8 @@ from burstscope.config import join_path
 from burstscope.schema import REVIEW_FIELDS
 
 _CORRUPT = "_corrupt_record"
-_INT_RE = r"^-?[0-9]+$"
-_DOUBLE_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_INT_RE = r"\A-?[0-9]+\z"
+_DOUBLE_RE = r"\A-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 @dataclass
@@ -55,6 +55,11 @@ def _parsed_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(~empty, typed), empty | typed.isNotNull()
 
 
+def _header_names(line: Column) -> Column:
+    """Column names of a header line, quoted or not."""
+    return F.split(F.translate(line, '"\r', ""), ",")
+
+
 def _csv_quote(c: Column) -> Column:
     needs = c.rlike('[",\r\n]')
     return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(
@@ -96,11 +101,11 @@ def parse_csv_files(spark, path: str, fields=REVIEW_FIELDS, headers: DataFrame |
     else:
         key = "_file"
         lines = spark.read.text(path).withColumn("_file", F.input_file_name())
-        tokens = F.split(F.regexp_replace(F.col("value"), "\r$", ""), ",")
+        tokens = _header_names(F.col("value"))
         wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
         found = lines.where(F.array_sort(tokens) == wanted).groupBy("_file").agg(F.min("value").alias("_h"))
     # Per file, the position of each column in its header line (0 when absent).
-    header = F.split(F.regexp_replace(F.col("_h"), "\r$", ""), ",")
+    header = _header_names(F.col("_h"))
     positions = found.select(
         key, *[F.array_position(header, F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(names)]
     )

@@ -2,54 +2,36 @@
 
 * ``census_stream``: English rows per game, a stateful streaming aggregation whose
   full result is written as a table after every micro-batch.
-* ``review_stream``: keeps, per review id, the earliest-created cohort row seen so
-  far (ties as in batch cleaning) in Spark's state store, via
-  ``applyInPandasWithState``. Whenever an id's chosen row changes, it emits the new
-  row and what the old one contributed. Each micro-batch then writes, under its own
-  batch id: the upserted rows (the clean table is the latest upsert per id), the
-  changes to daily volume and negative counts per game and day, and alert rows for
-  game-days that have just become episodes.
-
-Every ``compact_every`` batches the summed daily table is also written as a
-snapshot, so reads add up a bounded number of deltas. Outputs written per batch id
-are overwritten when a batch is replayed after a restart, and the checkpoint records which input files and state were committed, so
-a restart neither loses nor repeats rows. No watermark is used: a late record,
-however old, still updates its day.
+* ``review_stream``: a streaming aggregation keeps, per review id, the earliest-created
+  cohort row seen so far, by the same grouped minimum as batch cleaning. Each micro-batch
+  then writes, under its own batch id: the rows of the ids it touched (the clean table is
+  the latest such row per id), the changes to daily volume and negative counts per game and
+  day, and alert rows for game-days that have just become episodes.
+
+Every ``compact_every`` batches the summed daily table and the latest row per id are also
+written as snapshots, so reads merge a bounded number of batches. Outputs written per batch
+id are overwritten when a batch is replayed after a restart, and the checkpoint records which
+input files and state were committed, so a restart neither loses nor repeats rows. No
+watermark is used: a late record, however old, still updates its day. The state holds one
+row per id; for long streams, set Spark's RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import unicodedata
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from burstscope.config import join_path, ship_package
+from burstscope.config import join_path
+from burstscope.functions.text import is_blank
 from burstscope.functions.time import utc_day_of_epoch
 from burstscope.operators import cleaning, episodes
 from burstscope.schema import EPOCH_RENAMES, REVIEW_COLUMNS, REVIEW_SCHEMA
 
+ID = "recommendationid"
 ORDER_KEYS = ("timestamp_created", "timestamp_updated", "votes_up", "review")
-_TIE_COLUMNS = [c for c in REVIEW_COLUMNS if c not in ORDER_KEYS and c != "recommendationid"]
-
-# Rows cross into Python as JSON text, so 64-bit ids and nulls survive exactly.
-_STATE_SCHEMA = T.StructType([T.StructField("row", T.StringType(), True)])
-_CHANGE_FIELDS = [
-    ("row", T.StringType()),
-    ("blank", T.BooleanType()),
-    ("old_game", T.StringType()),
-    ("old_created", T.LongType()),
-    ("old_vote", T.IntegerType()),
-    ("old_counted", T.BooleanType()),
-]
-_CHANGE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _CHANGE_FIELDS])
 
 
 def source_stream(spark: SparkSession, root: str, name: str = "reviews", files_per_batch: int = 1) -> DataFrame:
@@ -83,50 +65,6 @@ def census_stream(stream: DataFrame, out: str, checkpoint: str, language: str =
 # -- per-id earliest row ----------------------------------------------------------------
 
 
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA or v is pd.NaT
-
-
-def _sort_key(row: dict) -> tuple:
-    """Earliest created first, nulls last on the ordering keys, then the other columns with nulls first."""
-    key = []
-    for c in ORDER_KEYS:
-        v = row.get(c)
-        key.append((1, "") if _is_missing(v) else (0, v))
-    for c in _TIE_COLUMNS:
-        v = row.get(c)
-        key.append((0, "") if _is_missing(v) else (1, v))
-    return tuple(key)
-
-
-def _blank(text) -> bool:
-    """Null, or only Unicode space separators (category Zs)."""
-    return _is_missing(text) or all(unicodedata.category(ch) == "Zs" for ch in text)
-
-
-def _keep_earliest(key, batches, state):
-    best_json = state.get[0] if state.exists else None
-    best = json.loads(best_json) if best_json is not None else None
-    old = best
-    for pdf in batches:
-        for text in pdf["row"]:
-            rec = json.loads(text)
-            if best is None or _sort_key(rec) < _sort_key(best):
-                best, best_json = rec, text
-    if best is None or (old is not None and _sort_key(best) == _sort_key(old)):
-        return
-    state.update((best_json,))
-    change = {
-        "row": best_json,
-        "blank": _blank(best.get("review")),
-        "old_game": old.get("game") if old else None,
-        "old_created": old.get("timestamp_created") if old else None,
-        "old_vote": old.get("voted_up") if old else None,
-        "old_counted": bool(old is not None and not _blank(old.get("review"))),
-    }
-    yield pd.DataFrame([change], columns=[n for n, _ in _CHANGE_FIELDS])
-
-
 @dataclass
 class StreamPaths:
     """Folders written by ``review_stream``."""
@@ -158,15 +96,16 @@ class StreamPaths:
         return join_path(self.root, "clean_snapshots")
 
 
-def _daily_deltas(changes: DataFrame) -> DataFrame:
-    new = changes.where(~F.col("blank")).select(
-        F.col("game"), utc_day_of_epoch("timestamp_created").alias("day"), F.lit(1).alias("dn"),
-        F.when(F.col("voted_up") == 0, 1).otherwise(0).alias("dneg"))
-    old = changes.where(F.col("old_counted")).select(
-        F.col("old_game").alias("game"), utc_day_of_epoch("old_created").alias("day"), F.lit(-1).alias("dn"),
-        F.when(F.col("old_vote") == 0, -1).otherwise(0).alias("dneg"))
-    return new.unionByName(old).groupBy("game", "day").agg(
-        F.sum("dn").cast("bigint").alias("dn"), F.sum("dneg").cast("bigint").alias("dneg"))
+def _daily_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Changes of daily counts when the rows ``old`` give way to ``new``; days without a change are left out."""
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.where(~F.col("blank")).select(
+            "game", utc_day_of_epoch("timestamp_created").alias("day"), F.lit(sign).alias("dn"),
+            F.when(F.col("voted_up") == 0, sign).otherwise(0).alias("dneg"))
+
+    return counted(new, 1).unionByName(counted(old, -1)).groupBy("game", "day").agg(
+        F.sum("dn").alias("dn"), F.sum("dneg").alias("dneg")).where("dn != 0 OR dneg != 0")
 
 
 def daily_from_deltas(deltas: DataFrame) -> DataFrame:
@@ -206,28 +145,25 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
                   gap_min: float = 0.20, compact_every: int = 10):
     """Start the per-id stream; see the module notes for what each micro-batch writes."""
     spark = stream.sparkSession
-    ship_package(spark)
     rows = stream.where(F.col("language") == "english").join(cohort_names.select("game"), "game", "left_semi")
-    packed = rows.select("recommendationid", F.to_json(F.struct(*REVIEW_COLUMNS)).alias("row"))
-    changes = packed.groupBy("recommendationid").applyInPandasWithState(
-        _keep_earliest, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    ).select(F.from_json("row", REVIEW_SCHEMA).alias("r"), "blank", "old_game", "old_created", "old_vote",
-             "old_counted").select("r.*", "blank", "old_game", "old_created", "old_vote", "old_counted")
+    earliest = cleaning.dedup_earliest(rows.select(*REVIEW_COLUMNS), ID, ORDER_KEYS).withColumn("blank", is_blank("review"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         tag = f"batch={batch_id}"
-        batch.select(*REVIEW_COLUMNS, "blank").write.mode("overwrite").parquet(join_path(paths.upserts, tag))
-        deltas = _daily_deltas(batch)
+        batch.write.mode("overwrite").parquet(join_path(paths.upserts, tag))
+        new = spark.read.schema(_UPSERT_SCHEMA).parquet(join_path(paths.upserts, tag))
+        deltas = _daily_deltas(new, _replaced(spark, paths, new, batch_id)).persist()
         deltas.write.mode("overwrite").parquet(join_path(paths.deltas, tag))
         if (batch_id + 1) % compact_every == 0:
             summed = daily_from_deltas(current_deltas(spark, paths, batch_id)).select(
                 "game", "day", F.col("n").alias("dn"), F.col("n_neg").alias("dneg"))
             summed.write.mode("overwrite").parquet(join_path(paths.snapshots, tag))
-            _merged_upserts(spark, paths, batch_id).write.mode("overwrite").parquet(join_path(paths.clean_snapshots, tag))
-        touched = [r["game"] for r in deltas.select("game").distinct().collect()]
-        if touched:
-            games = spark.createDataFrame([(g,) for g in touched], "game string")
+            # In order of ids, so that a later batch skips the files that hold none of its own.
+            latest = _latest(_stored_rows(spark, paths, batch_id), [*REVIEW_COLUMNS, "blank"])
+            latest.repartitionByRange(ID).sortWithinPartitions(ID).write.mode("overwrite").parquet(
+                join_path(paths.clean_snapshots, tag))
+        if not deltas.isEmpty():
+            games = deltas.select("game").distinct()
 
             def episode_days(upto: int) -> DataFrame:
                 changes = current_deltas(spark, paths, upto).join(games, "game", "left_semi")
@@ -239,10 +175,10 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
             same = F.col("game").eqNullSafe(F.col("old_game")) & F.col("day").eqNullSafe(F.col("old_day"))
             fresh = episode_days(batch_id).join(before, same, "left_anti")
             fresh.write.mode("overwrite").parquet(join_path(paths.alerts, tag))
-        batch.unpersist()
+        deltas.unpersist()
 
     return (
-        changes.writeStream.outputMode("append")
+        earliest.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -253,22 +189,35 @@ def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths
 _UPSERT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields) + ", blank boolean"
 
 
-def _merged_upserts(spark: SparkSession, paths: "StreamPaths", upto: int | None = None) -> DataFrame:
-    """The latest row per id: the latest clean snapshot merged with the upserts written after it."""
+def _stored_rows(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
+    """The latest clean snapshot and the rows written after it, up to batch ``upto``."""
     schema = _UPSERT_SCHEMA + ", batch long"
     snaps = _read_parquet(spark, paths.clean_snapshots, schema)
     ups = _read_parquet(spark, paths.upserts, schema)
     if upto is not None:
         snaps, ups = snaps.where(F.col("batch") <= upto), ups.where(F.col("batch") <= upto)
     last = snaps.agg(F.max("batch")).first()[0]
-    rows = ups if last is None else snaps.where(F.col("batch") == last).unionByName(ups.where(F.col("batch") > last))
-    latest = rows.groupBy("recommendationid").agg(F.max_by(F.struct(*REVIEW_COLUMNS, "blank"), F.col("batch")).alias("r"))
-    return latest.select("r.*")
+    return ups if last is None else snaps.where(F.col("batch") == last).unionByName(ups.where(F.col("batch") > last))
+
+
+def _latest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the row that was written last for each id."""
+    return rows.groupBy(ID).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("r")).select("r.*")
+
+
+def _replaced(spark: SparkSession, paths: StreamPaths, new: DataFrame, batch_id: int) -> DataFrame:
+    """What was stored before this batch for the ids in ``new``: only the columns that daily counts need."""
+    span = new.agg(F.min(ID), F.max(ID), F.count_if(F.col(ID).isNull()) > 0).first()
+    in_span = F.col(ID).between(span[0], span[1]) if span[0] is not None else F.lit(False)
+    stored = _stored_rows(spark, paths, batch_id - 1).where(in_span | F.col(ID).isNull() if span[2] else in_span)
+    ids = new.select(F.col(ID).alias("new_id"))
+    touched = stored.join(ids, F.col(ID).eqNullSafe(F.col("new_id")), "left_semi")
+    return _latest(touched, ["game", "timestamp_created", "voted_up", "blank"])
 
 
 def clean_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The streamed clean table: the latest row per id, blank texts dropped, times converted."""
-    rows = _merged_upserts(spark, paths).where(~F.col("blank")).drop("blank")
+    rows = _latest(_stored_rows(spark, paths), [*REVIEW_COLUMNS, "blank"]).where(~F.col("blank"))
     return cleaning.convert_epochs(rows.select(*REVIEW_COLUMNS), EPOCH_RENAMES, drop=("steam_china_location",))
 
 

@@ -54,6 +54,17 @@ def test_dirty_csv_keeps_only_valid_records(spark, tmp_path):
     assert set(result.rows.columns) == {"file_id", *REVIEW_COLUMNS}
 
 
+def test_quoted_header_names_and_numbers_with_a_line_break(spark, tmp_path):
+    # Made-up records for the test.
+    buf = io.StringIO()
+    w = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_ALL)
+    w.writerows([HEADER, _record({"recommendationid": "1", "review": "fine"}), _record({"recommendationid": "2\n"})])
+    files = spark.createDataFrame([(1, buf.getvalue())], "file_id long, body string")
+    result = ingest_review_csv(files, str(tmp_path / "ingest"))
+    assert [(r["recommendationid"], r["review"]) for r in result.rows.collect()] == [(1, "fine")]
+    assert result.quarantine.count() == 1
+
+
 def _python_parse(body: str) -> list[dict]:
     types = dict(REVIEW_FIELDS)
     rows = list(csv.reader(io.StringIO(body)))
@@ -101,7 +112,9 @@ def _review(rid, created, text, game="G", vote=1):
 def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, compact_every):
     src = tmp_path / "src"
     first = [_review(1, 200_000, "later copy"), _review(2, 100_000, "plain", vote=0), _review(3, 100_000, " ")]
-    second = [_review(1, 90_000, "earlier copy arriving late"), _review(4, 10, "very old row", vote=0)]
+    first += [_review(None, 100_000, "no id"), _review(5, 100_000, "later blank")]
+    second = [_review(1, 90_000, "earlier copy arriving late"), _review(4, 10, "very old row", vote=0),
+              _review(None, 90_000, "no id, earlier", vote=0), _review(5, 90_000, " ")]
     spark.createDataFrame(first, REVIEW_SCHEMA).coalesce(1).write.parquet(str(src / "part1"))
     paths = rs.StreamPaths(str(tmp_path / "out"))
     cohort = spark.createDataFrame([("G",)], "game string")
@@ -118,11 +131,11 @@ def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, compac
     both = spark.createDataFrame(first + second, REVIEW_SCHEMA)
     want = cleaning.drop_blank_text(cleaning.dedup_earliest(both, "recommendationid", DEDUP_ORDER), "review")
     got = rs.clean_rows(spark, paths)
-    assert sorted((r["recommendationid"], r["review"]) for r in got.collect()) == sorted(
-        (r["recommendationid"], r["review"]) for r in want.collect())
+    assert sorted((r["recommendationid"] or 0, r["review"]) for r in got.collect()) == sorted(
+        (r["recommendationid"] or 0, r["review"]) for r in want.collect())
     daily = {(r["day"], r["n"], r["n_neg"]) for r in rs.daily_rows(spark, paths).collect()}
     # Epochs 90,000 and 100,000 share 1970-01-02; the replaced copy's day (1970-01-03) is gone.
-    assert daily == {(dt.date(1970, 1, 2), 2, 1), (dt.date(1970, 1, 1), 1, 1)}
+    assert daily == {(dt.date(1970, 1, 2), 3, 2), (dt.date(1970, 1, 1), 1, 1)}
 
 
 def test_read_csv_files_on_disk(spark, tmp_path):
