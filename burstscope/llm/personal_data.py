@@ -1,8 +1,8 @@
-"""Personal data: patterns of direct identifiers, and the terms around them that give them away.
+"""Personal data: patterns of direct identifiers, and the terms in their documents that give them away.
 
 Direct identifiers (e-mail and IP addresses, card and phone numbers) are found by pattern.
-Other words can disclose them too: a term that occurs almost only next to one identifier
-tells a reader which identifier was removed. Following the information-theoretic view, the
+Other words can disclose them too: a term that occurs almost only in the documents of one
+identifier tells a reader which identifier was removed. Following the information-theoretic view, the
 information an identifier ``e`` holds is ``-log P(e)``, and a term ``t`` discloses the share
 ``log(P(e|t) / P(e)) / -log P(e)`` of it, estimated from the whole corpus. Terms above a
 threshold are replaced by a general placeholder as the identifier is. Everything runs as
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstscope.llm.arrays import let, running_max, running_sum
+from burstscope.llm.components import connected_components
 from burstscope.llm.tables import store
 
 #: Kinds in the order used for spans that start together. Each pattern finds the leftmost
@@ -32,8 +33,9 @@ _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _WORD = r"[\p{L}\p{N}]++(?:['_-][\p{L}\p{N}]++)*+"
 _NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
-_AROUND_TYPE = "array<struct<entity:string,context:bigint,terms:array<struct<term:string,start:int,end:int>>>>"
-_AROUND = 48  # characters read on each side of an identifier
+#: Two texts count as copies if all hashes of one band agree: nearly certain if they share 80 % of
+#: their word pairs, and rare below 30 %.
+_BANDS, _HASHES_IN_BAND = 10, 4
 
 
 def _luhn(digits: Column) -> Column:
@@ -100,30 +102,23 @@ def identifier_spans(text: Column) -> Column:
     return _spans({kind: _identifiers(safe, kind) for kind in PATTERNS})
 
 
-def _terms_around(found: Column) -> Column:
-    """The words within reach of each identifier, with their places, its value and the context."""
+def _words(text: Column) -> Column:
+    """The lower-cased words of a text in order; each is lowered alone, so its place does not matter."""
+    return F.split(F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), "\n")), "\n")
 
-    def words(part: Column, offset: Column) -> Column:
-        located = _located(F.lower(part), _WORD)
-        return F.coalesce(
-            F.transform(
-                located,
-                lambda w: F.struct(w["match"].alias("term"), (w["start"] + offset).alias("start"), (w["end"] + offset).alias("end")),
-            ),
-            F.array().cast("array<struct<term:string,start:int,end:int>>"),
-        )
 
-    def around(x: Column) -> Column:
-        # The word at the far edge may be cut off, so it is left out.
-        before = F.regexp_replace(F.substring(x["before"], -_AROUND, _AROUND), r"\A[\p{L}\p{N}'_-]+", "")
-        after = F.regexp_replace(F.substring(x["after"], 1, _AROUND), r"[\p{L}\p{N}'_-]+\z", "")
-        return F.struct(
-            F.lower(x["match"]).alias("entity"),
-            F.xxhash64(before, after).alias("context"),
-            F.concat(words(before, x["start"] - F.length(before)), words(after, x["end"])).alias("terms"),
-        )
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """``(text_hash, copy_group)``: texts that share most word pairs, directly or through others, share a group."""
 
-    return F.transform(found, around)
+    def bands(pairs: Column) -> Column:
+        least = lambda seed: F.array_min(F.transform(pairs, lambda p: F.xxhash64(p, F.lit(seed))))
+        seeds = [range(b * _HASHES_IN_BAND, (b + 1) * _HASHES_IN_BAND) for b in range(_BANDS)]
+        return F.array(*[F.xxhash64(F.lit(b), *[least(n) for n in own]) for b, own in enumerate(seeds)])
+
+    pairs = let(_words(F.col("text")), lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    links = texts.select("text_hash", F.explode(let(pairs, bands)).alias("band"))
+    roots = connected_components(links, "text_hash", "band").withColumnsRenamed({"node": "text_hash", "root": "copy_group"})
+    return texts.select("text_hash").join(roots, "text_hash", "left").select("text_hash", F.coalesce("copy_group", "text_hash").alias("copy_group"))
 
 
 def find_personal_data(
@@ -136,58 +131,57 @@ def find_personal_data(
     """``(id, text_hash, spans)``: one row per input row, with identifiers and disclosing terms.
 
     ``spans`` is ``array<struct<start, kind, end>>`` in text order; ``kind`` indexes KINDS.
-    A term counts only where it stands within reach of the identifier it discloses, and
-    only if it was seen with it in ``min_contexts`` different contexts, so copies of one
-    text are no evidence. Null texts have no spans.
+    A term is reported wherever it stands in a document that holds the identifier it
+    discloses, and only if it shares ``min_contexts`` documents with it that are not copies
+    or near copies of each other. Null texts have no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = {kind: _identifiers(text, kind) for kind in PATTERNS}
-    wide = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), *[c.alias(k) for k, c in found.items()])
-    base = store(
-        wide.select(
-            "id", "text_hash", _spans({k: F.col(k) for k in PATTERNS}).alias("spans"),
-            F.concat(*[F.coalesce(_terms_around(F.col(k)), F.array().cast(_AROUND_TYPE)) for k in PATTERNS]).alias("around"),
-        ),
-        "personal-data",
-    )
-    nearby = (
-        base.where(F.size("around") > 0)
-        .select("id", "text_hash", F.explode("around").alias("x"))
-        .select("id", "text_hash", "x.entity", "x.context", F.explode("x.terms").alias("t"))
-        .select("id", "text_hash", "entity", "context", "t.*")
-    )
-    terms = disclosing_terms(docs, nearby, text_col, disclosure, min_contexts)
-    extra = (
-        nearby.join(terms, ["entity", "term"])
-        .groupBy("id", "text_hash")
-        .agg(F.collect_set(F.struct("start", F.lit(KINDS.index(TERM)).alias("kind"), "end")).alias("extra"))
-        .withColumnsRenamed({"id": "extra_id", "text_hash": "extra_hash"})
-    )
-    same = F.col("id").eqNullSafe(F.col("extra_id")) & (F.col("text_hash") == F.col("extra_hash"))
-    return base.join(extra, same, "left").select(
-        "id", "text_hash",
-        F.when(F.col("extra").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", "extra"))).alias("spans"),
-    )
+    wide = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"), *[c.alias(k) for k, c in found.items()])
+    values = [F.coalesce(F.transform(k, lambda x: F.lower(x["match"])), F.array().cast("array<string>")) for k in PATTERNS]
+    base = wide.select("id", "text_hash", _spans({k: F.col(k) for k in PATTERNS}).alias("spans"), F.array_distinct(F.concat(*values)).alias("entities"), "text")
+    base = store(base.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "personal-data")
+    terms = store(disclosing_terms(docs, base, text_col, disclosure, min_contexts), "disclosing-terms").withColumnRenamed("text_hash", "term_hash")
+
+    def places(x: Column) -> Column:
+        inside = lambda w: F.exists(x["spans"], lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+        told = F.filter(_located(x["text"], _WORD), lambda w: F.array_contains(x["terms"], F.lower(w["match"])) & ~inside(w))
+        return F.sort_array(F.concat(x["spans"], _plain(told, KINDS.index(TERM))))
 
+    all_spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(let(F.struct("spans", "text", "terms"), places))
+    return base.join(terms, F.col("text_hash") == F.col("term_hash"), "left").select("id", "text_hash", all_spans.alias("spans"))
 
-def disclosing_terms(docs: DataFrame, nearby: DataFrame, text_col: str, disclosure: float, min_contexts: int) -> DataFrame:
-    """``(entity, term)`` pairs whose disclosed share of the entity's information reaches ``disclosure``."""
-    document = F.struct("id", "text_hash")
-    pairs = nearby.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct(document).alias("together"))
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, text_col: str, disclosure: float, min_contexts: int) -> DataFrame:
+    """``(text_hash, terms)``: the terms of a text that disclose an identifier in it.
+
+    They are those whose disclosed share of the identifier's information reaches
+    ``disclosure``. ``found`` has the ``text`` and ``entities`` of each document with identifiers.
+    """
+    held = found.where(F.size("entities") > 0)
+    copies = held.groupBy("text_hash").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"))
+    holders = store(copies.select("text_hash", "copies", F.explode("entities").alias("entity")), "identifier-texts")
+    # Only identifiers in enough texts can have terms, and then only those in enough groups of copies.
+    often = holders.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("entity_documents")).where(F.col("texts") >= min_contexts)
+    holders = holders.join(often.drop("texts"), "entity")
+    texts = store(held.join(holders.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", "text").dropDuplicates(["text_hash"]), "repeated-identifiers")
+    holders = store(holders.join(_copy_groups(texts), "text_hash"), "identifier-copies")
+    spread = holders.groupBy("entity").agg(F.countDistinct("copy_group").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    words = texts.select("text_hash", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    together = holders.join(spread.select("entity"), "entity").join(words, "text_hash")
+    pairs = together.groupBy("entity", "term", "entity_documents").agg(F.countDistinct("copy_group").alias("contexts"), F.sum("copies").alias("together"))
     pairs = store(pairs.where(F.col("contexts") >= min_contexts), "identifier-terms")
-    wanted = pairs.select("term").distinct()
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))).alias("term"))
-    documents = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("documents"))
-    entities = nearby.groupBy("entity").agg(F.countDistinct(document).alias("entity_documents"))
+    every = docs.select(F.explode(F.array_distinct(_words(F.coalesce(F.col(text_col), F.lit(""))))).alias("term"))
+    documents = every.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
     total = docs.agg(F.count("*").alias("total"))
     information = F.log((F.col("total") + 1) / F.col("entity_documents"))
     left_over = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(1.0)))
-    return (
-        pairs.join(documents, "term").join(entities, "entity").crossJoin(total)  # one row
+    disclosing = (
+        pairs.join(documents, "term").crossJoin(total)  # one row
         .where(1 - left_over / information >= disclosure)
         .select("entity", "term")
     )
+    return together.join(disclosing, ["entity", "term"]).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
 
 
 def redact(text: Column, spans: Column) -> Column:
