@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from burstscope.llm.arrays import let
 from burstscope.llm.rules import measures
+from burstscope.llm.samples import draw_labelled
 
 
 def content_features(text: Column) -> Column:
@@ -129,18 +130,17 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     lang_col: str = "lang", label_col: str = "quality", sample_docs: int = 20_000, min_place_docs: int = 50,
 ) -> QualityModel:
-    """Learn from about ``sample_docs`` documents, of which ``labels`` may know some.
+    """Learn from about ``sample_docs`` documents that ``labels`` know, and as many others.
 
     Only the features of the sample reach the driver. Sources and languages with fewer than
     ``min_place_docs`` documents there count as unknown. Without labels every score is 0.5.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna().dropDuplicates(["id"])
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    rows = docs.where(F.abs(F.xxhash64(id_col) % 1_000_003) < 1_000_003 * share).select(
-        F.col(id_col).alias("id"), content_features(F.col(text_col)).alias("content"),
-        length_features(F.col(text_col)).alias("lengths"), F.array(*_place_keys(F.col(source_col), F.col(lang_col))).alias("places"),
-    )
-    frame = rows.join(known, "id", "left").orderBy("id").toPandas()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"))
+    sample = draw_labelled(rows, labels, id_col, F.col(label_col).cast("double"), sample_docs)
+    frame = sample.select(
+        "id", "label", content_features(F.col("text")).alias("content"), length_features(F.col("text")).alias("lengths"),
+        F.array(*_place_keys(F.col("source"), F.col("lang"))).alias("places"),
+    ).toPandas().sort_values("id", ignore_index=True)  # sorting in Spark would compute the features twice
     target = frame.label.to_numpy(float)
     if len(np.unique(target[~np.isnan(target)])) < 2 or (~np.isnan(target)).sum() < 8:
         return QualityModel([0.0] * 10, [0.0] * 3, {}, [0.0, 0.0, 0.0])

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burstscope.llm.samples import draw_labelled
+
 #: Words of contempt in English, German, French and Spanish, by the kind of insult.
 LEXICONS = {
     "fool": "idiot moron imbecile fool cretin dunce dumbass halfwit trottel dummkopf imbécile crétin idiota imbécil",
@@ -109,16 +111,14 @@ def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     sample_docs: int = 40_000, mined_words: int = 200,
 ) -> ToxicityModel:
-    """Learn from about ``sample_docs`` documents, of which ``labels`` may know some.
+    """Learn from about ``sample_docs`` documents that ``labels`` know, and as many others.
 
     Besides the fixed lexicons, the ``mined_words`` words that most mark the known toxic
     documents of the sample form further lexicons. Null texts, ids and labels are left out.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["id"])
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    total = rows.count()
-    draw = F.abs(F.xxhash64("id") % 1_000_003) < 1_000_003 * min(1.0, sample_docs / max(total, 1))
-    sample = rows.where(draw).join(known, "id", "left").withColumn("words", words(F.col("text"))).persist()
+    drawn = draw_labelled(rows, labels, id_col, F.col(label_col).cast("int"), sample_docs)
+    sample = drawn.withColumn("words", words(F.col("text"))).persist()
     try:
         return _fit(sample, mined_words)
     finally:
