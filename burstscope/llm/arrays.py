@@ -1,8 +1,9 @@
-"""Array expressions that Spark's functions lack, built from them: local names and running totals."""
+"""Expressions that Spark's functions lack, built from them: local names, running totals and plain lower case."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,3 +48,8 @@ def running_sum(values: Column) -> Column:
 def running_max(values: Column) -> Column:
     """The largest of each element of a non-negative int array and all before it."""
     return let(values, lambda v: _running(v, lambda a, b: F.greatest(a, b)))
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all else as it was."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -7,8 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burstscope.llm.arrays import lower_ascii
+from burstscope.llm.infill import fill_in_middle, restore_texts
 from burstscope.llm.languages import fit_language_filters
 from burstscope.llm.leaks import find_leaks
+from burstscope.llm.lines import with_kept_lines
+from burstscope.llm.manifests import build_manifest, row_digest, verify
 from burstscope.llm.near_copies import near_copies
 from burstscope.llm.packing import pack_documents
 from burstscope.llm.personal_data import KINDS, PATTERNS, find_personal_data
@@ -123,3 +127,38 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: known forms by kind, and announced strings that do not compress."""
     return span_report(find_secrets(read_table(spark, root, "documents")), SECRET_KINDS, 3)
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in the hash trees of the corpus, and whether what was presented for it is the original.
+
+    For the fifth of the documents whose id hashes to a multiple of 5, the presented text has its
+    capitals A-Z lower-cased, so the report also shows that tampering is noticed.
+    """
+    docs = read_table(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = row_digest(*[lower_ascii(F.col(c)) if c == "text" else F.col(c) for c in columns])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    manifest = build_manifest(docs, columns, presented=F.when(changed, tampered).otherwise(row_digest(*map(F.col, columns))))
+    return verify(manifest).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        F.col("proof").alias("proof_sha256"), "folded_root", "verified",
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    examples = restore_texts(fill_in_middle(read_table(spark, root, "documents")))
+    return examples.select(
+        F.col("id").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without long lines that at least five documents hold."""
+    left = with_kept_lines(read_table(spark, root, "documents"), min_chars=40, min_docs=5)
+    return left.select(
+        F.col("id").alias("doc_id"), (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
+        "n_dropped", F.sha2("kept", 256).alias("kept_sha256"),
+    )
