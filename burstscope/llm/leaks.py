@@ -44,6 +44,10 @@ def fold(text: str) -> np.ndarray:
     return codes[lo : hi - int(hi > lo and codes[hi - 1] == 32)]
 
 
+def _spaced(codes: np.ndarray) -> np.ndarray:
+    return np.pad(codes, 1, constant_values=32)
+
+
 def _gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each run of Q (a power of two) code points."""
     hashes, power, width = codes.astype(np.uint64) + np.uint64(1), _BASE, 1
@@ -97,10 +101,13 @@ class PassageIndex:
 
     @staticmethod
     def build(items: list[tuple[int, str]], edit_share: float, min_chars: int) -> PassageIndex:
-        kept = [(i, p) for i, p in ((i, fold(t or "")) for i, t in items) if len(p) >= max(min_chars, Q)]
+        folded = [(i, fold(t or "")) for i, t in items]
+        # The spaces around a short passage make it match whole words only.
+        kept = [(i, p if len(p) >= min_chars else _spaced(p)) for i, p in folded if len(p) >= Q - 2]
         lengths = np.array([len(p) for _, p in kept], np.int64)
         # The lemma needs a bound of one shared q-gram at least.
         budget = np.minimum((edit_share * lengths).astype(np.int64), (lengths - Q) // Q)
+        budget[np.array([p[0] == 32 for _, p in kept], bool)] = 0
         grams = [_gram_hashes(p) for _, p in kept]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(kept)), [len(g) for g in grams]) if kept else np.zeros(0, np.int64)
@@ -172,7 +179,7 @@ def _runs(texts: pd.Series, overlap: int) -> Iterator[list[tuple[int, np.ndarray
     run: list[tuple[int, np.ndarray]] = []
     held = 0
     for row, text in enumerate(texts):
-        codes = fold(text) if isinstance(text, str) else np.zeros(0, np.uint32)
+        codes = _spaced(fold(text)) if isinstance(text, str) else np.zeros(0, np.uint32)
         for at in range(0, max(len(codes) - overlap, 1), _RUN_CHARS):
             part = codes[at : at + _RUN_CHARS + overlap]
             run.append((row, part))
@@ -195,8 +202,8 @@ def passage_indexes(
     """Indexes over the whole benchmark, each over passages of ``block_chars`` characters at most.
 
     The blocks bound what the driver and a task hold, however large the benchmark. Null
-    texts and passages under ``min_chars`` folded characters are too short to tell a leak
-    from chance and are left out.
+    texts are left out, and passages under six folded characters, which are too short to tell
+    a leak from chance. Passages under ``min_chars`` count only without edits and as whole words.
     """
     ship_package(benchmark.sparkSession)
     block: list[tuple[int, str]] = []

@@ -186,8 +186,13 @@ def near_copies(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``docs`` with one document of each group of near copies; all columns as they were."""
-    kept = near_copies(docs, id_col, text_col, words, max_bits).where("first").select("id", "text_hash").distinct()
-    text_hash = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
-    matched = docs.join(kept, docs[id_col].eqNullSafe(kept["id"]) & (text_hash == kept["text_hash"]), "left_semi")
-    return matched.dropDuplicates([id_col, text_col])
+    """``docs`` with one document of each group of near copies; all columns as they were.
+
+    Of repeated rows one stays. Choosing the documents and dropping repeats use the same two
+    hashes as keys, so the texts are shuffled once at most.
+    """
+    kept = near_copies(docs, id_col, text_col, words, max_bits).where("first").select("text_hash", F.xxhash64("id").alias("id_hash"))
+    text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    keyed = docs.select(F.struct("*").alias("row"), text_hash.alias("text_hash"), F.xxhash64(id_col).alias("id_hash"))
+    keys = ["text_hash", "id_hash"]
+    return keyed.join(kept.distinct(), keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from burstscope.config import ship_package
 
@@ -31,10 +32,10 @@ PIECES = "id {id}, start long, length long, ids binary, doc_tokens long, sequenc
 _GRAINS = ((15 / 16, 32), (127 / 128, 4))
 #: Tokens left free in each window, so that near-equal windows stay within the capacity.
 _SPARE = 2
-_encoders: dict[str, tiktoken.Encoding] = {}
+_encoders: dict[str, _Encoder] = {}
 
 
-def read_byte_bpe(path: str) -> dict[str, dict]:
+def read_byte_bpe(path: str) -> dict:
     """Ranks of the byte strings and special tokens of a byte-level BPE vocabulary in JSON.
 
     Such vocabularies number their tokens in the order of their merges, so a token's id is
@@ -50,13 +51,30 @@ def read_byte_bpe(path: str) -> dict[str, dict]:
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
-    return {"ranks": ranks, "special": special}
+    return {"ranks": ranks, "special": special, "spec": json.dumps(spec)}
 
 
-def _encoder(name: str, vocabulary: dict[str, dict]) -> tiktoken.Encoding:
-    if name not in _encoders:
+class _Encoder:
+    """Token ids of texts by ``tiktoken``, and by the slower ``tokenizers`` where it gives up.
+
+    Its pattern matcher runs out of stack on white space of about a million characters.
+    """
+
+    def __init__(self, name: str, vocabulary: dict) -> None:
         ranks = {base64.b64decode(token): rank for token, rank in vocabulary["ranks"].items()}
-        _encoders[name] = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=vocabulary["special"])
+        self.fast = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=vocabulary["special"])
+        self.spec = vocabulary["spec"]
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return Tokenizer.from_str(self.spec).encode(text, add_special_tokens=False).ids
+
+
+def _encoder(name: str, vocabulary: dict) -> _Encoder:
+    if name not in _encoders:
+        _encoders[name] = _Encoder(name, vocabulary)
     return _encoders[name]
 
 
@@ -170,7 +188,7 @@ def pack_documents(
 
         for batch in batches:
             for key, text in zip(batch.id, batch.text):
-                ids = encoder.encode(text, allowed_special="all") if text else []
+                ids = encoder.encode(text) if text else []
                 ids.append(end_id)
                 packer.add(key, np.array(ids, "<u4"))
                 if len(packer.out) >= 2_000:

@@ -121,6 +121,27 @@ def _copy_groups(texts: DataFrame) -> DataFrame:
     return texts.select("text_hash").join(roots, "text_hash", "left").select("text_hash", F.coalesce("copy_group", "text_hash").alias("copy_group"))
 
 
+def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``docs``: ``id``, ``text_hash``, ``spans`` and distinct ``entities``, with the text where there are any."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    found = {kind: _identifiers(text, kind) for kind in PATTERNS}
+    wide = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"), *[c.alias(k) for k, c in found.items()])
+    values = [F.coalesce(F.transform(k, lambda x: F.lower(x["match"])), F.array().cast("array<string>")) for k in PATTERNS]
+    base = wide.select("id", "text_hash", _spans({k: F.col(k) for k in PATTERNS}).alias("spans"), F.array_distinct(F.concat(*values)).alias("entities"), "text")
+    return store(base.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "personal-data")
+
+
+def _with_terms(spans: Column, text: Column, terms: Column) -> Column:
+    """The given spans and, unless ``terms`` is null, those of the terms wherever else they stand in the text."""
+
+    def places(x: Column) -> Column:
+        inside = lambda w: F.exists(x["spans"], lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+        told = F.filter(_located(x["text"], _WORD), lambda w: F.array_contains(x["terms"], F.lower(w["match"])) & ~inside(w))
+        return F.sort_array(F.concat(x["spans"], _plain(told, KINDS.index(TERM))))
+
+    return F.when(terms.isNull(), spans).otherwise(let(F.struct(spans.alias("spans"), text.alias("text"), terms.alias("terms")), places))
+
+
 def find_personal_data(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -135,21 +156,10 @@ def find_personal_data(
     discloses, and only if it shares ``min_contexts`` documents with it that are not copies
     or near copies of each other. Null texts have no spans.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = {kind: _identifiers(text, kind) for kind in PATTERNS}
-    wide = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"), *[c.alias(k) for k, c in found.items()])
-    values = [F.coalesce(F.transform(k, lambda x: F.lower(x["match"])), F.array().cast("array<string>")) for k in PATTERNS]
-    base = wide.select("id", "text_hash", _spans({k: F.col(k) for k in PATTERNS}).alias("spans"), F.array_distinct(F.concat(*values)).alias("entities"), "text")
-    base = store(base.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "personal-data")
-    terms = store(disclosing_terms(docs, base, text_col, disclosure, min_contexts), "disclosing-terms").withColumnRenamed("text_hash", "term_hash")
-
-    def places(x: Column) -> Column:
-        inside = lambda w: F.exists(x["spans"], lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
-        told = F.filter(_located(x["text"], _WORD), lambda w: F.array_contains(x["terms"], F.lower(w["match"])) & ~inside(w))
-        return F.sort_array(F.concat(x["spans"], _plain(told, KINDS.index(TERM))))
-
-    all_spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(let(F.struct("spans", "text", "terms"), places))
-    return base.join(terms, F.col("text_hash") == F.col("term_hash"), "left").select("id", "text_hash", all_spans.alias("spans"))
+    base = _identified(docs, id_col, text_col)
+    terms = store(disclosing_terms(docs, base, text_col, disclosure, min_contexts), "disclosing-terms")
+    spans = _with_terms(F.col("spans"), F.col("text"), F.col("terms"))
+    return base.join(terms, "text_hash", "left").select("id", "text_hash", spans.alias("spans"))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, text_col: str, disclosure: float, min_contexts: int) -> DataFrame:
@@ -206,12 +216,17 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(both, rewrite)).otherwise(text)
 
 
-def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced by placeholders; other columns as they were."""
-    found = find_personal_data(docs, id_col, text_col, **options).where(F.size("spans") > 0)
-    found = store(found.distinct(), "personal-spans")
-    text_hash = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
-    same = docs[id_col].eqNullSafe(found["id"]) & (text_hash == found["text_hash"])
-    joined = docs.join(found, same, "left")
-    clean = F.when(F.col("spans").isNull(), docs[text_col]).otherwise(redact(docs[text_col], F.col("spans")))
-    return joined.select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns])
+def remove_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = 0.9, min_contexts: int = 3
+) -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced by placeholders; other columns as they were.
+
+    The identifiers are found again while the texts are rewritten, which costs less than
+    moving texts to where their spans are; only disclosing terms are joined, by text.
+    """
+    terms = disclosing_terms(docs, _identified(docs, id_col, text_col), text_col, disclosure, min_contexts)
+    text = F.col(f"row.{text_col}")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"))
+    rows = rows.join(store(terms, "disclosing-terms"), "text_hash", "left")
+    found = rows.select("row", _with_terms(identifier_spans(text), text, F.col("terms")).alias("spans"))
+    return found.select(*[(redact(text, F.col("spans")) if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -36,7 +36,7 @@ LEXICONS = {
 PATTERNS = {
     "told to leave": r"(?i)\b(?:shut up|get lost|go away|drop dead)\b",
     "called a name": r"(?i)\byou(?:'re| are)? (?:an? |all |such )*(?:idiot|moron|loser|clown|scum|trash|stupid|pathetic|worthless)",
-    "shouting": r"(?:[A-Z]{4,}[ !]+){4}",
+    "shouting": r"(?<![A-Z])(?:[A-Z]{4,}+[ !]++){4}",
     "exclaiming": r"!{3,}",
 }
 _WORDS = r"[\p{L}]+(?:'[\p{L}]+)?"
@@ -151,7 +151,7 @@ def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
         [(g["votes"], -1 if g["label"] is None else g["label"], float(b)) for g, b in zip(groups, belief)],
         "votes array<int>, known int, belief double",
     )
-    soft = voted.withColumn("known", F.coalesce("label", F.lit(-1))).join(table, ["votes", "known"])
+    soft = voted.withColumn("known", F.coalesce("label", F.lit(-1))).join(F.broadcast(table), ["votes", "known"])  # no larger than the sample
     vocabulary = CountVectorizer(inputCol="words", outputCol="_counts", vocabSize=20_000, minDF=3.0, binary=True)
     soft = soft.select("words", "belief")
     if soft.select(F.explode("words").alias("w")).groupBy("w").count().where("count >= 3").isEmpty():

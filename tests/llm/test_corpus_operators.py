@@ -101,7 +101,8 @@ def test_near_copies_of_odd_rows(spark):
 def test_packed_pieces_hold_every_token_once(spark, sf0001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
-    docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "\U0001f600 <|endoftext|>  x\n" * 3000)], SCHEMA))
+    docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "\U0001f600 <|endoftext|>  x\n" * 3000),
+                                              (-4, f"a{' ' * 2_000_000}b"), (-5, f"a{chr(10) * 1_200_000} b")], SCHEMA))
     pieces = pack_documents(docs, path).toPandas()
     tokenizer = Tokenizer.from_file(path)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
