@@ -161,6 +161,7 @@ def with_kept_lines(
     found = store(repeated_lines(docs, id_col, text_col, min_chars, min_docs), "line-bitmaps")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     same = rows["id"].eqNullSafe(found["id"]) & (F.hash(rows["text"]) == found["text_hash"])
-    return rows.join(found, same, "left").select(
+    # The bitmaps grow with the corpus, so they are never broadcast.
+    return rows.join(found.hint("merge"), same, "left").select(
         rows["id"], "text", keep_lines(F.col("text"), F.col("keep")).alias("kept"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped")
     )
