@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ _PARTITION_ROWS = 20_000
 class LogisticFit:
     coefficients: np.ndarray
     intercept: float
+    model: LogisticRegressionModel | None = None  # None without rows
 
     def logit(self, x: np.ndarray) -> np.ndarray:
         return x @ self.coefficients + self.intercept
@@ -32,8 +34,9 @@ def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: st
         max_iter: int = 2000, tol: float = 1e-10) -> LogisticFit:
     """Fit a table with a vector (or dense array) feature column of width ``dim``.
 
-    Without rows every coefficient is 0. A fit that has not converged after ``max_iter``
-    iterations raises an error.
+    Without rows every coefficient is 0. The solver stops when the objective hardly changes;
+    every partial derivative must then be within 1e-6 (1 + sum of weights) of 0, or it goes
+    on with a smaller ``tol``. A fit that does not get there raises an error.
     """
     total, rows = df.agg(F.sum(weight), F.count("*")).first()
     if not total:
@@ -42,10 +45,23 @@ def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: st
         df = df.withColumn(features, array_to_vector(features))
     # Every iteration is a job over all partitions, so small ones are merged first.
     df = df.coalesce(-(-rows // _PARTITION_ROWS))
-    model = LogisticRegression(
-        featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total), elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
-    ).fit(df)
-    if model.summary.totalIterations >= max_iter:
-        raise RuntimeError(f"the logistic regression has not converged after {max_iter} iterations")
-    return LogisticFit(model.coefficients.toArray(), float(model.intercept))
+    for tol in (tol, tol / 1000, 0.0):
+        model = LogisticRegression(
+            featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total), elasticNetParam=0.0,
+            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
+        ).fit(df)
+        found = LogisticFit(model.coefficients.toArray(), float(model.intercept), model)
+        if np.abs(gradient(found, df, features, label, weight, C)).max() <= 1e-6 * (1 + total):
+            return found
+    raise RuntimeError(f"the logistic regression has not converged after {max_iter} iterations")
+
+
+def gradient(fit: LogisticFit, df: DataFrame, features: str, label: str = "label", weight: str = "weight", C: float = 1.0) -> np.ndarray:
+    """The objective's partial derivatives by each coefficient and, last, by the intercept: one pass over the rows."""
+    wrong = vector_to_array(fit.model.getProbabilityCol())[1 - F.col(label).cast("int")]
+    missed = fit.model.transform(df).select(features, label, (F.col(weight) * wrong).alias("_missed"))
+    sums = missed.groupBy(label).agg(Summarizer.metrics("sum").summary(F.col(features), F.col("_missed")).alias("s"), F.sum("_missed").alias("m"))
+    out = np.append(fit.coefficients, 0.0)
+    for row in sums.collect():  # one row per class
+        out += C * (1 - 2 * int(row[label])) * np.append(row["s"]["sum"].toArray(), row["m"])
+    return out

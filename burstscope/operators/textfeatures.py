@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstscope.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, word_tokens
@@ -42,7 +42,16 @@ def vocabulary(counts: DataFrame, size: int = 20_000) -> DataFrame:
     Term totals are a grouped aggregate; the top-k keeps ``size`` rows per partition
     before one merge, and the rank window runs over those ``size`` rows only.
     """
-    totals = counts.groupBy("term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
+    return most_frequent(term_totals(counts), size)
+
+
+def term_totals(counts: DataFrame, *by: Column) -> DataFrame:
+    """Total and document count of each term, within each value of ``by`` if given."""
+    return counts.groupBy(*by, "term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
+
+
+def most_frequent(totals: DataFrame, size: int) -> DataFrame:
+    """The ``size`` terms with the highest total count (ties by term), ranked from 1."""
     top = totals.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
     w = Window.orderBy(F.desc("total_count"), F.asc("term"))
     return top.select("term", F.row_number().over(w).cast("int").alias("rank"), "total_count", "doc_freq")
@@ -100,8 +109,13 @@ def fit_tfidf(tokens: DataFrame, id_col: str, size: int = 20_000) -> tuple[Tfidf
     counts = term_counts(tokens, id_col)
     n_docs = tokens.count()
     vocab = with_idf(vocabulary(counts, size), n_docs)
+    return tfidf_model(vocab, n_docs), counts
+
+
+def tfidf_model(vocab: DataFrame, n_docs: int) -> TfidfModel:
+    """The model of a vocabulary with idf weights, which its size bounds."""
     rows = vocab.orderBy("rank").select("term", "idf").collect()
-    return TfidfModel(vocab, [r["term"] for r in rows], [float(r["idf"]) for r in rows], n_docs), counts
+    return TfidfModel(vocab, [r["term"] for r in rows], [float(r["idf"]) for r in rows], n_docs)
 
 
 def vocab_from_model(spark, terms: list[str], idf: list[float]) -> DataFrame:

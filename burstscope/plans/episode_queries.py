@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstscope.operators import episodes
+from burstscope.functions.time import utc_day
+from burstscope.operators import aftermath, episodes
 from burstscope.operators.common import broadcast_if_small
 from burstscope.plans.study import CREATED, ENTITY, VOTE, ReviewStudy
 
@@ -80,6 +81,35 @@ def label_reviews(spark: SparkSession, root: str) -> DataFrame:
     return ReviewStudy(spark, root).labeled_reviews
 
 
+def episode_recovery(spark: SparkSession, root: str, window: int = 30) -> DataFrame:
+    """Whole episodes, with each game's volume and negative rate before, during and after: did it recover?"""
+    return aftermath.episode_spans(ReviewStudy(spark, root).labeled_days, ENTITY, window)
+
+
+def episode_hourly_profile(spark: SparkSession, root: str, days_around: int = 2) -> DataFrame:
+    """Hourly volume and negative rate on each episode day and around it: how fast a burst builds and fades."""
+    s = ReviewStudy(spark, root)
+    hour = F.floor(F.unix_seconds(CREATED) / 3600).alias("hour")
+    hours = s.clean_base([ENTITY, CREATED, VOTE]).groupBy(ENTITY, hour).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"))
+    days = hours.groupBy(ENTITY, F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")).alias("day")).agg(
+        F.sum("n").alias("n"), F.sum("n_neg").alias("n_neg"))
+    labeled = episodes.label_days(episodes.score_days(days, ENTITY), s.z_min, s.gap_min)
+    return aftermath.hourly_profile(hours, labeled.where("label = 1 AND day IS NOT NULL"), ENTITY, days_around)
+
+
+def label_threshold_sweep(spark: SparkSession, root: str, z_mins=(2.0, 2.5, 3.0, 4.0, 5.0), gap_mins=(0.1, 0.2, 0.3, 0.4)) -> DataFrame:
+    """How episode days and class sizes change with the two labeling thresholds."""
+    return aftermath.threshold_sweep(ReviewStudy(spark, root).scored, ENTITY, z_mins, gap_mins)
+
+
+def repeat_episode_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Authors of negative reviews during episodes of several games, and how they vote otherwise."""
+    s = ReviewStudy(spark, root)
+    rows = s.clean_base([ENTITY, CREATED, VOTE, "author_steamid"]).withColumn("day", utc_day(CREATED))
+    return aftermath.repeat_authors(rows, s.labeled_days.where("label = 1 AND day IS NOT NULL"), ENTITY, "author_steamid", VOTE)
+
+
 def game_dashboard(spark: SparkSession, root: str, game: str | None = None, min_days: int = 6) -> DataFrame:
     """One game's daily series with volume z-scores and spike flags (default: most clean reviews)."""
     s = ReviewStudy(spark, root)

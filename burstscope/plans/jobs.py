@@ -25,6 +25,7 @@ from burstscope.plans.descriptive import negative_count
 from burstscope.plans.study import CREATED, DEDUP_ORDER, ENTITY, ID, TEXT, VOTE, ReviewStudy
 from burstscope.schema import CLEAN_COLUMNS, EPOCH_RENAMES, REVIEW_COLUMNS, REVIEW_SCHEMA, STANDARDIZED
 from burstscope.sources import layouts
+from burstscope.sources.review_csv import audit_deliveries
 from burstscope.sources.review_csv import ingest_review_csv as parse_review_csv
 
 log = logging.getLogger("burstscope.jobs")
@@ -98,12 +99,13 @@ def run_cohort_export(spark: SparkSession, root: str, out: str, top_n: int = 500
     if names:
         log.warning("watchlist names absent from the English counts: %s", names)
     path = join_path(out, "cohort")
+    chosen = spark.read.parquet(layouts.write_parquet(chosen, join_path(out, "cohort_games")))
     layouts.write_parquet(cohort.extract_cohort(s.reviews, chosen, ENTITY, "language", s.language), path)
     rows = spark.read.parquet(path)
     counts_path = layouts.write_parquet(cohort.watchlist_counts(rows, s.watchlist), join_path(out, "watchlist_counts"))
     log.info("exported reviews of each watchlist game are counted at %s", counts_path)
     return StageOutput("cohort_export", path, rows,
-                       {"missing_watchlist": names, "watchlist_counts": spark.read.parquet(counts_path)})
+                       {"cohort": chosen, "missing_watchlist": names, "watchlist_counts": spark.read.parquet(counts_path)})
 
 
 # -- stage 3 ------------------------------------------------------------------
@@ -258,3 +260,8 @@ def ingest_review_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw CSV exports, quarantine malformed records and return the landed valid rows."""
     files = ReviewStudy(spark, root).table("review_csv", ["file_id", "file_name", "body"])
     return parse_review_csv(files, new_run_dir(spark, "ingest")).rows
+
+
+def csv_delivery_audit(spark: SparkSession, root: str, expect_min: int = 50_000_000) -> DataFrame:
+    """Check each delivered CSV export before loading it: records, malformed ones, repeated ids, games and time span."""
+    return audit_deliveries(ReviewStudy(spark, root).table("review_csv", ["file_id", "file_name", "body"]), expect_min=expect_min)

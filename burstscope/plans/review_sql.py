@@ -419,3 +419,71 @@ FROM means
 STREAM_EPISODE_ALERTS_SQL = "WITH " + LABELED_DAYS_CTE + """
 SELECT game, day, n, z, neg_gap, 0::BIGINT AS batch FROM labeled WHERE label = 1
 """
+
+
+# Runs of consecutive episode days, compared with the 30 dates on either side.
+EPISODE_RECOVERY_SQL = "WITH " + LABELED_DAYS_CTE + """,
+runs AS (
+  SELECT game, day, day - CAST(row_number() OVER (PARTITION BY game ORDER BY day) AS INTEGER) AS run
+  FROM labeled WHERE label = 1 AND day IS NOT NULL
+),
+spans AS (SELECT game, min(day) AS first_day, max(day) AS last_day FROM runs GROUP BY game, run),
+sums AS (
+  SELECT s.game, s.first_day, s.last_day,
+         sum(n) FILTER (WHERE day BETWEEN first_day AND last_day) AS n, sum(n_neg) FILTER (WHERE day BETWEEN first_day AND last_day) AS neg,
+         coalesce(sum(n) FILTER (WHERE day < first_day), 0) AS nb, sum(n_neg) FILTER (WHERE day < first_day) AS negb,
+         coalesce(sum(n) FILTER (WHERE day > last_day), 0) AS na, sum(n_neg) FILTER (WHERE day > last_day) AS nega
+  FROM spans s JOIN daily d ON d.game = s.game AND d.day BETWEEN s.first_day - 30 AND s.last_day + 30
+  GROUP BY s.game, s.first_day, s.last_day
+)
+SELECT game, first_day, last_day, n::BIGINT AS n, neg::DOUBLE / n AS neg_rate,
+       nb::BIGINT AS n_before, negb::DOUBLE / nullif(nb, 0) AS neg_rate_before,
+       na::BIGINT AS n_after, nega::DOUBLE / nullif(na, 0) AS neg_rate_after
+FROM sums
+"""
+
+# 120 hours around each episode day.
+EPISODE_HOURLY_PROFILE_SQL = "WITH " + LABELED_DAYS_CTE + """,
+hours AS (
+  SELECT l.game, l.day AS episode_day, o.hour_offset, epoch(l.day::TIMESTAMP) + 3600 * o.hour_offset AS start
+  FROM labeled l, (SELECT unnest(range(-48, 72)) AS hour_offset) o WHERE l.label = 1 AND l.day IS NOT NULL
+)
+SELECT h.game, h.episode_day, h.hour_offset::INTEGER AS hour_offset, count(k.game)::BIGINT AS n,
+       count(*) FILTER (WHERE k.voted_up = 0)::BIGINT AS n_neg,
+       (count(*) FILTER (WHERE k.voted_up = 0))::DOUBLE / nullif(count(k.game), 0) AS neg_rate
+FROM hours h LEFT JOIN kept k ON k.game = h.game AND k.timestamp_created >= h.start AND k.timestamp_created < h.start + 3600
+GROUP BY h.game, h.episode_day, h.hour_offset
+"""
+
+# Twenty pairs of labeling thresholds.
+LABEL_THRESHOLD_SWEEP_SQL = "WITH " + LABELED_DAYS_CTE + """,
+pairs AS (
+  SELECT z_min::DOUBLE AS z_min, gap_min::DOUBLE AS gap_min
+  FROM (SELECT unnest([2, 2.5, 3, 4, 5]) AS z_min), (SELECT unnest([0.1, 0.2, 0.3, 0.4]) AS gap_min)
+),
+marked AS (
+  SELECT p.*, s.game, s.day, s.n, coalesce(round(z, 9) > z_min, false) AS spike,
+         coalesce(round(z, 9) > z_min AND round(neg_gap, 9) > gap_min, false) AS episode
+  FROM pairs p LEFT JOIN scored s ON true
+)
+SELECT z_min, gap_min, count(*) FILTER (WHERE spike)::BIGINT AS spike_days, count(*) FILTER (WHERE episode)::BIGINT AS episode_days,
+       count(DISTINCT game) FILTER (WHERE episode)::BIGINT AS games,
+       coalesce(sum(n) FILTER (WHERE episode AND day IS NOT NULL), 0)::BIGINT AS class1_rows,
+       coalesce(sum(n) FILTER (WHERE NOT episode AND day IS NOT NULL), 0)::BIGINT AS class0_rows
+FROM marked GROUP BY z_min, gap_min
+"""
+
+# Negative votes of one author in episodes of several games.
+REPEAT_EPISODE_AUTHORS_SQL = "WITH " + LABELED_DAYS_CTE + """,
+votes AS (
+  SELECT c.author_steamid, c.game, c._day, c.voted_up, l.label IS NOT NULL AS inside
+  FROM clean_base c LEFT JOIN (SELECT * FROM labeled WHERE label = 1) l ON c.game = l.game AND c._day = l.day
+  WHERE c.author_steamid IS NOT NULL
+)
+SELECT author_steamid, count(DISTINCT game) FILTER (WHERE inside AND voted_up = 0)::BIGINT AS games,
+       count(*) FILTER (WHERE inside AND voted_up = 0)::BIGINT AS episode_votes,
+       min(_day) FILTER (WHERE inside AND voted_up = 0) AS first_day, max(_day) FILTER (WHERE inside AND voted_up = 0) AS last_day,
+       count(*) FILTER (WHERE NOT inside)::BIGINT AS other_reviews,
+       (count(*) FILTER (WHERE NOT inside AND voted_up = 0))::DOUBLE / nullif(count(*) FILTER (WHERE NOT inside), 0) AS other_neg_rate
+FROM votes GROUP BY author_steamid HAVING count(DISTINCT game) FILTER (WHERE inside AND voted_up = 0) >= 2
+"""

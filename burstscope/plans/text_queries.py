@@ -7,10 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burstscope.operators import clustering, lsa, textfeatures
+from burstscope.config import join_path, new_run_dir
+from burstscope.functions.time import utc_day
+from burstscope.operators import clustering, crossval, episodes, lsa, textfeatures
 from burstscope.operators.classify import coefficient_table
-from burstscope.plans.study import ID
+from burstscope.plans.study import CREATED, ENTITY, ID, TEXT, VOTE
 from burstscope.plans.text_models import KEY, TextStudy
+from burstscope.sources.layouts import write_parquet
 
 log = logging.getLogger("burstscope.text")
 
@@ -158,3 +161,34 @@ def episode_terms(spark: SparkSession, root: str) -> DataFrame:
     # The vocabulary is bounded by its size, so one ranking window over it is small.
     w = Window.orderBy(F.desc_nulls_last("difference"), F.asc("term"))
     return means.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def text_signal_days(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Does text alone reveal an episode? Each game-day's label beside the scores of its reviews.
+
+    Every clean review is scored once with the model saved in ``model_path`` (trained now only
+    without it) and its score stored; the days and their labels come from the stored scores.
+    """
+    t = TextStudy(spark, root, model_path=model_path)
+    rows = t.study.clean_base([ID, TEXT, ENTITY, CREATED, VOTE])
+    path = write_parquet(t.score_corpus(rows).drop(TEXT), join_path(new_run_dir(spark, "text-scores"), "scores"))
+    log.info("the score of every clean review is stored at %s", path)
+    scores = spark.read.parquet(path)
+    labeled = episodes.label_days(episodes.score_days(episodes.daily_series(scores, ENTITY, CREATED, F.col(VOTE) == 0), ENTITY))
+    signal = scores.where(F.col("probability").isNotNull()).groupBy(ENTITY, utc_day(CREATED).alias("day")).agg(
+        F.count(F.lit(1)).alias("scored"), F.avg("probability").alias("mean_probability"), F.avg(F.col("prediction").cast("double")).alias("flagged_share"))
+    return labeled.where("day IS NOT NULL").join(signal, [ENTITY, "day"], "left").select(
+        ENTITY, "day", "n", "label", F.coalesce("scored", F.lit(0)).alias("scored"), "mean_probability", "flagged_share")
+
+
+def unseen_game_predictions(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Class-1 probability of every balanced-set review under a model that never saw its game.
+
+    A split by row puts reviews of one episode on both sides; here whole games are held out.
+    Precision, recall and F1 of class 1 are logged per fold and over all rows.
+    """
+    t = TextStudy(spark, root)
+    found = crossval.grouped_predictions(t.balanced, KEY, TEXT, "label", ENTITY, folds, t.vocab_size, t.C)
+    report = crossval.class_report(found).orderBy(F.asc_nulls_last("fold")).collect()
+    log.info("class 1 on unseen games, per fold and over all rows:\n%s", "\n".join(str(r.asDict()) for r in report))
+    return found.select(ID, ENTITY, "label", "fold", "probability")

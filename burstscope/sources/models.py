@@ -1,16 +1,22 @@
-"""Storing and reloading a fitted text model: a Spark ML vectorizer and a coefficient table."""
+"""Storing and reloading a fitted text model: a Spark ML vectorizer, its classifier and a coefficient table."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from burstscope.config import join_path
 
 
-def save_text_model(path: str, vectorizer: PipelineModel, coefficients: DataFrame) -> str:
-    """Write the vectorizer pipeline and the coefficient table (term, coefficient) under ``path``."""
+def save_text_model(path: str, vectorizer: PipelineModel, coefficients: DataFrame, classifier: LogisticRegressionModel | None) -> str:
+    """Write the vectorizer pipeline, the coefficient table (term, coefficient) and the classifier under ``path``.
+
+    A model fitted without any row has no classifier; its coefficients are all 0.
+    """
     vectorizer.write().overwrite().save(join_path(path, "vectorizer"))
+    if classifier is not None:
+        classifier.write().overwrite().save(join_path(path, "classifier"))
     coefficients.write.mode("overwrite").parquet(join_path(path, "coefficients"))
     return path
 
@@ -18,3 +24,10 @@ def save_text_model(path: str, vectorizer: PipelineModel, coefficients: DataFram
 def load_text_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame]:
     """The vectorizer pipeline and the coefficient table stored by ``save_text_model``."""
     return PipelineModel.load(join_path(path, "vectorizer")), spark.read.parquet(join_path(path, "coefficients"))
+
+
+def load_classifier(spark: SparkSession, path: str) -> LogisticRegressionModel | None:
+    """The classifier stored by ``save_text_model``, or None for a model fitted without rows."""
+    if spark.read.parquet(join_path(path, "coefficients")).where("coefficient != 0").isEmpty():
+        return None
+    return LogisticRegressionModel.load(join_path(path, "classifier"))

@@ -1,16 +1,19 @@
-"""Ingest raw CSV export files into typed review rows.
-
-Each input row holds one whole CSV file (a header line, then records). The bodies are
-landed as files, one folder per file id, and parsed by Spark's multi-line CSV reader
-(quoted fields may hold commas, line breaks and doubled quotes). Every field is read
-as a string by position, then mapped to its column through the file's own header and
-validated against the column's type. Records with the wrong field count or a field
-that does not parse are quarantined with their raw text; valid rows are landed as
-Parquet, so every later reader sees the same rows whatever columns it selects.
+"""Raw CSV export files as typed review rows.
+
+``split_records`` cuts whole files held in a column into records and keeps each record's exact
+text; ``ingest_review_csv`` types them, lands the valid rows and quarantines the others.
+``read_csv`` reads files on disk with Spark's multi-line reader, which never holds a whole file.
+
+Records may have quoted fields with commas, line breaks and doubled quotes. Fields are mapped
+to columns by the file's own header and checked against the column's type; a record with the
+wrong number of fields or a value that does not parse is malformed. All fields are checked
+whatever columns are read, so every selection sees the same rows.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +23,15 @@ from pyspark.sql import types as T
 from burstscope.config import join_path
 from burstscope.schema import REVIEW_FIELDS
 
+log = logging.getLogger("burstscope.csv")
+
 _CORRUPT = "_corrupt_record"
 _INT_RE = r"\A-?[0-9]+\z"
 _DOUBLE_RE = r"\A-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+# A quote opens a quoted field only at the field's start. One that is never closed runs to the end of the file.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\n]*+|\z)|[^",\n][^,\n]*+|)'
+_RECORD = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+(?:\n|\z)"
+_FIELD = r'("(?:[^"]++|"")*+"|[^",][^,]*+|),'
 
 
 @dataclass
@@ -35,12 +44,8 @@ class IngestResult:
     quarantine_path: str
 
 
-def _positional_schema(width: int, with_file_id: bool) -> T.StructType:
-    fields = [T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)]
-    fields.append(T.StructField(_CORRUPT, T.StringType(), True))
-    if with_file_id:
-        fields.append(T.StructField("file_id", T.LongType(), True))
-    return T.StructType(fields)
+def _positional_schema(width: int) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType(), True) for name in [*(f"_c{i}" for i in range(width)), _CORRUPT]])
 
 
 def _parsed_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -60,30 +65,56 @@ def _header_names(line: Column) -> Column:
     return F.split(F.translate(line, '"\r', ""), ",")
 
 
-def _csv_quote(c: Column) -> Column:
-    needs = c.rlike('[",\r\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(
-        F.coalesce(c, F.lit(""))
-    )
+def _fields(record: Column) -> Column:
+    """The fields of a record without their quotes, or null if it is not well formed."""
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    unquoted = F.transform(raw, lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(F.array_join(raw, ",") == record, unquoted)
+
 
+def split_records(files: DataFrame, body_col: str = "body") -> DataFrame:
+    """One row per record of each file: the other columns of ``files``, ``header`` and ``fields``, and the exact text.
+
+    ``fields`` is null where quotes are out of place. Empty lines outside quotes are no
+    records; a file without any record after its header gives no row.
+    """
+    others = [c for c in files.columns if c != body_col]
+    whole = F.regexp_extract_all(F.col(body_col), F.lit(_RECORD), F.lit(0))
+    lines = F.filter(F.transform(whole, lambda x: F.regexp_replace(x, r"\r?\n\z", "")), lambda x: x != "")
+    split = files.select(*others, lines.alias("_lines")).select(
+        *others, _fields(F.get("_lines", F.lit(0))).alias("header"), F.explode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines"), F.lit(1)))).alias("record")
+    )
+    return split.withColumn("fields", _fields(F.col("record")))
 
-def parse_csv_files(spark, path: str, fields=REVIEW_FIELDS, headers: DataFrame | None = None) -> DataFrame:
-    """Parse headed CSV files under ``path`` into typed columns with a validity flag.
 
-    Every field is read as a string by position (the multi-line reader handles quoted
-    commas, line breaks and doubled quotes), mapped to its column through the file's
-    own header line, and checked against the column's type. Output: ``file_id`` (the
-    given expression, or the file path), ``_valid``, ``_record`` (the raw text) and
-    one typed column per field.
+def typed_records(files: DataFrame, fields: Sequence[tuple[str, T.DataType]] = REVIEW_FIELDS, body_col: str = "body",
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Every record of each file with the other columns of ``files``, ``valid``, ``record`` and the typed columns.
 
-    ``headers`` gives each file's header line as ``(file_id, header)`` for files
-    landed one folder per ``file_id``; without it, each file's header is the line
-    whose comma-separated names are exactly the column names, in any order.
+    ``fields`` names the columns a file must have, each with the type to read it as;
+    ``columns`` are the ones to return (default: all). Columns of malformed records may be null.
+    """
+    others = [c for c in files.columns if c != body_col]
+    ok = F.col("fields").isNotNull() & (F.size("fields") == len(fields)) & (F.size("header") == len(fields))
+    typed = []
+    for name, dtype in fields:
+        value, accepted = _parsed_value(F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1), dtype)
+        ok = ok & accepted & F.array_contains("header", name)
+        if columns is None or name in columns:
+            typed.append(value.cast(dtype).alias(name))
+    return split_records(files, body_col).select(*others, F.coalesce(ok, F.lit(False)).alias("valid"), "record", *typed)
+
+
+def parse_csv_files(spark, path: str, fields=REVIEW_FIELDS) -> DataFrame:
+    """Headed CSV files under ``path`` as typed columns with a validity flag, ``_valid``.
+
+    Every field is read as a string by position and mapped to its column through the file's
+    own header: the line whose comma-separated names are exactly the column names.
     """
     width = len(fields)
     names = [n for n, _ in fields]
     parsed = (
-        spark.read.schema(_positional_schema(width, with_file_id=headers is not None))
+        spark.read.schema(_positional_schema(width))
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -96,40 +127,20 @@ def parse_csv_files(spark, path: str, fields=REVIEW_FIELDS, headers: DataFrame |
         .csv(path)
         .withColumn("_file", F.input_file_name())
     )
-    if headers is not None:
-        key, found = "file_id", headers.select("file_id", F.col("header").alias("_h"))
-    else:
-        key = "_file"
-        lines = spark.read.text(path).withColumn("_file", F.input_file_name())
-        tokens = _header_names(F.col("value"))
-        wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
-        found = lines.where(F.array_sort(tokens) == wanted).groupBy("_file").agg(F.min("value").alias("_h"))
-    # Per file, the position of each column in its header line (0 when absent).
+    lines = spark.read.text(path).withColumn("_file", F.input_file_name())
+    wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
+    found = lines.where(F.array_sort(_header_names(F.col("value"))) == wanted).groupBy("_file").agg(F.min("value").alias("_h"))
+    # Per file, the position of each column in its header line.
     header = _header_names(F.col("_h"))
-    positions = found.select(
-        key, *[F.array_position(header, F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(names)]
-    )
+    positions = found.select("_file", *[F.array_position(header, F.lit(name)).cast("int").alias(f"_p{i}") for i, name in enumerate(names)])
     positional = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    by_name = parsed.join(positions, key, "left").select(
-        F.col(key).alias("file_id"),
-        _CORRUPT,
-        *[F.col(f"_c{i}") for i in range(width)],
-        *[F.when(F.col(f"_p{i}") > 0, F.element_at(positional, F.col(f"_p{i}"))).alias(f"_r{i}") for i in range(width)],
-        *[(F.col(f"_p{i}") > 0).alias(f"_h{i}") for i in range(width)],
-    )
-    typed_cols, valid = [], F.col(_CORRUPT).isNull()
+    rows = parsed.join(positions, "_file", "left")
+    typed_cols, valid = [], F.col(_CORRUPT).isNull() & F.col("_p0").isNotNull()
     for i, (name, dtype) in enumerate(fields):
-        value, ok = _parsed_value(F.col(f"_r{i}"), dtype)
+        value, ok = _parsed_value(F.get(positional, F.col(f"_p{i}") - 1), dtype)
         typed_cols.append(value.cast(dtype).alias(name))
-        valid = valid & ok & F.col(f"_h{i}")
-    return by_name.select(
-        "file_id",
-        valid.alias("_valid"),
-        F.coalesce(F.col(_CORRUPT), F.concat_ws(",", *[_csv_quote(F.col(f"_c{i}")) for i in range(width)])).alias(
-            "_record"
-        ),
-        *typed_cols,
-    )
+        valid = valid & ok
+    return rows.select(valid.alias("_valid"), *typed_cols)
 
 
 def read_csv(spark, path: str, fields=REVIEW_FIELDS, columns: list[str] | None = None) -> DataFrame:
@@ -139,7 +150,7 @@ def read_csv(spark, path: str, fields=REVIEW_FIELDS, columns: list[str] | None =
     are skipped. For the same rows whatever the projection, land the result first
     (``ingest_review_csv`` does).
     """
-    rows = parse_csv_files(spark, path, fields).where("_valid").drop("_valid", "_record", "file_id")
+    rows = parse_csv_files(spark, path, fields).where("_valid").drop("_valid")
     return rows.select(*columns) if columns else rows
 
 
@@ -147,34 +158,48 @@ def ingest_review_csv(files: DataFrame, work_dir: str, *, id_col: str = "file_id
     """Parse CSV bodies into review rows; land valid rows and quarantined records.
 
     ``files`` has one row per CSV file: an id and the whole text. ``work_dir`` is a
-    fresh folder on shared storage; the job writes ``raw/``, ``rows/`` and
-    ``quarantine/`` under it.
+    fresh folder on shared storage; the job writes ``rows/`` and ``quarantine/`` under it,
+    the latter with each malformed record exactly as it stands in the file.
     """
     spark = files.sparkSession
-    raw_dir = join_path(work_dir, "raw")
-    rows_dir = join_path(work_dir, "rows")
-    quarantine_dir = join_path(work_dir, "quarantine")
-
-    # One folder per file, holding exactly that file's text.
-    (
-        files.select(F.col(id_col).alias("file_id"), F.col(body_col).alias("value"))
-        .repartition("file_id")
-        .write.mode("overwrite")
-        .partitionBy("file_id")
-        .text(raw_dir)
-    )
-    headers = files.select(F.col(id_col).alias("file_id"),
-                           F.substring_index(F.col(body_col), "\n", 1).alias("header"))
-    # Parse once; both outputs come from the same parsed rows.
-    staged = parse_csv_files(spark, raw_dir, REVIEW_FIELDS, headers).persist()
-    staged.where("_valid").drop("_valid", "_record").write.mode("overwrite").parquet(rows_dir)
-    staged.where("NOT _valid").select("file_id", F.col("_record").alias("record")).write.mode("overwrite").parquet(
-        quarantine_dir
-    )
-    staged.unpersist()
+    parsed = typed_records(files.select(F.col(id_col).alias("file_id"), F.col(body_col).alias("body"))).persist()
+    rows_dir, quarantine_dir = join_path(work_dir, "rows"), join_path(work_dir, "quarantine")
+    # Both outputs come from the same parsed records.
+    parsed.where("valid").drop("valid", "record").write.parquet(rows_dir)
+    parsed.where("NOT valid").select("file_id", "record").write.parquet(quarantine_dir)
+    parsed.unpersist()
     return IngestResult(
         rows=spark.read.parquet(rows_dir),
         quarantine=spark.read.parquet(quarantine_dir),
         rows_path=rows_dir,
         quarantine_path=quarantine_dir,
     )
+
+
+def audit_deliveries(files: DataFrame, fields: Sequence[tuple[str, T.DataType]] = REVIEW_FIELDS, expect_min: int = 50_000_000) -> DataFrame:
+    """What each delivered file holds: records, malformed ones, and of the valid ones the English, games, repeated ids and time span.
+
+    Truncated downloads show up as a short last record, few records or an early end. A
+    warning is logged when all files together hold fewer than ``expect_min`` records.
+    """
+    wanted = ["language", "game", "recommendationid", "timestamp_created"]
+    records = typed_records(files.select("file_id", "body"), fields, columns=wanted)
+    valid = F.col("valid")
+    of_valid = lambda c: F.when(valid, F.col(c))
+    counted = records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~valid).alias("malformed"),
+        F.count_if(valid & (F.col("language") == "english")).alias("english"),
+        F.count_distinct(of_valid("game")).alias("games"),
+        (F.count(of_valid("recommendationid")) - F.count_distinct(of_valid("recommendationid"))).alias("repeated_ids"),
+        F.min(of_valid("timestamp_created")).alias("first_created"),
+        F.max(of_valid("timestamp_created")).alias("last_created"),
+    )
+    counts = ["records", "malformed", "english", "games", "repeated_ids"]
+    audit = files.select("file_id", "file_name").join(counted, "file_id", "left").select(
+        "file_id", "file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "first_created", "last_created"
+    ).persist()
+    total = audit.agg(F.sum("records")).first()[0] or 0
+    if total < expect_min:
+        log.warning("the delivered files hold %d records, fewer than the expected %d: some may be truncated", total, expect_min)
+    return audit

@@ -10,10 +10,13 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from burstscope.operators import cleaning
 from burstscope.plans.study import DEDUP_ORDER
 from burstscope.schema import REVIEW_COLUMNS, REVIEW_FIELDS, REVIEW_SCHEMA
-from burstscope.sources.review_csv import ingest_review_csv
+from burstscope.sources.review_csv import audit_deliveries, ingest_review_csv, typed_records
 from burstscope.streaming import reviews as rs
 
 HEADER = ["review", "recommendationid"] + [c for c in REVIEW_COLUMNS if c not in ("review", "recommendationid")]
@@ -101,6 +104,24 @@ def test_ingest_matches_a_plain_parse(spark, sf001, tmp_path):
     assert have == want
 
 
+def test_delivery_audit_and_exact_text_of_malformed_records(spark, tmp_path):
+    # Made-up files for the test: odd quoting, an unclosed quote, empty lines, no records, no text.
+    types = [("recommendationid", T.LongType()), ("game", T.StringType()), ("language", T.StringType()), ("timestamp_created", T.LongType())]
+    head = "game,recommendationid,timestamp_created,language\n"
+    good = 'A,1,50,english\n\n"A ""b"",\n",1,,english\r\n5" pipe,2,70,"german"\n,,,\n'
+    bad = ['"A",x,1,english', '"A"b,1,1,english', "A,1,1", '"A",3,1,english,"extra"', '"open,1,2,english\nA,5,6,english\n']
+    bodies = [head + good + "\n".join(bad), head, "", None, "wrong,header\n1,2\n", head + "B,9,9,english"]
+    files = spark.createDataFrame([(i, f"{i}.csv", b) for i, b in enumerate(bodies)], "file_id long, file_name string, body string")
+    audit = {r["file_id"]: tuple(r)[2:] for r in audit_deliveries(files, types).collect()}
+    nothing = (0, 0, 0, 0, 0, None, None)
+    assert audit == {0: (9, 5, 2, 3, 1, 50, 70), 1: nothing, 2: nothing, 3: nothing, 4: (1, 1, 0, 0, 0, None, None), 5: (1, 0, 1, 1, 0, 9, 9)}
+    records = typed_records(files.select("file_id", "body"), types)
+    assert [r["record"] for r in records.where("NOT valid AND file_id = 0").collect()] == [b.removesuffix("\n") for b in bad]
+    assert {r["game"] for r in records.where("valid AND file_id = 0").collect()} == {"A", 'A "b",\n', '5" pipe', None}
+    long = head + f'"{"x,y" * 1_000_000}",1,1,english\n' * 2
+    assert typed_records(files.limit(1).select("file_id", F.lit(long).alias("body")), types).where("valid").count() == 2
+
+
 def _review(rid, created, text, game="G", vote=1):
     row = {c: None for c in REVIEW_COLUMNS}
     row.update(recommendationid=rid, game=game, language="english", review=text, timestamp_created=created,

@@ -41,6 +41,10 @@ CASES = [
     (e.watchlist_episode_days, q.WATCHLIST_EPISODE_DAYS_SQL),
     (e.label_reviews, q.LABEL_REVIEWS_SQL),
     (e.game_dashboard, q.GAME_DASHBOARD_SQL),
+    (e.episode_recovery, q.EPISODE_RECOVERY_SQL),
+    (e.episode_hourly_profile, q.EPISODE_HOURLY_PROFILE_SQL),
+    (e.label_threshold_sweep, q.LABEL_THRESHOLD_SWEEP_SQL),
+    (e.repeat_episode_authors, q.REPEAT_EPISODE_AUTHORS_SQL),
 ]
 
 
