@@ -97,17 +97,6 @@ def complement_nb_predict(long: DataFrame, weights: DataFrame, ids: DataFrame, i
     ).drop("_s0", "_s1")
 
 
-def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "prediction",
-                     model_col: Column | None = None) -> DataFrame:
-    """Counts of (label, prediction) pairs with empty cells as 0."""
-    counts = pred.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("n"))
-    spark = pred.sparkSession
-    cells = spark.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], f"{label} int, {prediction} int")
-    return cells.join(counts, [label, prediction], "left").select(
-        label, prediction, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
-
-
 def classification_report(confusion: DataFrame, by: str = "model") -> DataFrame:
     """Per class precision, recall, F1, support; accuracy; macro and support-weighted means."""
 

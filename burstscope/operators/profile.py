@@ -30,28 +30,52 @@ def polarity(df: DataFrame, vote: str) -> DataFrame:
     )
 
 
-def text_usage_stats(df: DataFrame, text: str, minutes: str, decimals: int | None = 1, exact: bool = True,
-                     accuracy: int = 10_000) -> DataFrame:
-    """Mean and median text length (code points) and minutes as hours.
+def exact_median(values: DataFrame, column: str, bins: int = 4096) -> float | None:
+    """Median of an integer column, nulls left out; an even count gives the mean of the middle two.
 
-    ``exact`` medians interpolate between the two middle values; otherwise the
-    medians come from a mergeable quantile sketch whose rank error is 1 / accuracy.
+    A histogram of at most ``bins`` counts is narrowed around the middle ranks until each bin
+    is one value, so no task ever holds the distinct values. ``values`` is read a few times.
     """
+    low, high, count = values.agg(F.min(column), F.max(column), F.count(column)).first()
+    if not count:
+        return None
+
+    def value_at(rank: int, low: int, high: int) -> int:
+        while low < high:
+            width = -(-(high - low + 1) // bins)
+            inside = values.where(F.col(column).between(low, high))
+            bin_of = F.floor((F.col(column) - low) / width).alias("bin")
+            for row in sorted(inside.groupBy(bin_of).count().collect()):
+                if rank < row["count"]:
+                    low, high = low + row["bin"] * width, min(low + (row["bin"] + 1) * width - 1, high)
+                    break
+                rank -= row["count"]
+        return low
+
+    first = value_at((count - 1) // 2, low, high)
+    return float(first) if count % 2 else (first + value_at(count // 2, low, high)) / 2
+
+
+def text_usage_stats(df: DataFrame, text: str, minutes: str) -> DataFrame:
+    """Exact mean and median text length (code points) and minutes as hours, to one decimal."""
+    values = df.select(char_length(text).cast("long").alias("length"), F.col(minutes).cast("long").alias("minutes")).persist()
+    medians = {c: exact_median(values, c) for c in ("length", "minutes")}
+    mean_length, mean_hours = values.agg(F.avg("length"), F.avg(F.col("minutes") / 60.0)).first()
+    values.unpersist()
+    median_hours = None if medians["minutes"] is None else medians["minutes"] / 60
+    stats = df.sparkSession.createDataFrame(
+        [(mean_length, medians["length"], mean_hours, median_hours)],
+        "mean_length double, median_length double, mean_hours double, median_hours double")
+    return stats.select(*[round_half_up(c, 1).alias(c) for c in stats.columns])
+
+
+def approx_text_usage_stats(df: DataFrame, text: str, minutes: str, accuracy: int = 10_000) -> DataFrame:
+    """As ``text_usage_stats``, unrounded and in one pass: the medians' rank error is 1 / ``accuracy``."""
     length = char_length(text).cast("double")
     hours = F.col(minutes).cast("double") / 60.0
-
-    def med(c: Column) -> Column:
-        return F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy).cast("double")
-
-    def rnd(c: Column) -> Column:
-        return round_half_up(c, decimals) if decimals is not None else c
-
-    return df.agg(
-        rnd(F.avg(length)).alias("mean_length"),
-        rnd(med(length)).alias("median_length"),
-        rnd(F.avg(hours)).alias("mean_hours"),
-        rnd(med(hours)).alias("median_hours"),
-    )
+    median = lambda c: F.percentile_approx(c, 0.5, accuracy).cast("double")
+    return df.agg(F.avg(length).alias("mean_length"), median(length).alias("median_length"),
+                  F.avg(hours).alias("mean_hours"), median(hours).alias("median_hours"))
 
 
 def correlations(df: DataFrame, pairs: Mapping[str, tuple[Column | str, Column | str]], decimals: int = 3) -> DataFrame:

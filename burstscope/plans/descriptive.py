@@ -115,14 +115,13 @@ def vote_polarity(spark: SparkSession, root: str) -> DataFrame:
 def text_usage_stats(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean and median of review length and of playtime at review in hours."""
     rows = ReviewStudy(spark, root).clean_base([TEXT, "author_playtime_at_review"])
-    return profile.text_usage_stats(rows, TEXT, "author_playtime_at_review", decimals=1, exact=True)
+    return profile.text_usage_stats(rows, TEXT, "author_playtime_at_review")
 
 
 def approx_text_usage_stats(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based medians (rank error 1/accuracy) and exact means, unrounded."""
     rows = ReviewStudy(spark, root).clean_base([TEXT, "author_playtime_at_review"])
-    out = profile.text_usage_stats(rows, TEXT, "author_playtime_at_review", decimals=None, exact=False,
-                                   accuracy=accuracy)
+    out = profile.approx_text_usage_stats(rows, TEXT, "author_playtime_at_review", accuracy)
     return out.select("median_length", "median_hours", "mean_length", "mean_hours")
 
 

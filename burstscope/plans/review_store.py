@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.config import join_path, new_run_dir
@@ -67,50 +67,73 @@ class ReviewStore:
         return self.spark.read.schema(_RECORDS).parquet(self._folder("records"))
 
     @property
-    def clean(self) -> DataFrame:
-        """The clean table: its z-scores depend on all rows, so they are added when it is read."""
+    def clean_base(self) -> DataFrame:
+        """The clean table without its z-scores."""
         kept = cleaning.drop_blank_text(self.records.drop(_FOLDER), TEXT)
-        return cleaning.standardize(cleaning.convert_epochs(kept, EPOCH_RENAMES, drop=("steam_china_location",)), STANDARDIZED).select(*CLEAN_COLUMNS)
+        return cleaning.convert_epochs(kept, EPOCH_RENAMES, drop=("steam_china_location",))
+
+    @property
+    def clean(self) -> DataFrame:
+        """The clean table; its z-scores depend on all rows, so they are added when it is read."""
+        return cleaning.standardize(self.clean_base, STANDARDIZED).select(*CLEAN_COLUMNS)
 
     @property
     def daily(self) -> DataFrame:
         """Volume and negative count per game and day over the whole history; filter it by game for one game's series."""
         counts = self.spark.read.schema(_DAYS).parquet(self._folder("days"))
-        return counts.groupBy(ENTITY, "day").agg(F.sum("n").alias("n"), F.sum("n_neg").alias("n_neg"))
+        return counts.groupBy(ENTITY, "day").agg(F.sum("n").alias("n"), F.sum("n_neg").alias("n_neg")).where("n > 0")
+
+    def labeled_days(self, z_min: float = 3.0, gap_min: float = 0.20) -> DataFrame:
+        """Every game-day with its score and episode label, against the whole history."""
+        return episodes.label_days(episodes.score_days(self.daily, ENTITY), z_min, gap_min)
 
     def _replace(self, rows: DataFrame) -> None:
         """Write the earliest record per id, and the counts, of every folder that ``rows`` cover in full."""
-        folder = F.coalesce(F.floor(F.col(ID) / self.ids_per_folder), F.lit(-1)).cast("long")
-        first = cleaning.dedup_earliest(rows.select(*REVIEW_COLUMNS), ID, DEDUP_ORDER).withColumn(_FOLDER, folder)
+        first = cleaning.dedup_earliest(rows.select(*REVIEW_COLUMNS), ID, DEDUP_ORDER).withColumn(_FOLDER, self._folder_of_id())
         # The new folders are complete before the first old one is given up.
-        staged = self.spark.read.schema(_RECORDS).parquet(write_parquet(first, new_run_dir(self.spark, "staged-reviews")))
-        days = staged.where(~is_blank(TEXT)).groupBy(_FOLDER, ENTITY, utc_day_of_epoch("timestamp_created").alias("day")).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"))
+        staged = self.spark.read.schema(_RECORDS).parquet(write_parquet(first, self._folder("staged")))
+        # Days left with blank texts only count 0, so that every folder of records has one of counts to replace the old one.
+        days = staged.groupBy(_FOLDER, ENTITY, utc_day_of_epoch("timestamp_created").alias("day")).agg(
+            F.count_if(~is_blank(TEXT)).alias("n"), F.count_if(~is_blank(TEXT) & (F.col(VOTE) == 0)).alias("n_neg"))
         for name, table in (("records", staged), ("days", days)):
             writer = table.hint("rebalance", F.col(_FOLDER)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(_FOLDER).parquet(self._folder(name))
 
+    def _folder_of_id(self) -> Column:
+        return F.coalesce(F.floor(F.col(ID) / self.ids_per_folder), F.lit(-1)).cast("long")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge records, of which those of the cohort's games count."""
+        new = rows.join(F.broadcast(self.cohort), ENTITY, "left_semi").select(*REVIEW_COLUMNS).persist()
+        touched = [r[0] for r in new.select(self._folder_of_id()).distinct().collect()]  # no more than there are folders
+        if touched:
+            self._replace(self.records.where(F.col(_FOLDER).isin(touched)).select(*REVIEW_COLUMNS).unionByName(new))
+        new.unpersist()
+
     def merge(self, rows: DataFrame, z_min: float = 3.0, gap_min: float = 0.20) -> DataFrame:
-        """Merge records of the cohort's games and return the game-days whose volume or label changed.
+        """Merge records and return the game-days whose volume or label changed, as ``label_changes`` does.
 
         Labels are taken over the whole history before and after, so a day without new
-        records can change, too. Volumes are 0 and labels null where a game-day does not exist.
+        records can change, too.
         """
 
         def labeled() -> DataFrame:
-            days = episodes.label_days(episodes.score_days(self.daily, ENTITY), z_min, gap_min).select(ENTITY, "day", "n", "label")
+            days = self.labeled_days(z_min, gap_min)
             return self.spark.read.schema(days.schema).parquet(write_parquet(days, new_run_dir(self.spark, "labeled-days")))
 
         before = labeled()
-        new = rows.join(F.broadcast(self.cohort), ENTITY, "left_semi").select(*REVIEW_COLUMNS).persist()
-        folder = F.coalesce(F.floor(F.col(ID) / self.ids_per_folder), F.lit(-1)).cast("long")
-        touched = [r[0] for r in new.select(folder).distinct().collect()]  # no more than there are folders
-        if touched:
-            self._replace(self.records.where(F.col(_FOLDER).isin(touched)).select(*REVIEW_COLUMNS).unionByName(new))
-        new.unpersist()
-        sides = before.withColumn("side", F.lit(0)).unionByName(labeled().withColumn("side", F.lit(1)))
-        of = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column)))
-        both = sides.groupBy(ENTITY, "day").agg(
-            F.coalesce(of("n", 0), F.lit(0)).alias("n_before"), F.coalesce(of("n", 1), F.lit(0)).alias("n_after"),
-            of("label", 0).alias("label_before"), of("label", 1).alias("label_after"))
-        return both.where("n_before != n_after OR NOT label_before <=> label_after")
+        self.upsert(rows)
+        return label_changes(before, labeled())
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Game-days whose volume or label differs between two labelings, with the later scores.
+
+    Volumes are 0 and labels null where a game-day does not exist.
+    """
+    sides = before.withColumn("side", F.lit(0)).unionByName(after.withColumn("side", F.lit(1)))
+    of = lambda column, side: F.max(F.when(F.col("side") == side, F.col(column)))
+    both = sides.groupBy(ENTITY, "day").agg(
+        F.coalesce(of("n", 0), F.lit(0)).alias("n_before"), F.coalesce(of("n", 1), F.lit(0)).alias("n_after"),
+        of("label", 0).alias("label_before"), of("label", 1).alias("label_after"), of("z", 1).alias("z"), of("neg_gap", 1).alias("neg_gap"))
+    return both.where("n_before != n_after OR NOT label_before <=> label_after")

@@ -36,7 +36,7 @@ def merge_csv_exports(spark: SparkSession, root: str, store_path: str | None = N
     files = ReviewStudy(spark, root).table("review_csv", ["file_id", "body"])
     delivered = jobs.parse_review_csv(files, new_run_dir(spark, "ingest"))
     log.info("malformed records of the delivery are stored at %s", delivered.quarantine_path)
-    return store.merge(delivered.rows.where(F.col("language") == "english"))
+    return store.merge(delivered.rows.where(F.col("language") == "english")).drop("z", "neg_gap")
 
 
 def stored_game_series(store: ReviewStore, game: str, min_days: int = 6) -> DataFrame:

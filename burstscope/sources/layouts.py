@@ -85,10 +85,3 @@ def write_csv(df: DataFrame, path: str, null_marker: str = "\\N") -> str:
 def read_csv_copy(spark: SparkSession, path: str, schema: str, null_marker: str = "\\N") -> DataFrame:
     """Read a copy written by ``write_csv`` with its declared schema."""
     return spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", null_marker).csv(path)
-
-
-def register(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
-    """Name a result as a temporary view, persisting it first when it is read again."""
-    out = df.persist() if persist else df
-    out.createOrReplaceTempView(name)
-    return out

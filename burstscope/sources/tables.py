@@ -13,13 +13,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     """Scan ``<root>/<name>.parquet``, optionally projected so the scan reads only those columns."""
     df = spark.read.parquet(join_path(root, f"{name}.parquet"))
     return df.select(*columns) if columns else df
-
-
-def values_table(spark: SparkSession, values: Sequence[str], name: str = "value") -> DataFrame:
-    """A one-column table from a short list of strings (a parameter list)."""
-    return spark.createDataFrame([(v,) for v in values], f"{name} string")
-
-
-def preview(df: DataFrame, n: int = 5) -> tuple[list[str], list]:
-    """Column names and the first n rows, for a quick look at an input."""
-    return df.columns, df.limit(n).collect()

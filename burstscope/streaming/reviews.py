@@ -1,134 +1,42 @@
 """Structured Streaming jobs over arriving review records.
 
-* ``census_stream``: English rows per game, a stateful streaming aggregation whose
-  full result is written as a table after every micro-batch.
-* ``review_stream``: a streaming aggregation keeps, per review id, the earliest-created
-  cohort row seen so far, by the same grouped minimum as batch cleaning. Each micro-batch
-  then writes, under its own batch id: the rows of the ids it touched (the clean table is
-  the latest such row per id), the changes to daily volume and negative counts per game and
-  day, and alert rows for game-days that have just become episodes.
-
-Every ``compact_every`` batches the summed daily table and the latest row per id are also
-written as snapshots, so reads merge a bounded number of batches. Outputs written per batch
-id are overwritten when a batch is replayed after a restart, and the checkpoint records which
-input files and state were committed, so a restart neither loses nor repeats rows. No
-watermark is used: a late record, however old, still updates its day. The state holds one
-row per id; for long streams, set Spark's RocksDB state store, which keeps it on disk.
+* ``census_stream``: English rows per game, a stateful streaming aggregation whose full
+  result is written after every micro-batch.
+* ``review_stream``: every micro-batch is merged into a ``ReviewStore``. What is known of each
+  review id lies in the store, in folders of consecutive ids, so the stream itself keeps no
+  state: a batch rewrites the folders its ids fall into and leaves nothing behind. Merging
+  is idempotent, so a batch that is replayed after a restart changes nothing, and a late
+  record, however old, still finds its id and its day.
+
+Results that each batch replaces are written to two places in turn, so readers find the last
+complete one meanwhile.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.config import join_path
-from burstscope.functions.text import is_blank
-from burstscope.functions.time import utc_day_of_epoch
-from burstscope.operators import cleaning, episodes
-from burstscope.schema import EPOCH_RENAMES, REVIEW_COLUMNS, REVIEW_SCHEMA
+from burstscope.plans.review_store import ReviewStore, label_changes
+from burstscope.schema import REVIEW_SCHEMA
+from burstscope.sources.layouts import write_parquet
 
-ID = "recommendationid"
-ORDER_KEYS = ("timestamp_created", "timestamp_updated", "votes_up", "review")
+_CENSUS = "game string, review_count bigint, batch bigint"
+_LABELS = "game string, day date, n bigint, n_neg bigint, z double, neg_gap double, label int"
+_ALERTS = "game string, day date, n bigint, z double, neg_gap double, batch bigint"
 
 
 def source_stream(spark: SparkSession, root: str, name: str = "reviews", files_per_batch: int = 1) -> DataFrame:
-    """Review records arriving in ``root`` as Parquet files or folders of them, named ``<name>*.parquet``."""
-    return (
-        spark.readStream.schema(REVIEW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(join_path(root, f"{name}*.parquet"))
-    )
-
-
-# -- census -------------------------------------------------------------------------
-
-
-def census_stream(stream: DataFrame, out: str, checkpoint: str, language: str = "english"):
-    """Start the English-rows-per-game aggregation; each batch overwrites the table at ``out``."""
-    counts = stream.where(F.col("language") == language).groupBy("game").agg(F.count(F.lit(1)).alias("review_count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-# -- per-id earliest row ----------------------------------------------------------------
-
-
-@dataclass
-class StreamPaths:
-    """Folders written by ``review_stream``."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return join_path(self.root, "checkpoint")
-
-    @property
-    def upserts(self) -> str:
-        return join_path(self.root, "clean_upserts")
-
-    @property
-    def deltas(self) -> str:
-        return join_path(self.root, "daily_deltas")
-
-    @property
-    def alerts(self) -> str:
-        return join_path(self.root, "episode_alerts")
-
-    @property
-    def snapshots(self) -> str:
-        return join_path(self.root, "daily_snapshots")
-
-    @property
-    def clean_snapshots(self) -> str:
-        return join_path(self.root, "clean_snapshots")
-
-
-def _daily_deltas(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Changes of daily counts when the rows ``old`` give way to ``new``; days without a change are left out."""
-
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(~F.col("blank")).select(
-            "game", utc_day_of_epoch("timestamp_created").alias("day"), F.lit(sign).alias("dn"),
-            F.when(F.col("voted_up") == 0, sign).otherwise(0).alias("dneg"))
-
-    return counted(new, 1).unionByName(counted(old, -1)).groupBy("game", "day").agg(
-        F.sum("dn").alias("dn"), F.sum("dneg").alias("dneg")).where("dn != 0 OR dneg != 0")
-
-
-def daily_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Current daily series from all written changes: active days only."""
-    return deltas.groupBy("game", "day").agg(F.sum("dn").alias("n"), F.sum("dneg").alias("n_neg")).where(F.col("n") > 0)
-
-
-def current_deltas(spark: SparkSession, paths: "StreamPaths", upto: int | None = None) -> DataFrame:
-    """The latest daily snapshot (as deltas) plus the deltas written after it, up to batch ``upto``.
-
-    Snapshots bound how many deltas a read has to add up, however long the stream runs.
-    """
-    snaps = _read_parquet(spark, paths.snapshots, _DELTA_SCHEMA)
-    deltas = _read_parquet(spark, paths.deltas, _DELTA_SCHEMA)
-    if upto is not None:
-        snaps, deltas = snaps.where(F.col("batch") <= upto), deltas.where(F.col("batch") <= upto)
-    last = snaps.agg(F.max("batch")).first()[0]
-    if last is None:
-        return deltas
-    return snaps.where(F.col("batch") == last).unionByName(deltas.where(F.col("batch") > last))
+    """Review records arriving in ``root`` as the Parquet file ``<name>.parquet`` or files in a folder of that name."""
+    # A stream reads a single file only by a pattern; this one matches no other name.
+    exact = f"{name[:-1]}[{name[-1]}].parquet"
+    return spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(join_path(root, exact))
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
@@ -137,93 +45,55 @@ def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-_DELTA_SCHEMA = "game string, day date, dn bigint, dneg bigint, batch long"
-_ALERT_SCHEMA = "game string, day date, n bigint, z double, neg_gap double, batch long"
+def _slot(out: str, name: str, batch_id: int) -> str:
+    return join_path(out, name, f"slot={batch_id % 2}")
 
 
-def review_stream(stream: DataFrame, cohort_names: DataFrame, paths: StreamPaths, z_min: float = 3.0,
-                  gap_min: float = 0.20, compact_every: int = 10):
-    """Start the per-id stream; see the module notes for what each micro-batch writes."""
-    spark = stream.sparkSession
-    rows = stream.where(F.col("language") == "english").join(cohort_names.select("game"), "game", "left_semi")
-    earliest = cleaning.dedup_earliest(rows.select(*REVIEW_COLUMNS), ID, ORDER_KEYS).withColumn("blank", is_blank("review"))
+def census_stream(stream: DataFrame, out: str, language: str = "english"):
+    """Start the aggregation of rows per game in one language; ``current_census`` reads its result."""
+    counts = stream.where(F.col("language") == language).groupBy("game").agg(F.count(F.lit(1)).alias("review_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch={batch_id}"
-        batch.write.mode("overwrite").parquet(join_path(paths.upserts, tag))
-        new = spark.read.schema(_UPSERT_SCHEMA).parquet(join_path(paths.upserts, tag))
-        deltas = _daily_deltas(new, _replaced(spark, paths, new, batch_id)).persist()
-        deltas.write.mode("overwrite").parquet(join_path(paths.deltas, tag))
-        if (batch_id + 1) % compact_every == 0:
-            summed = daily_from_deltas(current_deltas(spark, paths, batch_id)).select(
-                "game", "day", F.col("n").alias("dn"), F.col("n_neg").alias("dneg"))
-            summed.write.mode("overwrite").parquet(join_path(paths.snapshots, tag))
-            # In order of ids, so that a later batch skips the files that hold none of its own.
-            latest = _latest(_stored_rows(spark, paths, batch_id), [*REVIEW_COLUMNS, "blank"])
-            latest.repartitionByRange(ID).sortWithinPartitions(ID).write.mode("overwrite").parquet(
-                join_path(paths.clean_snapshots, tag))
-        if not deltas.isEmpty():
-            games = deltas.select("game").distinct()
-
-            def episode_days(upto: int) -> DataFrame:
-                changes = current_deltas(spark, paths, upto).join(games, "game", "left_semi")
-                labeled = episodes.label_days(episodes.score_days(daily_from_deltas(changes), "game"), z_min, gap_min)
-                return labeled.where(F.col("label") == 1).select("game", "day", "n", "z", "neg_gap")
-
-            # A day raises an alert whenever its label was not 1 before this batch and is now.
-            before = episode_days(batch_id - 1).select(F.col("game").alias("old_game"), F.col("day").alias("old_day"))
-            same = F.col("game").eqNullSafe(F.col("old_game")) & F.col("day").eqNullSafe(F.col("old_day"))
-            fresh = episode_days(batch_id).join(before, same, "left_anti")
-            fresh.write.mode("overwrite").parquet(join_path(paths.alerts, tag))
-        deltas.unpersist()
+        write_parquet(batch.withColumn("batch", F.lit(batch_id).cast("long")), _slot(out, "census", batch_id))
 
     return (
-        earliest.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", join_path(out, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
-_UPSERT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields) + ", blank boolean"
-
-
-def _stored_rows(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
-    """The latest clean snapshot and the rows written after it, up to batch ``upto``."""
-    schema = _UPSERT_SCHEMA + ", batch long"
-    snaps = _read_parquet(spark, paths.clean_snapshots, schema)
-    ups = _read_parquet(spark, paths.upserts, schema)
-    if upto is not None:
-        snaps, ups = snaps.where(F.col("batch") <= upto), ups.where(F.col("batch") <= upto)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return ups if last is None else snaps.where(F.col("batch") == last).unionByName(ups.where(F.col("batch") > last))
-
+def current_census(spark: SparkSession, out: str) -> DataFrame:
+    """Rows per game after the last complete micro-batch."""
+    written = _read_parquet(spark, join_path(out, "census"), _CENSUS)
+    return written.where(F.col("batch") == written.select(F.max("batch")).scalar()).select("game", "review_count")
 
-def _latest(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns of the row that was written last for each id."""
-    return rows.groupBy(ID).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("r")).select("r.*")
 
+def review_stream(stream: DataFrame, store: ReviewStore, out: str, z_min: float = 3.0, gap_min: float = 0.20):
+    """Start merging the cohort's English records into ``store``, and raising alerts under ``out``.
 
-def _replaced(spark: SparkSession, paths: StreamPaths, new: DataFrame, batch_id: int) -> DataFrame:
-    """What was stored before this batch for the ids in ``new``: only the columns that daily counts need."""
-    span = new.agg(F.min(ID), F.max(ID), F.count_if(F.col(ID).isNull()) > 0).first()
-    in_span = F.col(ID).between(span[0], span[1]) if span[0] is not None else F.lit(False)
-    stored = _stored_rows(spark, paths, batch_id - 1).where(in_span | F.col(ID).isNull() if span[2] else in_span)
-    ids = new.select(F.col(ID).alias("new_id"))
-    touched = stored.join(ids, F.col(ID).eqNullSafe(F.col("new_id")), "left_semi")
-    return _latest(touched, ["game", "timestamp_created", "voted_up", "blank"])
-
-
-def clean_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The streamed clean table: the latest row per id, blank texts dropped, times converted."""
-    rows = _latest(_stored_rows(spark, paths), [*REVIEW_COLUMNS, "blank"]).where(~F.col("blank"))
-    return cleaning.convert_epochs(rows.select(*REVIEW_COLUMNS), EPOCH_RENAMES, drop=("steam_china_location",))
+    A game-day raises an alert in the batch that turns its label to 1.
+    """
+    spark = store.spark
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(batch.where(F.col("language") == "english"))
+        # The labels before this batch are those that the last one wrote, also when this one is replayed.
+        before = _read_parquet(spark, _slot(out, "labels", batch_id - 1), _LABELS)
+        after = spark.read.schema(_LABELS).parquet(write_parquet(store.labeled_days(z_min, gap_min), _slot(out, "labels", batch_id)))
+        fresh = label_changes(before, after).where("label_after = 1 AND NOT label_before <=> 1")
+        write_parquet(fresh.select("game", "day", F.col("n_after").alias("n"), "z", "neg_gap"), join_path(out, "alerts", f"batch={batch_id}"))
 
-def daily_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return daily_from_deltas(current_deltas(spark, paths))
+    return (
+        stream.writeStream.option("checkpointLocation", join_path(out, "checkpoint"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
-def alert_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _read_parquet(spark, paths.alerts, _ALERT_SCHEMA)
+def alert_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert with the micro-batch that raised it."""
+    return _read_parquet(spark, join_path(out, "alerts"), _ALERTS)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from burstscope.operators import cleaning
 from burstscope.plans.study import DEDUP_ORDER
+from burstscope.plans.review_store import ReviewStore
 from burstscope.schema import REVIEW_COLUMNS, REVIEW_FIELDS, REVIEW_SCHEMA
 from burstscope.sources.review_csv import audit_deliveries, ingest_review_csv, typed_records
 from burstscope.streaming import reviews as rs
@@ -129,21 +130,21 @@ def _review(rid, created, text, game="G", vote=1):
     return tuple(row[c] for c in REVIEW_COLUMNS)
 
 
-@pytest.mark.parametrize("compact_every", [10, 1])
-def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("ids_per_folder", [10, 1])
+def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, ids_per_folder):
     src = tmp_path / "src"
     first = [_review(1, 200_000, "later copy"), _review(2, 100_000, "plain", vote=0), _review(3, 100_000, " ")]
     first += [_review(None, 100_000, "no id"), _review(5, 100_000, "later blank")]
     second = [_review(1, 90_000, "earlier copy arriving late"), _review(4, 10, "very old row", vote=0),
               _review(None, 90_000, "no id, earlier", vote=0), _review(5, 90_000, " ")]
     spark.createDataFrame(first, REVIEW_SCHEMA).coalesce(1).write.parquet(str(src / "part1"))
-    paths = rs.StreamPaths(str(tmp_path / "out"))
-    cohort = spark.createDataFrame([("G",)], "game string")
+    store = ReviewStore(spark, str(tmp_path / "store"), ids_per_folder)
+    store.build(spark.createDataFrame([], REVIEW_SCHEMA), spark.createDataFrame([("G",)], "game string"))
 
     def run():
         stream = (spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", True).parquet(str(src)))
-        rs.review_stream(stream, cohort, paths, compact_every=compact_every).awaitTermination()
+        rs.review_stream(stream, store, str(tmp_path / "out")).awaitTermination()
 
     run()
     spark.createDataFrame(second, REVIEW_SCHEMA).coalesce(1).write.parquet(str(src / "part2"))
@@ -151,10 +152,10 @@ def test_stream_survives_restart_and_late_earlier_copies(spark, tmp_path, compac
     run()  # nothing new: nothing repeated
     both = spark.createDataFrame(first + second, REVIEW_SCHEMA)
     want = cleaning.drop_blank_text(cleaning.dedup_earliest(both, "recommendationid", DEDUP_ORDER), "review")
-    got = rs.clean_rows(spark, paths)
+    got = store.clean_base
     assert sorted((r["recommendationid"] or 0, r["review"]) for r in got.collect()) == sorted(
         (r["recommendationid"] or 0, r["review"]) for r in want.collect())
-    daily = {(r["day"], r["n"], r["n_neg"]) for r in rs.daily_rows(spark, paths).collect()}
+    daily = {(r["day"], r["n"], r["n_neg"]) for r in store.daily.collect()}
     # Epochs 90,000 and 100,000 share 1970-01-02; the replaced copy's day (1970-01-03) is gone.
     assert daily == {(dt.date(1970, 1, 2), 3, 2), (dt.date(1970, 1, 1), 1, 1)}
 

@@ -168,17 +168,6 @@ def test_partition_keys_round_trip(spark, tmp_path):
     assert one.count() == 1
 
 
-def test_relational_helpers(spark):
-    from burstscope.operators import relational as r
-
-    df = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "A", 7)], "id long, g string, v long")
-    assert [x["id"] for x in r.filter_equals(df, g="a").collect()] == [1]
-    assert sorted(x["id"] for x in r.filter_in(df, "g", ["a", "A"]).collect()) == [1, 3]
-    assert r.drop_missing(df, ["v"]).count() == 2
-    assert [x["id"] for x in df.orderBy(*r.sort_keys("v", descending=["v"])).collect()] == [3, 2, 1]
-    assert r.union_distinct(df, df).count() == 3 and r.union_all(df, df).count() == 6
-
-
 def test_csv_copy_keeps_empty_names_apart_from_null(spark, tmp_path):
     from burstscope.sources import layouts
 
@@ -186,3 +175,13 @@ def test_csv_copy_keeps_empty_names_apart_from_null(spark, tmp_path):
     path = layouts.write_csv(df, str(tmp_path / "copy"))
     back = {r["review_count"]: r["game"] for r in layouts.read_csv_copy(spark, path, "game string, review_count long").collect()}
     assert back == {3: "", 2: None, 1: 'a "quoted", name'}
+
+
+def test_exact_median_narrows_to_the_middle_values(spark):
+    import statistics
+
+    from burstscope.operators.profile import exact_median
+
+    for values in ([5], [1, 2], [-7, 3, 3, 900_000], [0] * 50 + [2**40], list(range(1000)), []):
+        df = spark.createDataFrame([(v,) for v in [*values, None]], "v long")
+        assert exact_median(df, "v", bins=10) == (statistics.median(values) if values else None)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from burstscope.operators import lsa
-from burstscope.plans import episode_queries, stream_queries
+from burstscope.plans import descriptive, episode_queries, stream_queries
+from burstscope.plans.review_store import ReviewStore
+from burstscope.schema import REVIEW_SCHEMA
 from burstscope.streaming import reviews
 
 
@@ -17,10 +19,28 @@ def test_streams_read_every_file_of_a_table(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/reviews.parquet").repartition(3).write.parquet(str(tmp_path / "reviews.parquet"))
     for name in ("watchlist", "keywords"):
         os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    os.symlink(f"{sf0001}/reviews.parquet", tmp_path / "reviews_backup.parquet")  # another table, not to be read
     root = str(tmp_path)
     streamed = stream_queries.stream_daily_series(spark, root).collect()
     batch = episode_queries.daily_game_series(spark, sf0001).select("game", "day", "n", "n_neg").collect()
     assert len(batch) > 100 and set(streamed) == set(batch)
+    census = stream_queries.stream_game_census(spark, root).collect()
+    assert census == descriptive.game_census(spark, sf0001).collect()
+
+
+def test_an_alert_is_raised_once_by_the_batch_that_turns_the_label(spark, tmp_path):
+    # Made-up reviews: twenty quiet days, then a burst of negative ones.
+    row = lambda i, day, vote: {"recommendationid": i, "game": "G", "language": "english", "review": "text", "timestamp_created": 86400 * day, "voted_up": vote}
+    quiet = [row(i, i // 2, 1) for i in range(40)]
+    burst = [row(100 + i, 30, 0) for i in range(60)]
+    for name, rows in (("a", quiet), ("b", burst), ("c", [row(300, 31, 1)])):
+        spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "src" / name))
+        stream = spark.readStream.schema(REVIEW_SCHEMA).option("recursiveFileLookup", True).parquet(str(tmp_path / "src"))
+        store = ReviewStore(spark, str(tmp_path / "store"))
+        if not store.exists():
+            store.build(spark.createDataFrame([], REVIEW_SCHEMA), spark.createDataFrame([("G",)], "game string"))
+        reviews.review_stream(stream, store, str(tmp_path / "out")).awaitTermination()
+    assert [(r["day"].isoformat(), r["n"], r["batch"]) for r in reviews.alert_rows(spark, str(tmp_path / "out")).collect()] == [("1970-01-31", 60, 1)]
 
 
 def test_a_read_error_is_not_an_empty_table(spark, tmp_path):
