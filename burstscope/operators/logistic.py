@@ -7,6 +7,7 @@ no standardization.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger("burstscope.logistic")
+
 _PARTITION_ROWS = 20_000
 
 
@@ -35,8 +38,9 @@ def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: st
     """Fit a table with a vector (or dense array) feature column of width ``dim``.
 
     Without rows every coefficient is 0. The solver stops when the objective hardly changes;
-    every partial derivative must then be within 1e-6 (1 + sum of weights) of 0, or it goes
-    on with a smaller ``tol``. A fit that does not get there raises an error.
+    every partial derivative must then be within 1e-6 (1 + sum of weights) of 0, or the fit is
+    repeated with a smaller ``tol``. If that is not enough either, a warning names what is left.
+    A fit that has not converged after ``max_iter`` iterations raises an error.
     """
     total, rows = df.agg(F.sum(weight), F.count("*")).first()
     if not total:
@@ -45,15 +49,19 @@ def fit(df: DataFrame, features: str, dim: int, label: str = "label", weight: st
         df = df.withColumn(features, array_to_vector(features))
     # Every iteration is a job over all partitions, so small ones are merged first.
     df = df.coalesce(-(-rows // _PARTITION_ROWS))
-    for tol in (tol, tol / 1000, 0.0):
+    for tol in (tol, tol / 1000):
         model = LogisticRegression(
             featuresCol=features, labelCol=label, weightCol=weight, regParam=1.0 / (C * total), elasticNetParam=0.0,
             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
         ).fit(df)
+        if model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the logistic regression has not converged after {max_iter} iterations")
         found = LogisticFit(model.coefficients.toArray(), float(model.intercept), model)
-        if np.abs(gradient(found, df, features, label, weight, C)).max() <= 1e-6 * (1 + total):
+        left = np.abs(gradient(found, df, features, label, weight, C)).max()
+        if left <= 1e-6 * (1 + total):
             return found
-    raise RuntimeError(f"the logistic regression has not converged after {max_iter} iterations")
+    log.warning("the largest partial derivative of the logistic regression is still %g", left)
+    return found
 
 
 def gradient(fit: LogisticFit, df: DataFrame, features: str, label: str = "label", weight: str = "weight", C: float = 1.0) -> np.ndarray:
