@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,3 +163,30 @@ def term_contributions(long: DataFrame, coefficients: DataFrame, id_col: str) ->
         F.row_number().over(top).cast("int").alias("rank_top"),
         F.row_number().over(bottom).cast("int").alias("rank_bottom"),
     )
+
+
+def threshold_curve(scores: DataFrame, thresholds: Sequence[float], negatives_ratio: float = 1.0) -> DataFrame:
+    """Hits, misses and false alarms when rows with ``probability`` above each threshold are flagged.
+
+    ``real_precision`` counts each false alarm ``negatives_ratio`` times, for scores whose class 0 was
+    thinned out by that factor. Ratios without any row are 0. The scores are read once: each row is
+    reduced to how many thresholds it exceeds.
+    """
+    steps = sorted(set(map(float, thresholds)))
+    above = sum((F.when(F.col("probability") > step, 1).otherwise(0) for step in steps), F.lit(0))
+    levels = scores.groupBy(above.alias("level")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
+    positives = levels.select(F.coalesce(F.sum("positives"), F.lit(0))).scalar()
+    passed = levels.where("level > 0").select("*", F.explode(F.sequence(F.lit(1), "level")).alias("step"))
+    flagged = passed.groupBy("step").agg(F.sum("positives").alias("caught"), F.sum("negatives").alias("false_alarms"))
+    grid = scores.sparkSession.createDataFrame([(i, step) for i, step in enumerate(steps, 1)], "step int, threshold double")
+    counts = grid.join(flagged, "step", "left").na.fill(0, ["caught", "false_alarms"]).withColumn("missed", positives - F.col("caught"))
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+    caught, missed, false = F.col("caught"), F.col("missed"), F.col("false_alarms")
+    return counts.select(
+        "threshold", "caught", "missed", "false_alarms", ratio(caught, caught + missed).alias("recall"),
+        ratio(caught, caught + false).alias("precision"), ratio(2 * caught, 2 * caught + missed + false).alias("f1"),
+        ratio(caught, caught + false * F.lit(float(negatives_ratio))).alias("real_precision"))

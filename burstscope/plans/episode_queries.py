@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burstscope.functions.time import utc_day
-from burstscope.operators import aftermath, episodes
+from burstscope.config import join_path, new_run_dir
+from burstscope.functions.time import utc_day, utc_day_of_epoch
+from burstscope.operators import aftermath, cleaning, episodes, hindsight
 from burstscope.operators.common import broadcast_if_small
-from burstscope.plans.study import CREATED, ENTITY, VOTE, ReviewStudy
+from burstscope.plans.study import CREATED, DEDUP_ORDER, ENTITY, ID, TEXT, VOTE, ReviewStudy
+from burstscope.sources.layouts import write_parquet
+
+log = logging.getLogger("burstscope.episodes")
 
 
 def daily_game_series(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +115,82 @@ def repeat_episode_authors(spark: SparkSession, root: str) -> DataFrame:
     return aftermath.repeat_authors(rows, s.labeled_days.where("label = 1 AND day IS NOT NULL"), ENTITY, "author_steamid", VOTE)
 
 
+def early_warning_backtest(spark: SparkSession, root: str, z_min: float = 3.0, gap_min: float = 0.20, min_days: int = 10) -> DataFrame:
+    """Had the episode rule known only the past, when would it have raised an alarm, and was it right?
+
+    The days are stored once; how many episode days had an alarm, how many had none, and how many
+    alarms fell on other days is logged from there.
+    """
+    s = ReviewStudy(spark, root)
+    rows = s.clean_base([ENTITY, CREATED, VOTE]).where(F.col(ENTITY).isNotNull())
+    seconds = rows.groupBy(ENTITY, F.unix_seconds(CREATED).alias("second")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"))
+    days = seconds.groupBy(ENTITY, utc_day_of_epoch("second").alias("day")).agg(F.sum("n").alias("n"), F.sum("n_neg").alias("n_neg"))
+    labeled = episodes.label_days(episodes.score_days(days, ENTITY), s.z_min, s.gap_min)
+    found = hindsight.early_alarms(seconds, labeled, ENTITY, z_min, gap_min, min_days)
+    stored = spark.read.parquet(write_parquet(found, join_path(new_run_dir(spark, "early-warning"), "days")))
+    alarm, episode = F.col("alarm_at").isNotNull(), F.col("label") == 1
+    totals = stored.agg(F.count_if(episode & alarm), F.count_if(episode & ~alarm), F.count_if(~episode)).first()
+    log.info("episode days with an alarm: %d, without: %d; alarms on other days: %d", *totals)
+    return stored
+
+
+def language_episode_days(spark: SparkSession, root: str) -> DataFrame:
+    """Episode days in every review language, each language cleaned and scored by itself.
+
+    Shows the episodes that a study of English reviews misses: the label of the English series on
+    the same day, and in how many languages the day is an episode.
+    """
+    s = ReviewStudy(spark, root)
+    rows = s.reviews.where(F.col("language").isNotNull()).join(s.cohort.select(ENTITY).distinct(), ENTITY, "left_semi")
+    # An id that occurs in two languages stays in both, so the language is part of the id here.
+    keyed = rows.withColumn("copy", F.struct("language", ID))
+    kept = cleaning.drop_blank_text(cleaning.dedup_earliest(
+        keyed, "copy", DEDUP_ORDER, ["copy", ENTITY, "timestamp_created", VOTE, TEXT]), TEXT)
+    day = utc_day_of_epoch("timestamp_created").alias("day")
+    days = kept.groupBy(F.struct(ENTITY, "copy.language").alias("series"), day).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"))
+    labeled = episodes.label_days(episodes.score_days(days, "series"), s.z_min, s.gap_min)
+    same_day = Window.partitionBy(ENTITY, "day")
+    return labeled.where("day IS NOT NULL").select("series.*", "day", "n", "z", "neg_gap", "label").withColumns({
+        "english_label": F.max(F.when(F.col("language") == s.language, F.col("label"))).over(same_day),
+        "languages": F.count_if(F.col("label") == 1).over(same_day),
+    }).where("label = 1").drop("label")
+
+
+def slow_decline_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly trend of each game's negative rate, with episode days set aside: slow decline or short wave?"""
+    return hindsight.yearly_trends(ReviewStudy(spark, root).labeled_days, ENTITY)
+
+
+def episode_free_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's rating and rank, with and without the reviews of its episode days."""
+    s = ReviewStudy(spark, root)
+    rows = s.clean_base([ENTITY, CREATED, VOTE]).where(F.col(ENTITY).isNotNull())
+    days = rows.groupBy(ENTITY, utc_day(CREATED).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"),
+        F.count(VOTE).alias("votes"), F.count_if(F.col(VOTE) == 1).alias("favourable"))
+    labeled = episodes.label_days(episodes.score_days(days, ENTITY), s.z_min, s.gap_min)
+    return hindsight.ratings_without_episodes(days.drop("n", "n_neg"), labeled, ENTITY)
+
+
+def episode_author_profile(spark: SparkSession, root: str, max_reviews: int = 3, max_games: int = 10, max_minutes: int = 120) -> DataFrame:
+    """Are episodes written by unusual authors? Shares of authors with few reviews, few games or little playtime.
+
+    An author who owns 0 games has a private profile and does not count as owning few.
+    """
+    s = ReviewStudy(spark, root)
+    written, owned, played = "author_num_reviews", "author_num_games_owned", "author_playtime_at_review"
+    few = {"few_reviews": F.col(written) <= max_reviews, "few_games": F.col(owned).between(1, max_games),
+           "little_playtime": F.col(played) < max_minutes}
+    few["any"] = few["few_reviews"] | few["few_games"] | few["little_playtime"]
+    rows = s.clean_base([ENTITY, CREATED, VOTE, written, owned, played]).where(F.col(ENTITY).isNotNull())
+    days = rows.groupBy(ENTITY, utc_day(CREATED).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(VOTE) == 0).alias("n_neg"), *[F.count_if(c).alias(f"n_{t}") for t, c in few.items()])
+    labeled = episodes.label_days(episodes.score_days(days, ENTITY), s.z_min, s.gap_min)
+    return hindsight.trait_shares(days, labeled, ENTITY, {t: f"n_{t}" for t in few})
+
+
 def game_dashboard(spark: SparkSession, root: str, game: str | None = None, min_days: int = 6) -> DataFrame:
     """One game's daily series with volume z-scores and spike flags (default: most clean reviews)."""
     s = ReviewStudy(spark, root)

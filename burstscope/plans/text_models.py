@@ -261,13 +261,23 @@ class TextStudy:
 
     def _text_features(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Non-blank submitted texts, their long-form TF-IDF under the saved vectorizer, and the coefficients."""
+        ok = self.texts().where(~is_blank_or_whitespace("text"))
+        long, coefs = self._saved_features(ok, "text_id", "text")
+        return ok, long, coefs
+
+    def _saved_features(self, rows: DataFrame, id_col: str, text: str) -> tuple[DataFrame, DataFrame]:
+        """Long-form TF-IDF of ``rows`` under the saved vectorizer, and the saved coefficients."""
         vectorizer, coefs = self.load_models()
         terms = vectorizer.stages[1].vocabulary
         idf = vectorizer.stages[2].getScalingVec().toArray().tolist()
         vocab = textfeatures.vocab_from_model(self.spark, terms, idf)
-        ok = self.texts().where(~is_blank_or_whitespace("text"))
-        counts = textfeatures.term_counts(textfeatures.tokenize(ok, "text_id", "text"), "text_id")
-        return ok, textfeatures.tfidf_long(counts, vocab, "text_id"), coefs
+        counts = textfeatures.term_counts(textfeatures.tokenize(rows, id_col, text), id_col)
+        return textfeatures.tfidf_long(counts, vocab, id_col), coefs
+
+    def held_out_scores(self) -> DataFrame:
+        """Label and class-1 probability of each test row under the saved model; without known terms, the intercept's."""
+        long, coefs = self._saved_features(self.test, KEY, TEXT)
+        return classify.linear_scores(long, coefs, self.test.select(KEY, "label"), KEY)
 
     def scored_texts(self) -> DataFrame:
         """Class-1 probability and class of each submitted text, from the reloaded model; blank texts get null."""

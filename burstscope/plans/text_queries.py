@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burstscope.config import join_path, new_run_dir
+from burstscope.config import ensure_checkpoint_dir, join_path, new_run_dir
 from burstscope.functions.time import utc_day
-from burstscope.operators import clustering, crossval, episodes, lsa, textfeatures
+from burstscope.operators import aftermath, classify, clustering, complaints, crossval, episodes, lsa, textfeatures
 from burstscope.operators.classify import coefficient_table
 from burstscope.plans.study import CREATED, ENTITY, ID, TEXT, VOTE
 from burstscope.plans.text_models import KEY, TextStudy
@@ -192,3 +193,45 @@ def unseen_game_predictions(spark: SparkSession, root: str, folds: int = 5) -> D
     report = crossval.class_report(found).orderBy(F.asc_nulls_last("fold")).collect()
     log.info("class 1 on unseen games, per fold and over all rows:\n%s", "\n".join(str(r.asDict()) for r in report))
     return found.select(ID, ENTITY, "label", "fold", "probability")
+
+
+def episode_terms_vs_baseline(spark: SparkSession, root: str, top: int = 12) -> DataFrame:
+    """What each game's episodes complain about: the terms that weigh more on episode days than on its other days."""
+    t = TextStudy(spark, root)
+    days = t.study.labeled_days.where("day IS NOT NULL")
+    sizes = days.groupBy(ENTITY).agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n"))).alias("n1"), F.sum(F.when(F.col("label") == 0, F.col("n"))).alias("n0"))
+    sizes = sizes.where("n1 > 0")
+    rows = t.study.labeled_reviews.join(sizes.select(ENTITY), ENTITY, "left_semi")
+    sums = complaints.weight_sums(rows, ID, TEXT, [ENTITY, "label"], t.corpus_vocab)
+    return complaints.episode_terms_by_entity(sums, sizes, ENTITY, top)
+
+
+def similar_episodes(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """For each episode, the episodes of other games whose reviews complain in the most similar words.
+
+    Words usual for a game are subtracted, so that games of one kind do not look alike for that alone.
+    """
+    t = TextStudy(spark, root)
+    days = t.study.labeled_days.where("day IS NOT NULL")
+    spans = aftermath.episode_spans(t.study.labeled_days, ENTITY)
+    episode_of = spans.select(ENTITY, "first_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    sizes = days.join(spans.select(ENTITY), ENTITY, "left_semi").join(episode_of, [ENTITY, "day"], "left").groupBy(
+        ENTITY, "first_day").agg(F.sum("n").alias("n"))
+    rows = t.study.labeled_reviews.join(spans.select(ENTITY), ENTITY, "left_semi").join(episode_of, [ENTITY, "day"], "left")
+    sums = complaints.weight_sums(rows, ID, TEXT, [ENTITY, "first_day"], t.corpus_vocab)
+    ensure_checkpoint_dir(spark)
+    return complaints.most_similar(complaints.episode_vectors(sums, sizes, ENTITY).checkpoint(), ENTITY, top)
+
+
+def decision_threshold_curve(spark: SparkSession, root: str, model_path: str | None = None, thresholds: Sequence[float] | None = None) -> DataFrame:
+    """How many episode reviews the text model misses, and how many false alarms it raises, at each threshold.
+
+    Uses the model saved in ``model_path`` and trains one only without it. ``real_precision`` is the
+    precision to expect on all labeled reviews, most of whose class 0 the balanced set leaves out.
+    """
+    t = TextStudy(spark, root, model_path=model_path)
+    ordinary = t.study.labeled_days.where("label = 0 AND day IS NOT NULL").agg(F.sum("n")).first()[0] or 0
+    drawn = t.balanced.where("label = 0").count()
+    steps = thresholds or [i / 100 for i in range(5, 100, 5)]
+    return classify.threshold_curve(t.held_out_scores(), steps, ordinary / drawn if drawn else 0.0)
