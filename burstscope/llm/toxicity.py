@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +134,16 @@ def _mine(sample: DataFrame, size: int) -> list[str]:
     return [r["word"] for r in counts.where("toxic >= 4").orderBy(lift.desc(), "word").limit(size).collect() if r["toxic"] > 0.5 * r["all"]]
 
 
+def _telling_words(soft: DataFrame, size: int) -> list[str]:
+    """The ``size`` words whose documents differ most in belief from all documents, in standard errors; in 3 documents at least."""
+    rows, mean, spread = soft.agg(F.count("*"), F.avg("belief"), F.stddev_pop("belief")).first()
+    if not rows or not spread:
+        return []
+    counts = soft.select("belief", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("all"), F.sum("belief").alias("toxic"))
+    shift = F.abs(F.col("toxic") - F.col("all") * mean) / F.sqrt("all")
+    return [r["word"] for r in counts.where("all >= 3").orderBy(F.desc(F.round(shift, 9)), "word").limit(size).collect()]
+
+
 def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
     mined = _mine(sample, mined_words)
     lists = [v.split() for v in LEXICONS.values()] + [mined[i::8] for i in range(8) if mined[i::8]]
@@ -152,11 +162,11 @@ def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
         "votes array<int>, known int, belief double",
     )
     soft = voted.withColumn("known", F.coalesce("label", F.lit(-1))).join(F.broadcast(table), ["votes", "known"])  # no larger than the sample
-    vocabulary = CountVectorizer(inputCol="words", outputCol="_counts", vocabSize=20_000, minDF=3.0, binary=True)
     soft = soft.select("words", "belief")
-    if soft.select(F.explode("words").alias("w")).groupBy("w").count().where("count >= 3").isEmpty():
+    telling = _telling_words(soft, 20_000)
+    if not telling:
         return ToxicityModel()
-    counted = vocabulary.fit(soft)
+    counted = CountVectorizerModel.from_vocabulary(telling, inputCol="words", outputCol="_counts").setBinary(True)
     each = F.explode(F.array(
         F.struct(F.lit(1.0).alias("target"), F.col("belief").alias("weight")),
         F.struct(F.lit(0.0).alias("target"), (1 - F.col("belief")).alias("weight")),
