@@ -1,10 +1,12 @@
 """Secrets in text: known forms, and strings that a primed compressor finds new.
 
 Assignments to credential names, access keys and long hexadecimal runs are found by
-pattern. Other strings are candidates if they mix letters and digits close after a word
-that announces a credential. A candidate is measured by the bytes it adds when compressed
-after its surroundings, with a dictionary of the identifiers that are common around
-candidates: names and placeholders cost little, random strings nearly their full length.
+pattern. Other strings are candidates if they are assigned to a word that announces a
+credential, or are long, mix letters and digits and follow such a word closely. A candidate
+is measured by the bytes it adds when compressed after its surroundings, with a dictionary of
+the identifiers that are common around candidates: names and placeholders cost little, random
+strings nearly their full length. Short strings, and those of letters or digits alone, could
+be ordinary words or numbers and must be newer than others.
 """
 
 from __future__ import annotations
@@ -25,6 +27,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _ANNOUNCED = re.compile(r"(?ai:passw|secret|token|key|credential|bearer|auth|private|signature)[^\n]{0,40}\Z")
+#: A value given to the name of a credential, or sent as a bearer token. Bare "key:" is left out: prose uses it.
+_NAMED = re.compile(
+    r"""(?ai:(?:private|access|auth|signing|encryption|session|master|license)[_\x20-]?key|credentials?|passphrase)["']?\x20{0,8}[:=]\x20{0,8}["']?"""
+    r"""([A-Za-z0-9+/_=-]{8,})|[:="']\x20?[Bb]earer\x20{1,8}([A-Za-z0-9+/_=-]{8,})"""
+)
 _AROUND = 120
 _FOUND = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 
@@ -37,19 +44,24 @@ def _candidates(text: str | None) -> list[tuple]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     found.sort()
     out = [(*span, None, None) for span in found]
+    strings = [m.span(m.lastindex) for m in _NAMED.finditer(text)]
+    strings += [m.span() for m in _STRING.finditer(text) if _is_mixed(m[0]) and _ANNOUNCED.search(text, max(0, m.start() - 60), m.start())]
     known, reached = iter(found), 0
     span = next(known, None)
-    for m in _STRING.finditer(text):
-        while span and span[0] < m.end():
+    for start, end in sorted(strings):
+        while span and span[0] < end:
             reached, span = max(reached, span[2]), next(known, None)
-        value = m[0]
-        if m.start() < reached or value.isalpha() or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-            continue
-        if _ANNOUNCED.search(text, max(0, m.start() - 60), m.start()):
-            out.append((m.start(), 3, m.end(), value, text[max(0, m.start() - _AROUND) : m.start()]))
+        if start >= reached:
+            out.append((start, 3, end, text[start:end], text[max(0, start - _AROUND) : start]))
+            reached = end
     return out
 
 
+def _is_mixed(value: str) -> bool:
+    """Whether a string is long and has both letters and digits, as few words and numbers do."""
+    return len(value) >= 16 and bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value))
+
+
 def _identifier_dictionary(candidates: DataFrame, size: int) -> bytes:
     """The most common identifiers around all candidates, the commonest last, in ``size`` bytes."""
     names = candidates.select(F.explode(F.regexp_extract_all("x.before", F.lit(r"[\p{L}_][\p{L}\p{N}_]{2,}"), F.lit(0))).alias("name"))
@@ -64,12 +76,14 @@ def _identifier_dictionary(candidates: DataFrame, size: int) -> bytes:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", novelty: float = 0.6, dictionary_bytes: int = 32_768
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", novelty: float = 0.6, dictionary_bytes: int = 32_768,
+    plain_novelty: float = 0.9,
 ) -> DataFrame:
     """``(id, spans)``: one row per input row, ``spans`` as ``array<struct<start, kind, end>>`` in text order.
 
     ``kind`` indexes KINDS; places are code points. A candidate is reported if it adds at
-    least ``novelty`` bytes for each of its own. Null texts have no spans.
+    least ``novelty`` bytes for each of its own, or ``plain_novelty`` if it is short or not mixed.
+    Null texts have no spans.
     """
     ship_package(docs.sparkSession)
     scan = F.pandas_udf(lambda texts: pd.Series([_candidates(t) for t in texts]), _FOUND)
@@ -85,7 +99,10 @@ def find_secrets(
             around = before.encode("utf-8", "replace")
             return (len(compressor.compress(around + value.encode())) - len(compressor.compress(around))) / len(value)
 
-        return pd.Series([[x["value"] is None or added(x["before"], x["value"]) >= novelty for x in row] for row in rows])
+        def new(value: str, before: str) -> bool:
+            return added(before, value) >= (novelty if _is_mixed(value) else plain_novelty)
+
+        return pd.Series([[x["value"] is None or new(x["value"], x["before"]) for x in row] for row in rows])
 
     new = F.when(F.exists("found", lambda x: x["value"].isNotNull()), F.pandas_udf(measure, "array<boolean>")("found"))
     kept = F.filter("found", lambda x, i: x["value"].isNull() | F.coalesce(F.get("new", i), F.lit(False)))
