@@ -149,14 +149,21 @@ def _fit(sample: DataFrame, mined_words: int) -> ToxicityModel:
     lists = [v.split() for v in LEXICONS.values()] + [mined[i::8] for i in range(8) if mined[i::8]]
     voters = [F.arrays_overlap("words", F.array(*[F.lit(w) for w in v])) for v in lists]
     voters += [F.col("text").rlike(p) for p in PATTERNS.values()]
-    voted = sample.withColumn("votes", F.array(*[v.cast("int") for v in voters]))
+    voted = sample.select("words", "label", F.array(*[v.cast("int") for v in voters]).alias("votes")).persist()
+    try:
+        return _fit_votes(voted)
+    finally:
+        voted.unpersist()
+
+
+def _fit_votes(voted: DataFrame) -> ToxicityModel:
     groups = voted.groupBy("votes", "label").count().collect()  # no more than the sample
     if not groups:
         return ToxicityModel()
     votes = np.array([g["votes"] for g in groups])
     known = np.array([np.nan if g["label"] is None else g["label"] for g in groups], float)
     belief = fit_label_model(votes, np.array([g["count"] for g in groups], float), known)
-    spark = sample.sparkSession
+    spark = voted.sparkSession
     table = spark.createDataFrame(
         [(g["votes"], -1 if g["label"] is None else g["label"], float(b)) for g, b in zip(groups, belief)],
         "votes array<int>, known int, belief double",
