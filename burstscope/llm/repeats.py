@@ -23,6 +23,7 @@ from burstscope.llm.tables import store, whole_groups
 
 _ANCHOR_BYTES = 64
 _SHARD_BYTES = 8_192
+_PRINTS = 100_000  # fingerprints held at once
 _SEPARATOR = b"\xff"  # never part of UTF-8
 #: Anchors whose differing stretches exceed this are too common for one shard.
 COMMON_BYTES = 8_000_000
@@ -128,10 +129,12 @@ def _fingerprint(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Da
         for piece, (anchor, content, strings, copies) in zip(
             batch.piece, batch[["anchor", "content", "strings", "copies"]].itertuples(index=False)
         ):
-            prints = [xxhash.xxh3_128_digest(piece[i : i + length]) for i in range(strings)]
-            yield pd.DataFrame({"print": prints, "place": range(strings)}).assign(
-                anchor=anchor, content=content, strings=strings, copies=copies
-            )
+            for first in range(0, strings, _PRINTS):  # a piece may be a whole document of one letter
+                places = range(first, min(first + _PRINTS, strings))
+                prints = [xxhash.xxh3_128_digest(piece[i : i + length]) for i in places]
+                yield pd.DataFrame({"print": prints, "place": places}).assign(
+                    anchor=anchor, content=content, strings=strings, copies=copies
+                )
 
 
 def _compare_common(pieces: DataFrame, length: int) -> DataFrame:

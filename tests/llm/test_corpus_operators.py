@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def test_repeated_strings_are_removed(spark, monkeypatch, common):
     assert Counter((r["id"], bytes(r["kept"])) for r in found) == Counter((i, k) for (i, _), k in zip(rows, expected))
 
 
+def test_a_long_piece_is_fingerprinted_in_blocks(monkeypatch):
+    monkeypatch.setattr(repeats, "_PRINTS", 700)
+    pieces = pd.DataFrame({"piece": [b"a" * 2500, b"b" * 200], "anchor": 1, "content": [2, 3], "strings": [2301, 1], "copies": 1})
+    frames = list(repeats._fingerprint(iter([pieces]), 200))
+    assert max(map(len, frames)) == 700
+    found = pd.concat(frames)
+    assert found.place.tolist() == [*range(2301), 0]
+    assert found.print.nunique() == 2
+
+
 def _simhash(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
