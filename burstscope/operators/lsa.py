@@ -14,6 +14,7 @@ largest-magnitude loading is positive.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from burstscope.config import ship_package
 
 _CHUNK_CELLS = 4_000_000  # bound on nnz x l doubles held at once by a task
+_VALUES_PER_TERM = 20  # matrix entries a task should read for each term it may emit
 
 
 def sparse_rows(long: DataFrame, id_col: str, index: str = "index", weight: str = "weight") -> DataFrame:
@@ -117,17 +119,20 @@ def fit_lsa(rows: DataFrame, n_terms: int, k: int = 100, oversample: int | None
     """
     spark = rows.sparkSession
     ship_package(spark)
-    n_rows = rows.count()
+    n_rows, n_values = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("idx")), F.lit(0))).first()
     width = min(n_terms, n_rows, k + (oversample if oversample is not None else max(k, 10)))
     if width <= 0:
         return LsaModel(np.zeros(0), np.zeros((n_terms, 0)))
+    # A task emits up to n_terms rows in each pass, however little it reads: merge small cached partitions.
+    worth = math.ceil(n_values / (_VALUES_PER_TERM * n_terms))
+    merged = rows.coalesce(max(1, min(worth, spark.sparkContext.defaultParallelism)))
     rng = np.random.default_rng(seed)
     q, _ = np.linalg.qr(rng.standard_normal((n_terms, width)))
     prev = None
     vals = vecs = None
     for _ in range(max_passes):
         bc = spark.sparkContext.broadcast(q)
-        z = _collect_matrix(_gram_times(rows, bc, n_terms, width), n_terms, width)
+        z = _collect_matrix(_gram_times(merged, bc, n_terms, width), n_terms, width)
         bc.unpersist()
         g = q.T @ z
         g = (g + g.T) / 2.0
