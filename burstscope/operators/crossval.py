@@ -11,7 +11,6 @@ from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +54,9 @@ def grouped_predictions(rows: DataFrame, key: str, text: str, label: str, group:
         vectorizer = model.vectorizer(text=text, output="_features")
         weight = F.when(F.col(label) == 1, n_docs / (2.0 * sizes[1])).otherwise(n_docs / (2.0 * sizes[0]))
         train = vectorizer.transform(dealt.where(F.col("fold") != fold)).select("_features", label, weight.alias("_weight")).persist()
-        fitted = logistic.fit(train, "_features", max(1, len(model.terms)), label, "_weight", C).model
+        fitted = logistic.fit(train, "_features", max(1, len(model.terms)), label, "_weight", C)
         train.unpersist()
-        scored = fitted.setProbabilityCol("_chance").transform(vectorizer.transform(test))
-        return scored.select(*dealt.columns, vector_to_array("_chance")[1].alias("probability"))
+        return logistic.probability(vectorizer.transform(test), "_features", fitted, "probability").select(*dealt.columns, "probability")
 
     present = sorted({fold for fold, _ in classes})
     if not present:

@@ -20,7 +20,6 @@ from functools import cached_property
 import numpy as np
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from burstscope.operators import classify, clustering, logistic, lsa, sampling,
 from burstscope.operators.logistic import LogisticFit
 from burstscope.plans.jobs import build_training_labels
 from burstscope.plans.study import ID, TEXT, ReviewStudy
-from burstscope.sources.models import load_classifier, load_text_model, save_text_model
+from burstscope.sources.models import load_text_model, save_text_model
 
 MODELS = ("logistic_regression", "complement_nb", "lsa_logistic")
 KEY = "row_key"
@@ -232,7 +231,7 @@ class TextStudy:
         """
         if self.model_path:
             return self.model_path
-        return save_text_model(new_run_dir(self.spark, "models"), self.vectorizer, self.coefficients, self.logistic.model)
+        return save_text_model(new_run_dir(self.spark, "models"), self.vectorizer, self.coefficients)
 
     def load_models(self) -> tuple[PipelineModel, DataFrame]:
         return load_text_model(self.spark, self.saved_models)
@@ -242,17 +241,14 @@ class TextStudy:
 
         Texts that are null or only white space get null for both.
         """
-        vectorizer, _ = self.load_models()
-        classifier = load_classifier(self.spark, self.saved_models)
-        columns = [F.col(c) for c in rows.columns]
-        if classifier is None:
-            chance, scored = F.lit(0.5), rows
-        else:
-            features = vectorizer.stages[-1].getOutputCol()
-            classifier = classifier.setFeaturesCol(features).setProbabilityCol("_chance").setRawPredictionCol("_raw").setPredictionCol("_class")
-            chance = vector_to_array("_chance")[1]
-            # Null texts have no features; they are told apart below.
-            scored = classifier.transform(vectorizer.transform(rows.withColumn(TEXT, F.coalesce(text, F.lit("")))))
+        vectorizer, table = self.load_models()
+        # One row per vocabulary term and one for the intercept.
+        saved = {r["term"]: r["coefficient"] for r in table.collect()}
+        fitted = LogisticFit(np.array([saved.get(t, 0.0) for t in vectorizer.stages[1].vocabulary]), saved[None])
+        columns, chance = [F.col(c) for c in rows.columns], F.col("_chance")
+        # Null texts have no features; they are told apart below.
+        vectors = vectorizer.transform(rows.withColumn(TEXT, F.coalesce(text, F.lit(""))))
+        scored = logistic.probability(vectors, vectorizer.stages[-1].getOutputCol(), fitted, "_chance")
         known = ~is_blank_or_whitespace(text)
         return scored.select(*columns, F.when(known, chance).alias("probability"), F.when(known, (chance > 0.5).cast("int")).alias("prediction"))
 

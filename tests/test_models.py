@@ -164,3 +164,14 @@ def test_saved_text_model_scores_the_same(spark, tmp_path):
     a = {r["id"]: r["probability"] for r in classify.linear_scores(long, coefs, ids, "id").collect()}
     b = {r["id"]: r["probability"] for r in classify.linear_scores(long, coefs2, ids, "id").collect()}
     assert a == pytest.approx(b)
+
+
+def test_logistic_converges_on_dependent_features(spark):
+    """Features that almost repeat each other, and more of them than are held exactly."""
+    rng = np.random.default_rng(3)
+    common = rng.standard_normal((400, 1))
+    x = np.hstack([common + 1e-3 * rng.standard_normal((400, 8)), rng.standard_normal((400, 592)) * (rng.random((400, 592)) < 0.02)])
+    y = (common[:, 0] + rng.standard_normal(400) > 0).astype(int)
+    rows = spark.createDataFrame([(v.tolist(), int(c), 1.0) for v, c in zip(x, y)], "features array<double>, label int, weight double").persist()
+    fitted = logistic.fit(rows, "features", 600, C=1e4)
+    assert np.abs(logistic.gradient(fitted, rows, "features", C=1e4)).max() <= 1e-6 * (1 + 400)
