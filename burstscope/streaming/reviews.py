@@ -28,11 +28,15 @@ _LABELS = "game string, day date, n bigint, n_neg bigint, z double, neg_gap doub
 _ALERTS = "game string, day date, n bigint, z double, neg_gap double, batch bigint"
 
 
-def source_stream(spark: SparkSession, root: str, name: str = "reviews", files_per_batch: int = 1) -> DataFrame:
-    """Review records arriving in ``root`` as the Parquet file ``<name>.parquet`` or files in a folder of that name."""
+def source_stream(spark: SparkSession, root: str, name: str = "reviews", bytes_per_batch: int = 2 << 30) -> DataFrame:
+    """Review records arriving in ``root`` as the Parquet file ``<name>.parquet`` or files in a folder of that name.
+
+    A micro-batch takes files up to ``bytes_per_batch``, so a backlog of many small files is
+    read in few batches: each one costs a merge into what is stored, however little it brings.
+    """
     # A stream reads a single file only by a pattern; this one matches no other name.
     exact = f"{name[:-1]}[{name[-1]}].parquet"
-    return spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(join_path(root, exact))
+    return spark.readStream.schema(REVIEW_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(join_path(root, exact))
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -28,6 +28,12 @@ def test_streams_read_every_file_of_a_table(spark, sf0001, tmp_path):
     assert census == descriptive.game_census(spark, sf0001).collect()
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/reviews.parquet").repartition(4).write.parquet(str(tmp_path / "reviews.parquet"))
+    reviews.census_stream(reviews.source_stream(spark, str(tmp_path)), str(tmp_path / "out")).awaitTermination()
+    assert [r["batch"] for r in spark.read.parquet(str(tmp_path / "out" / "census")).select("batch").distinct().collect()] == [0]
+
+
 def test_an_alert_is_raised_once_by_the_batch_that_turns_the_label(spark, tmp_path):
     # Made-up reviews: twenty quiet days, then a burst of negative ones.
     row = lambda i, day, vote: {"recommendationid": i, "game": "G", "language": "english", "review": "text", "timestamp_created": 86400 * day, "voted_up": vote}
