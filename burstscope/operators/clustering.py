@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,8 @@ from burstscope.config import ship_package
 from burstscope.operators.sampling import sample_exact
 
 _BLOCK = 256  # rows whose distances to the whole sample a task holds at once
+_PASS_ROWS = 2_048  # rows whose distances to all centres a task holds at once
+_PARTITION_ROWS = 20_000
 
 
 def _kmeans_pp(x: np.ndarray, weight: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -52,31 +55,31 @@ def _nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _lloyd_pass(df: DataFrame, vec: str, configs: list[np.ndarray]):
     """For every configuration at once: per-cluster sums and counts of the nearest rows, and the cost."""
-    spark = df.sparkSession
     dim = configs[0].shape[1]
     offsets = np.cumsum([0] + [len(c) for c in configs])
-    bc = spark.sparkContext.broadcast(configs)
-
-    def part(it):
-        cs = bc.value
-        total = int(offsets[-1])
-        sums = np.zeros((total, dim))
-        counts = np.zeros(total)
-        cost = np.zeros(total)
-        for pdf in it:
-            if not len(pdf):
-                continue
-            x = _stack(pdf[vec])
-            for i, c in enumerate(cs):
-                lab, d2 = _nearest(x, c)
-                base = offsets[i]
-                np.add.at(sums, base + lab, x)
-                counts[base:base + len(c)] += np.bincount(lab, minlength=len(c))
-                np.add.at(cost, base + lab, d2)
+    bc = df.sparkSession.sparkContext.broadcast(np.vstack(configs))
+
+    def part(batches):
+        cs, total = bc.value, int(offsets[-1])
+        half = np.einsum("ij,ij->i", cs, cs) / 2
+        sums, counts, cost = np.zeros((total, dim)), np.zeros(total), np.zeros(total)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PASS_ROWS):
+                x = batch.slice(start, _PASS_ROWS)[vec].flatten().to_numpy().reshape(-1, dim)
+                row, squares = np.arange(len(x)), np.einsum("ij,ij->i", x, x)
+                far = half - x @ cs.T
+                member = np.zeros((len(x), total))
+                for low, high in zip(offsets, offsets[1:]):
+                    lab = low + np.argmin(far[:, low:high], axis=1)
+                    member[row, lab] = 1.0
+                    cost += np.bincount(lab, np.clip(squares + 2 * far[row, lab], 0.0, None), total)
+                sums += member.T @ x
+                counts += member.sum(axis=0)
         packed = np.concatenate([sums, counts[:, None], cost[:, None]], axis=1)
-        yield pd.DataFrame({"sk": np.arange(total, dtype=np.int32), "v": list(packed)})
+        values = pa.ListArray.from_arrays(np.arange(total + 1, dtype=np.int32) * (dim + 2), packed.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total, dtype=np.int32)), values], ["sk", "v"])
 
-    pieces = df.select(vec).mapInPandas(part, "sk int, v array<double>")
+    pieces = df.select(vec).mapInArrow(part, "sk int, v array<double>")
     rows = pieces.groupBy("sk").agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v")).collect()
     bc.unpersist()
     packed = np.zeros((int(offsets[-1]), dim + 2))
@@ -152,21 +155,25 @@ def fit_kmeans(df: DataFrame, id_col: str, vec: str, ks: Sequence[int], seed: in
     k empty clusters. ``df`` should be cached: it is read once per iteration.
     """
     ship_package(df.sparkSession)
-    row = df.select(F.size(vec)).first()
-    if row is None:
+    dim, n = df.agg(F.max(F.size(vec)), F.count(F.lit(1))).first()
+    if not n:
         return {k: KMeansFit(np.zeros((k, 0)), np.zeros(k), 0.0) for k in ks}
+    # Every iteration is a job over all partitions, so small ones are merged first.
+    df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, -(-n // _PARTITION_ROWS)))
     plan = [(k, st) for k in ks for st in range(n_init)]
-    centers = _starts(df, id_col, vec, row[0], plan, seed)
+    centers = _starts(df, id_col, vec, dim, plan, seed)
     stats = _lloyd_pass(df, vec, centers)
     live = [True] * len(plan)
     for _ in range(max_iter):
-        for i, (sums, counts, _) in enumerate(stats):
-            if not live[i]:
-                continue
+        moving = [i for i in range(len(plan)) if live[i]]
+        for i in moving:
+            sums, counts, _ = stats[i]
             new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centers[i])
             live[i] = bool(np.max(np.abs(new - centers[i])) > 1e-12 * (1.0 + np.max(np.abs(centers[i]))))
             centers[i] = new
-        stats = _lloyd_pass(df, vec, centers)
+        # Starts that had stopped before keep their sums.
+        for i, found in zip(moving, _lloyd_pass(df, vec, [centers[i] for i in moving])):
+            stats[i] = found
         if not any(live):
             break
     fits: dict[int, KMeansFit] = {}

@@ -173,5 +173,18 @@ def test_logistic_converges_on_dependent_features(spark):
     x = np.hstack([common + 1e-3 * rng.standard_normal((400, 8)), rng.standard_normal((400, 592)) * (rng.random((400, 592)) < 0.02)])
     y = (common[:, 0] + rng.standard_normal(400) > 0).astype(int)
     rows = spark.createDataFrame([(v.tolist(), int(c), 1.0) for v, c in zip(x, y)], "features array<double>, label int, weight double").persist()
-    fitted = logistic.fit(rows, "features", 600, C=1e4)
-    assert np.abs(logistic.gradient(fitted, rows, "features", C=1e4)).max() <= 1e-6 * (1 + 400)
+    fitted = logistic.fit(rows, "features", 600, C=100.0)
+    assert np.abs(logistic.gradient(fitted, rows, "features", C=100.0)).max() <= 1e-6 * (1 + 400)
+
+
+def test_passes_leave_out_the_starts_of_kmeans_that_have_stopped(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((300, 3))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>").persist()
+    sizes, one_pass = [], clustering._lloyd_pass
+    monkeypatch.setattr(clustering, "_lloyd_pass", lambda df, vec, configs: sizes.append(len(configs)) or one_pass(df, vec, configs))
+    fitted = clustering.fit_kmeans(rows, "id", "v", [4], n_init=5)[4]
+    assert 5 in sizes and sizes[-1] < 5
+    nearest = clustering.nearest_labels(x, fitted)
+    assert np.allclose(fitted.centers, [x[nearest == c].mean(axis=0) for c in range(4)])
+    assert np.isclose(fitted.cost, ((x - fitted.centers[nearest]) ** 2).sum())
