@@ -108,7 +108,8 @@ def fit_tfidf(tokens: DataFrame, id_col: str, size: int = 20_000) -> tuple[Tfidf
     """Fit the vocabulary and idf on ``tokens``; return the model and the term counts."""
     counts = term_counts(tokens, id_col)
     n_docs = tokens.count()
-    vocab = with_idf(vocabulary(counts, size), n_docs)
+    # Every use of the weights reads the vocabulary again; kept, it costs one pass over the texts.
+    vocab = with_idf(vocabulary(counts, size), n_docs).persist()
     return tfidf_model(vocab, n_docs), counts
 
 

@@ -188,3 +188,18 @@ def test_passes_leave_out_the_starts_of_kmeans_that_have_stopped(spark, monkeypa
     nearest = clustering.nearest_labels(x, fitted)
     assert np.allclose(fitted.centers, [x[nearest == c].mean(axis=0) for c in range(4)])
     assert np.isclose(fitted.cost, ((x - fitted.centers[nearest]) ** 2).sum())
+
+
+def test_fitted_vocabulary_does_not_read_the_texts_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    words = textfeatures.tokenize(spark.createDataFrame([(1, "alpha beta"), (2, "beta")], "id long, text string"), "id", "text")
+    model, _ = textfeatures.fit_tfidf(words.mapInPandas(counted, words.schema), "id", 10)
+    before = read.value
+    assert before and {r["term"] for r in model.vocab.collect()} == {"alpha", "beta"}
+    assert read.value == before
