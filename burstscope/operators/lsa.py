@@ -18,7 +18,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from burstscope.config import ship_package
 
-_CHUNK_CELLS = 4_000_000  # bound on nnz x l doubles held at once by a task
+_CHUNK_CELLS = 250_000  # nnz x l doubles that a task multiplies at once: few enough to stay in the processor's cache
 _VALUES_PER_TERM = 20  # matrix entries a task should read for each term it may emit
 
 
@@ -37,47 +37,57 @@ def sparse_rows(long: DataFrame, id_col: str, index: str = "index", weight: str
     return packed.select(id_col, F.col("_e.i").alias("idx"), F.col("_e.v").alias("val"))
 
 
-def _chunks(pdf: pd.DataFrame, width: int):
-    lens = pdf["idx"].map(len).to_numpy()
+def _chunks(batch: pa.RecordBatch, width: int):
+    """Consecutive rows of a batch: the term and value of every entry, and the number of entries of every row."""
+    lengths = batch["idx"].value_lengths().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
     start = 0
-    while start < len(pdf):
-        cells, end = 0, start
-        while end < len(pdf) and (cells == 0 or cells + lens[end] * width <= _CHUNK_CELLS):
-            cells += lens[end] * width
-            end += 1
-        part = pdf.iloc[start:end]
-        plens = lens[start:end]
+    while start < len(lengths):
+        full = ends[start] - lengths[start] + _CHUNK_CELLS // width
+        end = max(start + 1, int(np.searchsorted(ends, full, side="right")))
+        part = batch.slice(start, end - start)
+        yield part["idx"].flatten().to_numpy(), part["val"].flatten().to_numpy(), lengths[start:end]
         start = end
-        idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in part["idx"]])
-        val = np.concatenate([np.asarray(a, dtype=np.float64) for a in part["val"]])
-        row = np.repeat(np.arange(len(part)), plens)
-        yield part, idx, val, row, plens
+
+
+def _times(idx: np.ndarray, val: np.ndarray, lengths: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The rows of a chunk times ``basis``."""
+    y = np.zeros((len(lengths), basis.shape[1]))
+    filled = np.flatnonzero(lengths)
+    if len(filled):
+        first = (np.cumsum(lengths) - lengths)[filled]
+        y[filled] = np.add.reduceat(val[:, None] * basis[idx], first, axis=0)
+    return y
 
 
 def _gram_times(rows: DataFrame, basis_bc, n_terms: int, width: int) -> DataFrame:
     """Distributed X^T (X Q) as rows ``(t, z array<double>)``."""
 
-    def block(it):
+    def block(batches):
         q = basis_bc.value
         z = np.zeros((n_terms, width))
-        for pdf in it:
-            for part, idx, val, row, _ in _chunks(pdf, width):
+        for batch in batches:
+            for idx, val, lengths in _chunks(batch, width):
                 if len(idx) == 0:
                     continue
-                y = np.zeros((len(part), width))
-                np.add.at(y, row, val[:, None] * q[idx])
+                y = _times(idx, val, lengths, q)
                 order = np.argsort(idx, kind="stable")
                 uniq, first = np.unique(idx[order], return_index=True)
-                contrib = (val[order, None] * y[row[order]])
-                z[uniq] += np.add.reduceat(contrib, first, axis=0)
-        touched = np.nonzero(np.any(z != 0.0, axis=1))[0]
-        if len(touched):
-            yield pd.DataFrame({"t": touched.astype(np.int32), "z": list(z[touched])})
+                row = np.repeat(np.arange(len(lengths)), lengths)
+                z[uniq] += np.add.reduceat(val[order, None] * y[row[order]], first, axis=0)
+        touched = np.flatnonzero(np.any(z != 0.0, axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(touched.astype(np.int32)), _lists(z[touched])], ["t", "z"])
 
-    part = rows.select("idx", "val").mapInPandas(block, "t int, z array<double>")
+    part = rows.select("idx", "val").mapInArrow(block, "t int, z array<double>")
     return part.groupBy("t").agg(vector_to_array(Summarizer.sum(array_to_vector("z"))).alias("z"))
 
 
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    n, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def _collect_matrix(df: DataFrame, n_terms: int, width: int) -> np.ndarray:
     out = np.zeros((n_terms, width))
     for r in df.toLocalIterator():
@@ -165,17 +175,14 @@ def project(rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None,
     width = v.shape[1]
     bc = spark.sparkContext.broadcast(v)
 
-    def proj(it):
-        basis = bc.value
-        for pdf in it:
-            for part, idx, val, row, _ in _chunks(pdf, width):
-                y = np.zeros((len(part), width))
-                if len(idx):
-                    np.add.at(y, row, val[:, None] * basis[idx])
-                yield pd.DataFrame({id_col: part[id_col].to_numpy(), output: list(y)})
+    def proj(batches):
+        for batch in batches:
+            y = [_times(idx, val, lengths, bc.value) for idx, val, lengths in _chunks(batch, max(width, 1))]
+            if y:
+                yield pa.RecordBatch.from_arrays([batch[id_col], _lists(np.concatenate(y))], [id_col, output])
 
     schema = f"{id_col} {rows.schema[id_col].dataType.simpleString()}, {output} array<double>"
-    return rows.select(id_col, "idx", "val").mapInPandas(proj, schema)
+    return rows.select(id_col, "idx", "val").mapInArrow(proj, schema)
 
 
 def explained_share(long: DataFrame, rows: DataFrame, model: LsaModel, id_col: str, k: int | None = None) -> float | None:

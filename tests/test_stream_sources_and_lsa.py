@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,19 @@ def test_components_stop_at_the_rank_and_empty_rows_count(spark):
     share = lsa.explained_share(long.withColumnRenamed("term_id", "term"), rows, model, "id", 2)
     kept = (x @ np.linalg.svd(x, full_matrices=False)[2][:2].T).var(axis=0).sum() / x.var(axis=0).sum()
     assert share == pytest.approx(kept)
+
+
+def test_rows_are_multiplied_in_pieces_without_loss(monkeypatch):
+    """Rows without terms, and one wider than a piece may be, keep their place and their product."""
+    monkeypatch.setattr(lsa, "_CHUNK_CELLS", 12)
+    idx = [[], [0, 2], [1], [], [0, 1, 2, 3, 4, 5], [5], [], []]
+    val = [[float(i + n + 1) for i in row] for n, row in enumerate(idx)]
+    batch = pa.RecordBatch.from_arrays([pa.array(idx, pa.list_(pa.int32())), pa.array(val, pa.list_(pa.float64()))], ["idx", "val"])
+    basis = np.arange(18.0).reshape(6, 3)
+    pieces = list(lsa._chunks(batch, 3))
+    assert [len(i) for i, _, _ in pieces] == [3, 6, 1]
+    dense = np.zeros((len(idx), 6))
+    for n, row in enumerate(idx):
+        dense[n, row] = val[n]
+    assert np.allclose(np.concatenate([lsa._times(*piece, basis) for piece in pieces]), dense @ basis)
+    assert lsa._times(*pieces[0], basis[:, :0]).shape == (4, 0)
